@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from vitrina.functions.positions import block_positions, pages_of
 from vitrina.functions.text import trim_blanks
 
-#: Orders are listed newest first; equal times fall back to the higher id.
-NEWEST_FIRST = (F.col("created_at").desc(), F.col("id").desc())
-#: Ranking block for order listings: one hour of creation time.  Ties in time stay in one block.
-HOUR_BLOCK = F.floor(F.unix_micros(F.col("created_at").cast("timestamp")) / F.lit(3_600_000_000)).cast("bigint")
+def newest_first() -> list[Column]:
+    """Orders are listed newest first; equal times fall back to the higher id."""
+    return [F.col("created_at").desc(), F.col("id").desc()]
+
+
+def hour_block(col: str = "created_at") -> Column:
+    """Ranking block for time-ordered listings: one hour.  Equal times always share a block."""
+    return F.floor(F.unix_micros(F.col(col).cast("timestamp")) / F.lit(3_600_000_000)).cast("bigint")
 
 
 def line_stats(items: DataFrame) -> DataFrame:
@@ -45,8 +49,8 @@ def recent_order_summaries(orders: DataFrame, users: DataFrame, items: DataFrame
     The top-k runs first (a bounded ``TakeOrderedAndProject``), so only those
     orders' lines are aggregated and only their buyers joined.
     """
-    top = orders.orderBy(*NEWEST_FIRST).limit(limit)
-    top = top.withColumn("position", F.row_number().over(Window.orderBy(*NEWEST_FIRST)))
+    top = orders.orderBy(*newest_first()).limit(limit)
+    top = top.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())))
     top_items = items.join(F.broadcast(top.select(F.col("id").alias("order_id"))), "order_id", "left_semi")
     return order_summaries(top, users, top_items).join(
         top.select(F.col("id").alias("order_id"), "position"), "order_id"
@@ -59,9 +63,9 @@ def recent_order_summaries(orders: DataFrame, users: DataFrame, items: DataFrame
 def orders_page(orders: DataFrame, page: int, per_page: int) -> DataFrame:
     """One page of all orders, newest first (``page`` and ``per_page`` already clamped)."""
     offset = (page - 1) * per_page
-    rows = orders.orderBy(*NEWEST_FIRST).offset(offset).limit(per_page)
+    rows = orders.orderBy(*newest_first()).offset(offset).limit(per_page)
     return rows.select(
-        F.row_number().over(Window.orderBy(*NEWEST_FIRST)).cast("int").alias("position"),
+        F.row_number().over(Window.orderBy(*newest_first())).cast("int").alias("position"),
         F.col("id").alias("order_id"), "user_id", "total_price", "status", "created_at", "updated_at",
     )
 
@@ -72,7 +76,7 @@ def ranked_orders(orders: DataFrame, by: list[str] | None = None) -> DataFrame:
     Ranked in hour blocks, so neither one busy buyer nor the global listing is
     sorted in a single task.
     """
-    return block_positions(orders, by or [], NEWEST_FIRST, HOUR_BLOCK, descending=True, name="place")
+    return block_positions(orders, by or [], newest_first(), hour_block(), descending=True, name="place")
 
 
 def order_histories(orders: DataFrame, page: int, per_page: int) -> DataFrame:
