@@ -53,7 +53,7 @@ def normalize_filters(requests: DataFrame) -> DataFrame:
 def _filter_set_columns(df: DataFrame) -> DataFrame:
     """Add lower-cased filters, a non-null key for the filter set and its mask of active facets."""
     df = df.select("*", *[F.lower(F.col(f)).alias(lower_key(f)) for f in FACETS])
-    key = F.to_json(F.struct(*[F.col(lower_key(f)).alias(f) for f in FACETS]))
+    key = _set_key()
     mask = reduce(lambda a, b: a + b, [F.when(F.col(lower_key(f)).isNotNull(), 1 << i).otherwise(0) for i, f in enumerate(FACETS)])
     return df.withColumn("fs_key", key).withColumn("fs_mask", mask)
 
@@ -62,25 +62,46 @@ def _facet_keys(products: DataFrame) -> DataFrame:
     return products.select("*", *[F.lower(F.col(f)).alias(lower_key(f)) for f in FACETS])
 
 
+def _set_key(active: set[str] | None = None) -> Column:
+    """JSON key of a filter set from ``lc_*`` columns; facets outside ``active`` are left out."""
+    return F.to_json(F.struct(*[
+        (F.col(lower_key(f)) if active is None or f in active else F.lit(None).cast("string")).alias(f) for f in FACETS
+    ]))
+
+
 def match_filter_sets(sets: DataFrame, items: DataFrame, payload: list[str]) -> DataFrame:
     """Pair each distinct filter set (``fs_key``, ``fs_mask``, ``lc_*``) with every item it selects.
 
-    ``items`` carries ``lc_*`` facet columns.  One equi-join per active-facet mask
-    that occurs; the filter set without any active facet (at most one row per
-    ``fs_key`` and mask 0) is attached to every item through a one-row broadcast.
+    ``items`` carries ``lc_*`` facet columns.  Each item is projected once per
+    combination of active facets that occurs among the sets, onto the key a set
+    of that combination would have, and matched in a single equi-join on
+    (mask, key); hot keys are left to adaptive skew-join splitting.  The set
+    without any active facet (one key) reaches every item through a one-row
+    broadcast instead of a shuffle on that single key.
     """
-    masks = [r["fs_mask"] for r in sets.select("fs_mask").distinct().collect()]
+    masks = sorted(r["fs_mask"] for r in sets.select("fs_mask").distinct().collect())
+    keep = [c for c in payload if c in sets.columns]
     parts = []
-    for m in sorted(masks):
-        active = [lower_key(f) for i, f in enumerate(FACETS) if m & (1 << i)]
-        left = sets.filter(F.col("fs_mask") == m).select("fs_key", *active, *[c for c in payload if c in sets.columns])
-        if active:
-            parts.append(items.join(left, active))
-        else:
-            # Only the empty filter set has mask 0, so ``left`` holds one key (per payload value).
-            parts.append(items.withColumn("fs_key", F.lit(NO_FILTER_KEY)).join(F.broadcast(left), "fs_key"))
+    active_masks = [m for m in masks if m]
+    if active_masks:
+        proj = []
+        for m in active_masks:
+            active = {f for i, f in enumerate(FACETS) if m & (1 << i)}
+            complete = reduce(and_, [F.col(lower_key(f)).isNotNull() for f in active])
+            proj.append(F.struct(F.lit(m).alias("fs_mask"), _set_key(active).alias("fs_key"), complete.alias("ok")))
+        projected = (
+            items.select("*", F.explode(F.array(*proj)).alias("pj"))
+            .filter(F.col("pj.ok"))
+            .select(*items.columns, F.col("pj.fs_mask").alias("fs_mask"), F.col("pj.fs_key").alias("fs_key"))
+        )
+        right = sets.filter(F.col("fs_mask") != 0).select("fs_mask", "fs_key", *keep)
+        parts.append(projected.join(right, ["fs_mask", "fs_key"]).drop("fs_mask"))
+    if 0 in masks:
+        # Only the empty filter set has mask 0, so this side holds one key (per payload value).
+        empty = sets.filter(F.col("fs_mask") == 0).select("fs_key", *keep)
+        parts.append(items.withColumn("fs_key", F.lit(NO_FILTER_KEY)).join(F.broadcast(empty), "fs_key"))
     if not parts:
-        return items.limit(0).withColumn("fs_key", F.lit(None).cast("string"))
+        return items.limit(0).select("*", F.lit(None).cast("string").alias("fs_key"), *[F.lit(None).alias(c) for c in keep])
     cols = parts[0].columns
     return reduce(lambda a, b: a.unionByName(b.select(*cols)), parts)
 

@@ -59,3 +59,65 @@ def search_products(spark, products: DataFrame, q: str | None) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy("tier", "product_id")).cast("int").alias("rank"), "product_id", "tier"
     )
+
+
+#: Queries whose longest literal run is shorter than this are matched by a broadcast scan.
+GRAM = 3
+_SEP = "\u0001"
+
+
+def _trigrams(text: Column) -> Column:
+    n = F.length(text)
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - (GRAM - 1), F.lit(1))), lambda i: F.substring(text, i, GRAM))
+    return F.when(n >= GRAM, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+
+
+def _restore_escapes(run: Column) -> Column:
+    return F.translate(run, "\u0002\u0003\u0004", "%_\\")
+
+
+def longest_literal(pattern: Column) -> Column:
+    """The longest run of literal characters in a LIKE pattern (escapes resolved)."""
+    protected = F.regexp_replace(
+        F.regexp_replace(F.regexp_replace(pattern, r"\\\\", "\u0004"), r"\\%", "\u0002"), r"\\_", "\u0003"
+    )
+    runs = F.split(protected, "[%_]")
+    longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
+    return _restore_escapes(longest)
+
+
+def search_many(queries: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` in-stock products for every query row (``seq``, raw ``q``): seq, rank, product_id, tier.
+
+    Queries are reduced to distinct patterns.  A pattern whose longest literal run
+    has at least three characters is matched only against products containing its
+    rarest trigram (an equi-join on a trigram index), then checked exactly.  Short
+    patterns are checked against every product by a broadcast join on the match
+    condition itself.  Each pattern keeps its top ``k`` by (tier, id), with the
+    per-pattern limit applied before the shuffle.
+    """
+    q = queries.select("seq", F.lower(like_pattern(F.col("q"))).alias("pattern"), trim_blanks(F.col("q")).alias("tq"))
+    q = q.filter(F.col("tq").isNotNull() & (F.col("tq") != ""))
+    patterns = q.select("pattern").distinct().withColumn("needle", longest_literal(F.col("pattern")))
+    fields = search_fields(products)
+    text = F.concat_ws(_SEP, "s_model", "s_brand", "s_brand_model", "s_category", "s_description")
+    index = fields.select("id", F.explode(_trigrams(text)).alias("gram"))
+    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    pgrams = patterns.filter(F.length("needle") >= GRAM).select("pattern", F.explode(_trigrams(F.col("needle"))).alias("gram"))
+    rarest = (
+        pgrams.join(freq, "gram", "left")
+        .withColumn("df", F.coalesce("df", F.lit(0)))
+        .groupBy("pattern")
+        .agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"), F.min("df").alias("df"))
+    )
+    candidates = rarest.filter(F.col("df") > 0).join(index, "gram").select("pattern", "id").distinct()
+    matches, tier = tier_of(F.col("pattern"))
+    long_hits = candidates.join(fields, "id").filter(matches)
+    short = patterns.filter(F.length("needle") < GRAM).select("pattern")
+    short_hits = fields.join(F.broadcast(short), matches)
+    hits = long_hits.unionByName(short_hits.select(*long_hits.columns))
+    scored = hits.select("pattern", F.col("id").alias("product_id"), tier.alias("tier"))
+    top = scored.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("pattern").orderBy("tier", "product_id"))
+    ).filter(F.col("rank") <= k)
+    return q.join(top, "pattern").select("seq", F.col("rank").cast("int"), "product_id", "tier")

@@ -9,25 +9,10 @@ from vitrina.operators import logins
 from vitrina.operators import quality as q
 from vitrina.sources.tables import Shop
 
-#: Canonical phone in SQL: keep digits and +, an 11-character 8… or 7… number becomes +7….
-_CANON = r"""(CASE WHEN length(regexp_replace(COALESCE({x}, ''), '[^0-9+]', '', 'g')) = 11
-      AND regexp_replace(COALESCE({x}, ''), '[^0-9+]', '', 'g') SIMILAR TO '[78].*'
- THEN '+7' || substr(regexp_replace(COALESCE({x}, ''), '[^0-9+]', '', 'g'), 2)
- ELSE regexp_replace(COALESCE({x}, ''), '[^0-9+]', '', 'g') END)"""
-_BLANK = r"[\t\n\x{0B}\f\r\p{Z}\x{FEFF}]"
-_TRIM = r"regexp_replace({x}, '^" + _BLANK + r"+|" + _BLANK + r"+$', '', 'g')"
-
-
-def canon_sql(x: str) -> str:
-    return _CANON.replace("{x}", x)
-
-
-def trim_sql(x: str) -> str:
-    return _TRIM.replace("{x}", x)
-
-
-def utf16_len_sql(x: str) -> str:
-    return f"(length({x}) + length(regexp_replace({x}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+from vitrina.plans.sql_fragments import BLANK as _BLANK
+from vitrina.plans.sql_fragments import canon as canon_sql
+from vitrina.plans.sql_fragments import trim as trim_sql
+from vitrina.plans.sql_fragments import utf16_len as utf16_len_sql
 
 
 def match_by_phone(spark: SparkSession, base: str) -> DataFrame:
