@@ -203,3 +203,30 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
         (F.col("total_price") - F.coalesce("lines_total", F.lit(0))).cast("decimal(28,2)").alias("difference"),
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
     )
+
+
+def status_change_decisions(changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Checked status changes (``clean_status_changes`` rows plus ``ts``) against existing orders.
+
+    Adds ``accepted``, the final ``reason`` and ``final``: the accepted change with
+    the highest seq of its order, which sets the order's status.
+    """
+    known = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("known"))
+    d = changes.join(known, "order_id", "left")
+    reason = F.coalesce(F.col("reason"), F.when(F.col("known").isNull(), F.lit("order_not_found")))
+    d = d.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    last = d.filter("accepted").groupBy("order_id").agg(F.max("seq").alias("last_seq"))
+    return d.join(last, "order_id", "left").withColumn(
+        "final", F.col("accepted") & (F.col("seq") == F.coalesce(F.col("last_seq"), F.lit(-1)))
+    ).drop("last_seq", "known")
+
+
+def apply_status(orders: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Next order table: each order with a final change takes its status and ``updated_at = ts``."""
+    final = decisions.filter("final").select(
+        F.col("order_id").alias("id"), F.col("status").alias("new_status"), F.col("ts").alias("new_ts")
+    )
+    return orders.join(final, "id", "left").select(
+        "id", "user_id", "total_price", F.coalesce("new_status", "status").alias("status"), "created_at",
+        F.when(F.col("new_ts").isNotNull(), F.col("new_ts")).otherwise(F.col("updated_at")).alias("updated_at"),
+    )

@@ -200,3 +200,69 @@ def lockout_summary_by_phone(spark: SparkSession, base: str) -> DataFrame:
     """Per canonical phone: verdict counts and the customer it reaches."""
     s = Shop(spark, base)
     return logins.lockout_summary_by_phone(s.login_attempts, s.users)
+
+
+def _strip_sql(x: str) -> str:
+    not_eol = r"[^\n\r\x{2028}\x{2029}]"
+    x = f"regexp_replace({x}, '(?i)<script{not_eol}*?>{not_eol}*?</script>', '', 'g')"
+    x = f"regexp_replace({x}, '(?i)javascript:', '', 'g')"
+    return f"regexp_replace({x}, '(?i)on[A-Za-z0-9_]+{_BLANK}*=', '', 'g')"
+
+
+def _clean_twice_sql(x: str) -> str:
+    return _strip_sql(trim_sql(_strip_sql(trim_sql(x))))
+
+
+_URL_OK = (
+    "(x IS NOT NULL AND {len} BETWEEN 1 AND 2048 AND "
+    r"regexp_matches({t}, '(?is)^https?://[^/?#\\\t\n\x{{0B}}\f\r\p{{Z}}\x{{FEFF}}]+([/?#\\].*)?$'))"
+).format(len=utf16_len_sql(trim_sql("x")), t=trim_sql("x"))
+_LEAD_DECIMAL = rf"'^{_BLANK}*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)'"
+_LEAD_INT = rf"'^{_BLANK}*([+-]?[0-9]+)'"
+
+#: Cleaned product feed rows with the first failing rule (one row per seq).
+FEED_CHECKS_SQL = f"""
+f AS (SELECT DISTINCT ON (seq) * FROM product_feed ORDER BY seq),
+c AS (SELECT seq, ts, target_id,
+             {_clean_twice_sql('brand')} AS brand, {_clean_twice_sql('model')} AS model,
+             {_clean_twice_sql('category')} AS category, {_clean_twice_sql('color')} AS color,
+             {_clean_twice_sql('memory')} AS memory, {_clean_twice_sql('description')} AS description,
+             round(TRY_CAST(NULLIF(regexp_extract(COALESCE(price, ''), {_LEAD_DECIMAL}, 1), '') AS DECIMAL(38,18)), 2) AS p,
+             TRY_CAST(NULLIF(regexp_extract(COALESCE(stock_quantity, ''), {_LEAD_INT}, 1), '') AS BIGINT) AS st,
+             COALESCE(images, []) AS imgs,
+             list_transform(list_filter(COALESCE(images, []), lambda x: COALESCE({_URL_OK}, false)),
+                            lambda x: {trim_sql('x')}) AS urls
+      FROM f),
+v AS (SELECT *, CASE
+        WHEN COALESCE(brand, '') = '' THEN 'brand_required'
+        WHEN COALESCE(model, '') = '' THEN 'model_required'
+        WHEN COALESCE(category, '') = '' THEN 'category_required'
+        WHEN p IS NULL OR p <= 0 OR abs(p) >= 10000000000 THEN 'invalid_price'
+        WHEN st IS NULL OR st < 0 OR st > 2147483647 THEN 'invalid_stock'
+        WHEN len(imgs) > 20 THEN 'too_many_images'
+        WHEN len(imgs) > 0 AND len(urls) = 0 THEN 'no_valid_images' END AS reason
+      FROM c)"""
+
+CLEAN_PRODUCT_FEED_SQL = f"""
+WITH {FEED_CHECKS_SQL}
+SELECT seq, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN brand END AS brand, CASE WHEN reason IS NULL THEN model END AS model,
+       CASE WHEN reason IS NULL THEN category END AS category,
+       CASE WHEN reason IS NULL THEN NULLIF(color, '') END AS color,
+       CASE WHEN reason IS NULL THEN NULLIF(memory, '') END AS memory,
+       CASE WHEN reason IS NULL THEN NULLIF(description, '') END AS description,
+       CASE WHEN reason IS NULL THEN CAST(p AS DECIMAL(12,2)) END AS price,
+       CASE WHEN reason IS NULL THEN CAST(st AS INTEGER) END AS stock_quantity,
+       CASE WHEN reason IS NULL THEN urls END AS image_urls
+FROM v
+"""
+
+REGISTER_SIGNUPS_SQL = f"""
+WITH {_SIGNUP_CHECKS_SQL},
+w AS (SELECT seq, ts, tname, reason, CASE WHEN phone_ok IS NOT NULL THEN {canon_sql('phone_ok')} END AS phone FROM v),
+existing AS (SELECT DISTINCT {canon_sql('phone')} AS phone FROM users),
+firsts AS (SELECT phone, min(seq) AS first_seq FROM w WHERE reason IS NULL AND phone NOT IN (SELECT phone FROM existing)
+           GROUP BY phone)
+SELECT w.seq, w.phone, w.tname AS name, false AS is_admin, w.ts AS created_at
+FROM w JOIN firsts f ON f.phone = w.phone AND f.first_seq = w.seq
+"""
