@@ -40,13 +40,13 @@ def _nullable_text(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def cleaned_feed(feed: DataFrame) -> DataFrame:
-    """Product feed rows (one per seq) with cleaned fields and ``reason`` (null when accepted).
+def cleaned_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Product feed rows (one per seq unless ``dedupe`` is off) with cleaned fields and ``reason``.
 
     Text is cleaned twice, as the submission is validated once on arrival and
     again when stored.
     """
-    f = one_per_seq(feed)
+    f = one_per_seq(feed) if dedupe else feed
     twice = {c: clean_text(clean_text(F.col(c))) for c in ("brand", "model", "category", "color", "memory", "description")}
     price = num.leading_decimal_price(F.col("price"))
     stock = num.leading_int(F.col("stock_quantity"))
@@ -109,9 +109,9 @@ def kept_item(item: Column) -> Column:
     return F.coalesce(item["product_id"] >= 1, F.lit(False)) & num.whole_in_range(num.form_number(item["quantity"]), 1, 99)
 
 
-def cart_command_checks(events: DataFrame) -> DataFrame:
-    """Cart commands (one per seq) with parsed ``qty``, ``items_kept``, ``valid`` and ``reason``."""
-    e = one_per_seq(events)
+def cart_command_checks(events: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Cart commands (one per seq unless ``dedupe`` is off) with parsed ``qty``, ``items_kept``, ``valid``, ``reason``."""
+    e = one_per_seq(events) if dedupe else events
     op = F.col("op")
     bad_product = F.col("product_id").isNull() | (F.col("product_id") < 1)
     add_q = num.add_quantity(F.col("quantity"))
@@ -160,9 +160,9 @@ def clean_status_changes(requests: DataFrame) -> DataFrame:
     )
 
 
-def signup_checks(signups: DataFrame) -> DataFrame:
-    """Sign-ups (one per seq) with the separator-free ``phone_ok``, trimmed ``name_ok`` and ``reason``."""
-    s = one_per_seq(signups)
+def signup_checks(signups: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Sign-ups (one per seq unless ``dedupe`` is off) with separator-free ``phone_ok``, trimmed ``name_ok``, ``reason``."""
+    s = one_per_seq(signups) if dedupe else signups
     phone = signup_phone(F.col("phone"))
     name = trim_blanks(F.col("name"))
     name_len = utf16_length(name)
