@@ -88,3 +88,22 @@ def pages_of(df: DataFrame, start: Column, size: Column, name: str = "position")
     return df.withColumn(name, F.explode(F.sequence(F.lit(1), size))).withColumn(
         "place", (start + F.col(name) - 1).cast("int")
     )
+
+
+def block_width(df: DataFrame, col: str, blocks: int = 4096) -> int:
+    """A block width that cuts the observed range of ``col`` into about ``blocks`` blocks.
+
+    One small aggregate decides it, so the per-group block tables stay a few
+    thousand rows long whatever the key's units or spread.
+    """
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return 1
+    return max(1, (int(hi) - int(lo)) // blocks + 1)
+
+
+def dense_rank(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Add ``name``: 1-based rank of the unique long ``col`` over the whole DataFrame, without a single-task sort."""
+    width = block_width(df, col)
+    block = F.floor(F.col(col) / F.lit(width)).cast("bigint")
+    return block_positions(df, [], [F.col(col).asc()], block, descending=False, name=name)

@@ -30,12 +30,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.positions import block_positions, block_running
+from vitrina.functions.positions import block_positions, block_running, block_width
 from vitrina.operators.orders import hour_block, primary_images
 from vitrina.operators.quality import cart_command_checks, kept_item
 
-#: Block width of seq numbers for per-user running counts.
-SEQ_BLOCK = 1 << 16
 LINE_OPS = ("add", "set", "remove")
 USER_OPS = ("clear", "checkout")
 
@@ -140,8 +138,9 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame) -> tu
     marks = clears.select("user_id", "seq", F.lit(1).alias("is_clear"), F.lit(None).cast("bigint").alias("product_id"))
     probes = ev.select("user_id", "seq", F.lit(0).alias("is_clear"), "product_id")
     both = marks.unionByName(probes)
+    width = block_width(cmds, "seq")
     counted = block_running(
-        both, ["user_id"], [F.col("seq"), F.col("is_clear")], F.floor(F.col("seq") / SEQ_BLOCK).cast("bigint"),
+        both, ["user_id"], [F.col("seq"), F.col("is_clear")], F.floor(F.col("seq") / F.lit(width)).cast("bigint"),
         F.col("is_clear"), "sum", "clears_before",
     ).filter(F.col("is_clear") == 0).select("user_id", "product_id", "seq", "clears_before")
     ev = ev.join(counted, ["user_id", "product_id", "seq"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina import schemas
+from vitrina.functions.positions import dense_rank
 from vitrina.operators import carts as ops
 from vitrina.session import new_run_dir
 from vitrina.sources.tables import Shop
@@ -132,19 +133,20 @@ def run_checkout(spark: SparkSession, base: str, out: str | None = None) -> Data
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.first("ts").alias("created_at"),
     )
-    # New ids: above every existing id and unique without a global sort; seq is unique per request,
-    # and a request's lines are numbered 1..width by product id.
+    # New ids: above every existing id and dense.  Accepted requests are ranked by seq in range
+    # blocks (no single-task sort); a request's lines are numbered 1..width by product id.
+    ranked = dense_rank(headers, "seq", "rank")
     bounds = s.order_headers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("o")).first()["o"]
     line_bound = s.order_items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("i")).first()["i"]
     width = headers.agg(F.coalesce(F.max("line_count"), F.lit(0)).alias("w")).first()["w"] or 1
-    new_orders = headers.select(
-        (F.lit(bounds) + F.col("seq")).alias("id"), "user_id", "total_price",
+    new_orders = ranked.select(
+        (F.lit(bounds) + F.col("rank")).alias("id"), "user_id", "total_price",
         F.lit(schemas.INITIAL_STATUS).alias("status"), "created_at", F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
     n = F.row_number().over(Window.partitionBy("seq").orderBy("product_id"))
-    new_items = lines.select(
-        (F.lit(line_bound) + (F.col("seq") - 1) * F.lit(width) + n).alias("id"),
-        (F.lit(bounds) + F.col("seq")).alias("order_id"), "product_id", "price", "quantity",
+    new_items = lines.join(ranked.select("seq", "rank"), "seq").select(
+        (F.lit(line_bound) + (F.col("rank") - 1) * F.lit(width) + n).alias("id"),
+        (F.lit(bounds) + F.col("rank")).alias("order_id"), "product_id", "price", "quantity",
     )
     emptied = s.user_carts.join(accepted.select("user_id"), "user_id", "left_anti")
     write_new(s.order_headers.unionByName(new_orders), f"{out}/order_headers")
