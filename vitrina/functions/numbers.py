@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.text import BLANK, trim_blanks
 
 #: A complete decimal literal, as a form field holding only a number.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: The leading integer of a text: optional blanks, optional sign, digits.
 _LEADING_INT = rf"^{BLANK}*([+-]?[0-9]+)"
 #: The leading decimal number of a text, exponent allowed.
@@ -53,7 +53,7 @@ def per_page(c: Column, default: int = 20) -> Column:
 def form_number(c: Column) -> Column:
     """A whole-text number after trimming: blank is 0; null or non-numeric text is null."""
     t = trim_blanks(c)
-    return F.when(t == "", F.lit(0.0)).when(t.rlike(_NUMBER), t.try_cast("double"))
+    return F.when(t == "", F.lit(0.0)).when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def whole_in_range(v: Column, lo: int, hi: int) -> Column:

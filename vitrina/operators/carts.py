@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.positions import block_positions, block_running, block_width
 from vitrina.operators.orders import hour_block, primary_images
 from vitrina.operators.quality import cart_command_checks, kept_item
+from vitrina.session import materialize
 
 LINE_OPS = ("add", "set", "remove")
 USER_OPS = ("clear", "checkout")
@@ -130,7 +131,12 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame) -> tu
 
     Next carts: user_id, product_id, quantity, created_at, updated_at (lines with
     quantity > 0).  Verdicts: seq, user_id, product_id, op, accepted, reason.
+
+    The checked commands and the line events feed several branches, so each is
+    written once below the shared checkpoint folder and read back: later stages do
+    not recompute them, and the plan stays short.
     """
+    cmds = materialize(cmds, "cart_commands")
     ev = line_events(cmds, products)
     clears = cmds.filter(F.col("op").isin(*USER_OPS)).select("user_id", "seq")
 
@@ -165,7 +171,7 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame) -> tu
     )
     ev = ev.withColumn("final_reason", state_reason)
     ev = ev.withColumn("set_ok", (kind == "set") & (F.col("qty") > 0) & F.col("final_reason").isNull())
-    ev.persist()
+    ev = materialize(ev, "cart_line_events")
 
     # Verdicts: one per command.
     line_verdicts = ev.filter(kind != "sync").select(

@@ -47,26 +47,32 @@ def cleaned_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     again when stored.
     """
     f = one_per_seq(feed) if dedupe else feed
-    twice = {c: clean_text(clean_text(F.col(c))) for c in ("brand", "model", "category", "color", "memory", "description")}
-    price = num.leading_decimal_price(F.col("price"))
-    stock = num.leading_int(F.col("stock_quantity"))
+    texts = ("brand", "model", "category", "color", "memory", "description")
     images = F.coalesce(F.col("images"), F.array().cast("array<string>"))
-    valid = F.transform(F.filter(images, valid_image_url), trim_blanks)
+    f = f.select(
+        "seq", "ts", "target_id", *[clean_text(F.col(c)).alias(f"__{c}") for c in texts],
+        num.leading_decimal_price(F.col("price")).alias("price"), num.leading_int(F.col("stock_quantity")).alias("__stock"),
+        images.alias("__images"),
+    )
+    f = f.select(
+        "seq", "ts", "target_id", *[clean_text(F.col(f"__{c}")).alias(c) for c in texts], "price", "__stock", "__images",
+        F.transform(F.filter(F.col("__images"), valid_image_url), trim_blanks).alias("image_urls"),
+    )
+    stock = F.col("__stock")
     reason = first_failure(
-        (F.coalesce(twice["brand"], F.lit("")) == "", "brand_required"),
-        (F.coalesce(twice["model"], F.lit("")) == "", "model_required"),
-        (F.coalesce(twice["category"], F.lit("")) == "", "category_required"),
-        (price.isNull() | (price <= 0), "invalid_price"),
+        (F.coalesce(F.col("brand"), F.lit("")) == "", "brand_required"),
+        (F.coalesce(F.col("model"), F.lit("")) == "", "model_required"),
+        (F.coalesce(F.col("category"), F.lit("")) == "", "category_required"),
+        (F.col("price").isNull() | (F.col("price") <= 0), "invalid_price"),
         (stock.isNull() | (stock < 0) | stock.try_cast("int").isNull(), "invalid_stock"),
-        (F.size(images) > MAX_IMAGES, "too_many_images"),
-        ((F.size(images) > 0) & (F.size(valid) == 0), "no_valid_images"),
+        (F.size("__images") > MAX_IMAGES, "too_many_images"),
+        ((F.size("__images") > 0) & (F.size("image_urls") == 0), "no_valid_images"),
     )
     return f.select(
-        "seq", "ts", "target_id", reason.alias("reason"),
-        twice["brand"].alias("brand"), twice["model"].alias("model"), twice["category"].alias("category"),
-        _nullable_text(twice["color"]).alias("color"), _nullable_text(twice["memory"]).alias("memory"),
-        _nullable_text(twice["description"]).alias("description"),
-        price.alias("price"), stock.try_cast("int").alias("stock_quantity"), valid.alias("image_urls"),
+        "seq", "ts", "target_id", reason.alias("reason"), "brand", "model", "category",
+        _nullable_text(F.col("color")).alias("color"), _nullable_text(F.col("memory")).alias("memory"),
+        _nullable_text(F.col("description")).alias("description"),
+        "price", stock.try_cast("int").alias("stock_quantity"), "image_urls",
     )
 
 
@@ -110,27 +116,39 @@ def kept_item(item: Column) -> Column:
 
 
 def cart_command_checks(events: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Cart commands (one per seq unless ``dedupe`` is off) with parsed ``qty``, ``items_kept``, ``valid``, ``reason``."""
+    """Cart commands (one per seq unless ``dedupe`` is off) with parsed ``qty``, ``items_kept``, ``valid``, ``reason``.
+
+    Each text is parsed once in its own projection and the rules then read plain
+    columns, so no regular expression is evaluated twice for a row.
+    """
     e = one_per_seq(events) if dedupe else events
+    empty_items = F.array().cast(schemas.CART_EVENTS["items"].dataType)
+    e = e.select("*", trim_blanks(F.col("quantity")).alias("__qt"), F.coalesce(F.col("items"), empty_items).alias("__items"))
+    e = e.select(
+        "*",
+        F.when(F.col("__qt") == "", F.lit(0.0)).when(F.col("__qt").rlike(num.NUMBER_PATTERN), F.col("__qt").try_cast("double"))
+        .alias("__num"),
+        F.size(F.filter(F.col("__items"), kept_item)).alias("__kept"),
+    )
+    e = e.select("*", F.when(F.col("__num").isNull() | (F.col("__num") == 0), F.lit(1.0)).otherwise(F.col("__num")).alias("__addq"))
     op = F.col("op")
     bad_product = F.col("product_id").isNull() | (F.col("product_id") < 1)
-    add_q = num.add_quantity(F.col("quantity"))
-    set_q = num.form_number(F.col("quantity"))
-    items = F.coalesce(F.col("items"), F.array().cast(schemas.CART_EVENTS["items"].dataType))
     reason = (
         F.when((op == "add") & bad_product, "invalid_product_id")
-        .when((op == "add") & ~num.whole_in_range(add_q, 1, 99), "invalid_quantity")
+        .when((op == "add") & ~num.whole_in_range(F.col("__addq"), 1, 99), "invalid_quantity")
         .when((op == "set") & bad_product, "invalid_product_id")
-        .when((op == "set") & ~num.whole_in_range(set_q, 0, 99), "invalid_quantity")
+        .when((op == "set") & ~num.whole_in_range(F.col("__num"), 0, 99), "invalid_quantity")
         .when((op == "remove") & bad_product, "invalid_product_id")
-        .when((op == "sync") & (F.size(items) > MAX_GUEST_ITEMS), "too_many_items")
+        .when((op == "sync") & (F.size("__items") > MAX_GUEST_ITEMS), "too_many_items")
         .when(~op.isin("add", "set", "remove", "clear", "checkout", "sync"), "unknown_op")
     )
-    qty = F.when(reason.isNull() & (op == "add"), add_q).when(reason.isNull() & (op == "set"), set_q).cast("int")
+    e = e.select("*", reason.alias("reason_"))
+    ok = F.col("reason_").isNull()
+    qty = F.when(ok & (op == "add"), F.col("__addq")).when(ok & (op == "set"), F.col("__num")).cast("int")
     return e.select(
         "seq", "ts", "user_id", "op", "product_id", "items", qty.alias("qty"),
-        F.when(op == "sync", F.size(F.filter(items, kept_item))).cast("int").alias("items_kept"),
-        reason.isNull().alias("valid"), reason.alias("reason"),
+        F.when(op == "sync", F.col("__kept")).cast("int").alias("items_kept"),
+        ok.alias("valid"), F.col("reason_").alias("reason"),
     )
 
 
@@ -163,20 +181,21 @@ def clean_status_changes(requests: DataFrame) -> DataFrame:
 def signup_checks(signups: DataFrame, dedupe: bool = True) -> DataFrame:
     """Sign-ups (one per seq unless ``dedupe`` is off) with separator-free ``phone_ok``, trimmed ``name_ok``, ``reason``."""
     s = one_per_seq(signups) if dedupe else signups
-    phone = signup_phone(F.col("phone"))
-    name = trim_blanks(F.col("name"))
-    name_len = utf16_length(name)
+    s = s.select("seq", "ts", "password_length", signup_phone(F.col("phone")).alias("phone_ok"),
+                 trim_blanks(F.col("name")).alias("name_ok"), F.col("name").isNull().alias("__no_name"))
+    name = F.col("name_ok")
+    s = s.select("*", utf16_length(name).alias("__len"), name.rlike(NAME_PATTERN).alias("__letters"))
     name_bad = (
-        F.col("name").isNull() | (name_len < 2) | (name_len > 50) | name.contains("<") | name.contains(">")
-        | ~name.rlike(NAME_PATTERN)
+        F.col("__no_name") | (F.col("__len") < 2) | (F.col("__len") > 50) | name.contains("<") | name.contains(">")
+        | ~F.col("__letters")
     )
     pw = F.col("password_length")
     reason = first_failure(
-        (phone.isNull(), "invalid_phone"),
+        (F.col("phone_ok").isNull(), "invalid_phone"),
         (name_bad, "invalid_name"),
         (pw.isNull() | (pw < 6) | (pw > 128), "invalid_password"),
     )
-    return s.select("seq", "ts", phone.alias("phone_ok"), name.alias("name_ok"), reason.alias("reason"))
+    return s.select("seq", "ts", "phone_ok", "name_ok", reason.alias("reason"))
 
 
 def clean_signups(signups: DataFrame) -> DataFrame:
