@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.shop_rows import T0, cart_event, products, request, table
@@ -76,10 +77,11 @@ def test_search_tiers_and_wildcards(spark):
     assert _search(spark, "n\\ova") == _search(spark, "nova")
 
 
-def test_search_many_matches_single_search(spark):
-    qs = ["nova", "acme pad", "%", " ", "луч", "a_m", "100%", "x\\y", None]
+@pytest.mark.parametrize("broadcast_limit", [0, 2000])
+def test_search_many_matches_single_search(spark, broadcast_limit):
+    qs = ["nova", "acme pad", "%", " ", "луч", "a_m", "100%", "x\\y", "fits the", "ova%x", None]
     queries = spark.createDataFrame(list(enumerate(qs)), "seq long, q string")
-    many = search.search_many(queries, products(spark)).collect()
+    many = search.search_many(queries, products(spark), broadcast_limit=broadcast_limit).collect()
     for i, q in enumerate(qs):
         got = sorted((r.rank, r.product_id, r.tier) for r in many if r.seq == i)
         want = [] if q is None else sorted(

@@ -75,8 +75,12 @@ def cart_value_preview(carts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def commands_of(events: DataFrame, ops: tuple[str, ...]) -> DataFrame:
-    """Checked commands (one per seq) of the given kinds."""
-    return cart_command_checks(events).filter(F.col("op").isin(*ops))
+    """Checked commands (one per seq) of the given kinds.
+
+    Copies of a seq are identical rows, so the kinds are selected before the
+    copies are dropped and only those commands are shuffled and parsed.
+    """
+    return cart_command_checks(events.filter(F.col("op").isin(*ops)))
 
 
 def _stock(products: DataFrame) -> DataFrame:

@@ -63,6 +63,8 @@ def search_products(spark, products: DataFrame, q: str | None) -> DataFrame:
 
 #: Queries whose longest literal run is shorter than this are matched by a broadcast scan.
 GRAM = 3
+#: Up to this many distinct patterns are broadcast and checked against every product directly.
+BROADCAST_PATTERNS = 2000
 _SEP = "\u0001"
 
 
@@ -86,12 +88,15 @@ def longest_literal(pattern: Column) -> Column:
     return _restore_escapes(longest)
 
 
-def search_many(queries: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
+def search_many(queries: DataFrame, products: DataFrame, k: int = TOP_K,
+                broadcast_limit: int = BROADCAST_PATTERNS) -> DataFrame:
     """Top ``k`` in-stock products for every query row (``seq``, raw ``q``): seq, rank, product_id, tier.
 
-    Queries are reduced to distinct patterns.  A pattern whose longest literal run
-    has at least three characters is matched only against products containing its
-    rarest trigram (an equi-join on a trigram index), then checked exactly.  Short
+    Queries are reduced to distinct patterns.  When there are at most
+    ``broadcast_limit`` of them (counted first), they are broadcast and checked
+    against every product.  Otherwise a pattern whose longest literal run has at
+    least three characters is matched only against products containing its rarest
+    trigram (an equi-join on a trigram index), then checked exactly.  Short
     patterns are checked against every product by a broadcast join on the match
     condition itself.  Each pattern keeps its top ``k`` by (tier, id), with the
     per-pattern limit applied before the shuffle.
@@ -100,6 +105,10 @@ def search_many(queries: DataFrame, products: DataFrame, k: int = TOP_K) -> Data
     q = q.filter(F.col("tq").isNotNull() & (F.col("tq") != ""))
     patterns = q.select("pattern").distinct().withColumn("needle", longest_literal(F.col("pattern")))
     fields = search_fields(products)
+    matches, tier = tier_of(F.col("pattern"))
+    if patterns.count() <= broadcast_limit:
+        hits = fields.join(F.broadcast(patterns.select("pattern")), matches)
+        return _top(q, hits, tier, k)
     text = F.concat_ws(_SEP, "s_model", "s_brand", "s_brand_model", "s_category", "s_description")
     index = fields.select("id", F.explode(_trigrams(text)).alias("gram"))
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
@@ -111,11 +120,14 @@ def search_many(queries: DataFrame, products: DataFrame, k: int = TOP_K) -> Data
         .agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"), F.min("df").alias("df"))
     )
     candidates = rarest.filter(F.col("df") > 0).join(index, "gram").select("pattern", "id").distinct()
-    matches, tier = tier_of(F.col("pattern"))
     long_hits = candidates.join(fields, "id").filter(matches)
     short = patterns.filter(F.length("needle") < GRAM).select("pattern")
     short_hits = fields.join(F.broadcast(short), matches)
     hits = long_hits.unionByName(short_hits.select(*long_hits.columns))
+    return _top(q, hits, tier, k)
+
+
+def _top(q: DataFrame, hits: DataFrame, tier: Column, k: int) -> DataFrame:
     scored = hits.select("pattern", F.col("id").alias("product_id"), tier.alias("tier"))
     top = scored.withColumn(
         "rank", F.row_number().over(Window.partitionBy("pattern").orderBy("tier", "product_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina import schemas
 from vitrina.functions.positions import dense_rank
 from vitrina.operators import carts as ops
-from vitrina.session import new_run_dir
+from vitrina.session import materialize, new_run_dir
 from vitrina.sources.tables import Shop
 from vitrina.sources.writes import write_new
 
@@ -127,6 +127,7 @@ def run_checkout(spark: SparkSession, base: str, out: str | None = None) -> Data
     s = Shop(spark, base)
     out = out or new_run_dir(spark, "run_checkout")
     lines, accepted, rejected = ops.checkout_requests(s.cart_events, s.user_carts, s.products)
+    lines = materialize(lines, "checkout_lines")
     headers = lines.groupBy("seq", "user_id").agg(
         F.sum(F.col("price") * F.col("quantity")).cast("decimal(18,2)").alias("total_price"),
         F.count(F.lit(1)).alias("line_count"),
@@ -135,6 +136,7 @@ def run_checkout(spark: SparkSession, base: str, out: str | None = None) -> Data
     )
     # New ids: above every existing id and dense.  Accepted requests are ranked by seq in range
     # blocks (no single-task sort); a request's lines are numbered 1..width by product id.
+    headers = materialize(headers, "checkout_headers")
     ranked = dense_rank(headers, "seq", "rank")
     bounds = s.order_headers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("o")).first()["o"]
     line_bound = s.order_items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("i")).first()["i"]
