@@ -41,3 +41,14 @@ def test_engine_matches_model(spark, request, scale, name, ops, kind):
         assert len(rows) == len(want)
         assert {r.seq: (r.user_id, r.product_id, r.reason) for r in rows} == want
         assert all(r.accepted == (r.reason is None) for r in rows)
+
+
+def test_verdict_summary_counts_every_command(spark, sf001):
+    events, stored, products = _inputs(spark, sf001)
+    _, verdicts = replay(events, stored, products, ("add", "set", "remove", "clear", "checkout", "sync"))
+    got = {(r.op, r.reason): r.commands for r in plans.cart_verdict_summary(spark, sf001).collect()}
+    ops = {e["seq"]: e["op"] for e in events}
+    want = {}
+    for seq, (_, _, reason) in verdicts.items():
+        want[(ops[seq], reason)] = want.get((ops[seq], reason), 0) + 1
+    assert got == want

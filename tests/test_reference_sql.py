@@ -28,7 +28,7 @@ QUERIES = {
     "vitrina.plans.jobs": [
         "export_order_documents", "refresh_featured_slots", "apply_status_changes", "apply_order_status_log",
         "register_signups", "insert_products", "replace_products", "import_product_feed", "load_shop_tables",
-        "write_tables", "dangling_product_references",
+        "write_tables", "dangling_product_references", "slot_assignment_log",
     ],
 }
 CASES = [(m, n) for m, names in QUERIES.items() for n in names]

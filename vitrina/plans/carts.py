@@ -171,3 +171,12 @@ SELECT f.seq, f.user_id, CAST(sum(l.price * l.quantity) AS DECIMAL(18,2)) AS tot
 FROM firsts f JOIN lines l ON l.user_id = f.user_id JOIN reqs r ON r.seq = f.seq
 GROUP BY f.seq, f.user_id
 """
+
+
+def cart_verdict_summary(spark: SparkSession, base: str) -> DataFrame:
+    """How the whole cart log fared: commands per kind and verdict reason (null reason = accepted).
+
+    Watches client-side errors (invalid ids and quantities) and stock shortages.
+    """
+    _, verdicts = _apply(Shop(spark, base), ("add", "set", "remove", "clear", "checkout", "sync"))
+    return verdicts.groupBy("op", "reason").agg(F.count(F.lit(1)).alias("commands"))

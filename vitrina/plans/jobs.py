@@ -300,3 +300,19 @@ ok AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY seq DESC) AS k
        FROM d WHERE target_id IS NOT NULL AND why IS NULL)
 SELECT target AS product_id, {_FEED_FIELDS_SQL} FROM ok WHERE k = 1
 """
+
+
+def slot_assignment_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every logged featured-slot assignment: whether it applied and, if not, why."""
+    out = _out(spark, out, "featured_slots")
+    refresh_featured_slots(spark, base, out=out)
+    return spark.read.parquet(f"{out}/assignments").select("seq", "applied", "reason", "slot_ids")
+
+
+SLOT_ASSIGNMENT_LOG_SQL = f"""
+WITH {q.ACCESS_CTE}
+SELECT a.seq, l.label = 'allowed' AND COALESCE(len(a.slot_ids), 0) >= 4 AS applied,
+       CASE WHEN l.label <> 'allowed' THEN l.label WHEN COALESCE(len(a.slot_ids), 0) < 4 THEN 'too_few_ids' END AS reason,
+       a.slot_ids
+FROM api_requests a JOIN labels l ON l.seq = a.seq WHERE a.route = 'PUT /api/best-offers'
+"""
