@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from vitrina.functions.positions import block_positions
 from vitrina.functions.text import FACETS, filter_value
+from vitrina.session import materialize
 
 IMAGE = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("is_primary", T.BooleanType()),
@@ -185,7 +186,7 @@ def facet_counts_for(requests: DataFrame, products: DataFrame) -> DataFrame:
     Each filter set's five leave-one-out sets are deduplicated and matched against
     the facet summary (one row per distinct facet combination), not the products.
     """
-    req = _filter_set_columns(normalize_filters(requests))
+    req = materialize(_filter_set_columns(normalize_filters(requests)), "facet_requests")
     sets = req.select("fs_key", *[lower_key(f) for f in FACETS]).distinct()
     loo = sets.select(
         "fs_key",
@@ -198,6 +199,7 @@ def facet_counts_for(requests: DataFrame, products: DataFrame) -> DataFrame:
     loo = _filter_set_columns(loo.withColumnRenamed("fs_key", "owner_key").select(
         "owner_key", "facet", *[F.col(lower_key(f)).alias(f) for f in FACETS]
     ).drop(*[lower_key(f) for f in FACETS]))
+    loo = materialize(loo, "facet_leave_one_out")
     loo_sets = loo.select("fs_key", "fs_mask", "facet", *[lower_key(f) for f in FACETS]).distinct()
     summary = _summary_with_display(products)
     matched = match_filter_sets(loo_sets, summary, ["facet"])
@@ -243,7 +245,7 @@ def facet_options(spark, products: DataFrame, **filters) -> DataFrame:
 
 def listing_places(requests: DataFrame, products: DataFrame) -> DataFrame:
     """For each distinct filter set of the requests: its in-stock products with ``place`` by id descending."""
-    req = _filter_set_columns(normalize_filters(requests))
+    req = materialize(_filter_set_columns(normalize_filters(requests)), "catalog_requests")
     sets = req.select("fs_key", "fs_mask", *[lower_key(f) for f in FACETS]).distinct()
     items = _facet_keys(in_stock(products)).select("id", "price", *[lower_key(f) for f in FACETS])
     matched = match_filter_sets(sets, items, []).select("fs_key", "id", "price")

@@ -27,6 +27,7 @@ from vitrina.functions.phones import canonical_phone
 from vitrina.functions.positions import block_running
 from vitrina.operators.customers import account_by_phone
 from vitrina.operators.quality import one_per_seq
+from vitrina.session import materialize
 
 #: Failures that lock a phone.
 LOCK_AFTER = 15
@@ -92,7 +93,7 @@ def scored_attempts(attempts: DataFrame, users: DataFrame) -> DataFrame:
 
 def classify(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """Verdict per attempt with phone, ts_ms, user_id and flag; invalid attempts are ``invalid``."""
-    s = scored_attempts(attempts, users)
+    s = materialize(scored_attempts(attempts, users), "scored_attempts")
     scored = s.filter(F.col("valid") & ~F.col("is_bot"))
     block = F.floor(F.col("ts_ms") / RESET_MS).cast("bigint")
     order = [F.col("ts_ms"), F.col("seq")]
