@@ -30,12 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write intermediate and output tables below it.  The setting must name a
     folder every executor can reach; it is never replaced by a machine-local one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
