@@ -26,28 +26,32 @@ def block_positions(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
-    block: Column,
+    block: Column | Sequence[Column],
     descending: bool,
     name: str = "position",
 ) -> DataFrame:
     """Add a 1-based ``name`` column: the row's place within its ``by`` group under ``order``.
 
-    ``block`` must be a long that never decreases (``descending=False``) or never
-    increases (``descending=True``) along ``order``; rows of a group that share a
-    block are ranked together.  ``by`` columns must be non-null.
+    ``block`` (one column, or several compared in turn) must never decrease
+    (``descending=False``) or never increase (``descending=True``) along ``order``;
+    rows of a group that share a block are ranked together.  A numeric bucket of the
+    first sort key or a prefix of a sorted string both qualify.  ``by`` columns must
+    be non-null.
     """
     by = list(by)
-    b = df.withColumn(_BLK, block)
-    counts = b.groupBy(*by, _BLK).agg(F.count(F.lit(1)).alias("__n"))
-    blk_order = F.col(_BLK).desc() if descending else F.col(_BLK).asc()
-    earlier = Window.partitionBy(*by).orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, _BLK, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
-    local = F.row_number().over(Window.partitionBy(*by, _BLK).orderBy(*order))
+    blocks = [block] if isinstance(block, Column) else list(block)
+    names = [f"{_BLK}{i}" for i in range(len(blocks))]
+    b = df.select("*", *[c.alias(n) for c, n in zip(blocks, names)])
+    counts = b.groupBy(*by, *names).agg(F.count(F.lit(1)).alias("__n"))
+    blk_order = [F.col(n).desc() if descending else F.col(n).asc() for n in names]
+    earlier = Window.partitionBy(*by).orderBy(*blk_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, *names, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    local = F.row_number().over(Window.partitionBy(*by, *names).orderBy(*order))
     return (
         b.withColumn("__rn", local)
-        .join(offsets, [*by, _BLK])
+        .join(offsets, [*by, *names])
         .withColumn(name, (F.col("__before") + F.col("__rn")).cast("int"))
-        .drop(_BLK, "__rn", "__before")
+        .drop(*names, "__rn", "__before")
     )
 
 

@@ -173,11 +173,21 @@ def _summary_with_display(products: DataFrame) -> DataFrame:
     )
 
 
+#: Characters of a value that form its ranking block (a prefix keeps the sort order).
+RANK_PREFIX = 2
+
+
 def _facet_rank(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rank values within (filter set, facet): memory by leading number, then lower-cased value.
+
+    Ranked in blocks of (number, value prefix), so a facet with very many values
+    (models under no filter) is not sorted in one task.
+    """
     memory_number = F.coalesce(F.regexp_extract(F.col("value"), _MEMORY_NUMBER, 1).try_cast("bigint"), F.lit(0))
-    first = F.when(F.col("facet") == "memory", memory_number).otherwise(F.lit(0))
-    w = Window.partitionBy(*by, "facet").orderBy(first, F.col("lc_value"))
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+    df = df.withColumn("__k", F.when(F.col("facet") == "memory", memory_number).otherwise(F.lit(0)))
+    blocks = [F.col("__k"), F.substring("lc_value", 1, RANK_PREFIX)]
+    ranked = block_positions(df, [*by, "facet"], [F.col("__k"), F.col("lc_value")], blocks, descending=False, name="rank")
+    return ranked.drop("__k")
 
 
 def facet_counts_for(requests: DataFrame, products: DataFrame) -> DataFrame:
