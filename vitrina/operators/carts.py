@@ -238,9 +238,69 @@ def checkout_requests(events: DataFrame, carts: DataFrame, products: DataFrame)
     reqs = commands_of(events, ("checkout",)).select("seq", "user_id", "ts")
     prices = products.select(F.col("id").alias("product_id"), "price")
     lines = carts.filter(F.col("quantity") > 0).join(prices, "product_id")
-    buyers = lines.select("user_id").distinct()
-    first = reqs.groupBy("user_id").agg(F.min("seq").alias("seq")).join(buyers, "user_id", "left_semi")
-    accepted = reqs.join(first, ["user_id", "seq"], "left_semi")
+    buyers = lines.groupBy("user_id").agg(F.lit(True).alias("has_lines"))
+    firsts = reqs.groupBy("user_id").agg(F.min("seq").alias("first_seq"))
+    decided = reqs.join(firsts, "user_id").join(buyers, "user_id", "left").withColumn(
+        "ok", F.coalesce(F.col("has_lines"), F.lit(False)) & (F.col("seq") == F.col("first_seq"))
+    )
+    accepted = decided.filter("ok").select("seq", "user_id", "ts")
     order_lines = accepted.join(lines, "user_id").select("seq", "user_id", "product_id", "price", "quantity", "ts")
-    rejected = reqs.join(accepted.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("empty_cart"))
+    rejected = decided.filter(~F.col("ok")).select("seq", "user_id", "ts", F.lit("empty_cart").alias("reason"))
     return order_lines, accepted, rejected
+
+
+def _empty_products(like: DataFrame) -> DataFrame:
+    from vitrina import schemas
+
+    return like.sparkSession.createDataFrame([], schemas.PRODUCTS)
+
+
+def add_to_carts(carts: DataFrame, products: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply every add command (raw cart_events rows) at once: (next carts, verdict per command)."""
+    return apply_commands(carts, products, commands_of(commands, ("add",)))
+
+
+def set_cart_quantities(carts: DataFrame, products: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply set-quantity commands per line in seq order; zero removes a line, a set never creates one."""
+    return apply_commands(carts, products, commands_of(commands, ("set",)))
+
+
+def remove_cart_lines(carts: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delete the lines named by remove commands; an absent line is rejected."""
+    return apply_commands(carts, _empty_products(carts), commands_of(commands, ("remove",)))
+
+
+def clear_carts(carts: DataFrame, commands: DataFrame) -> DataFrame:
+    """Stored lines of the users who sent no clear command (a clear always succeeds)."""
+    clearing = commands.filter(F.col("op") == "clear").select("user_id")
+    return carts.join(clearing, "user_id", "left_anti")
+
+
+def merge_guest_carts(carts: DataFrame, products: DataFrame, guest_carts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge guest carts (sync commands with ``items``) into stored carts, capped at stock."""
+    return apply_commands(carts, products, commands_of(guest_carts, ("sync",)))
+
+
+def replay_cart_log(carts: DataFrame, products: DataFrame, events: DataFrame,
+                    kinds: tuple[str, ...] = ("add", "set", "remove", "clear", "checkout")) -> tuple[DataFrame, DataFrame]:
+    """Replay a mixed command log per user in seq order: (final carts, verdict per command).
+
+    Add ``"sync"`` to ``kinds`` to merge guest carts at their place in the log.
+    """
+    return apply_commands(carts, products, commands_of(events, kinds))
+
+
+def checkout(carts: DataFrame, products: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+    """Checkout requests (cart_events rows with op 'checkout') against the stored carts.
+
+    Returns ``lines`` (order lines at current prices), ``orders`` (one per accepted
+    request with its total), ``rejected`` (``empty_cart``) and ``carts`` (emptied).
+    """
+    lines, accepted, rejected = checkout_requests(requests, carts, products)
+    orders = lines.groupBy("seq", "user_id").agg(
+        F.sum(F.col("price") * F.col("quantity")).cast("decimal(18,2)").alias("total_price"),
+        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.first("ts").alias("created_at"),
+    )
+    emptied = carts.join(accepted.select("user_id"), "user_id", "left_anti")
+    return {"lines": lines, "orders": orders, "rejected": rejected, "carts": emptied}

@@ -230,3 +230,33 @@ def apply_status(orders: DataFrame, decisions: DataFrame) -> DataFrame:
         "id", "user_id", "total_price", F.coalesce("new_status", "status").alias("status"), "created_at",
         F.when(F.col("new_ts").isNotNull(), F.col("new_ts")).otherwise(F.col("updated_at")).alias("updated_at"),
     )
+
+
+def owned_order_documents(requests: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
+                          images: DataFrame) -> DataFrame:
+    """Documents for customers' own order requests (``seq``, ``user_id``, ``order_id``).
+
+    An order that is missing or belongs to another user is ``order_not_found``;
+    a null order id is ``invalid_id``.  No buyer fields appear.
+    """
+    users = orders.sparkSession.createDataFrame([], "id long, phone string, name string")
+    docs = documents_for(requests.select("order_id"), orders, users, items, products, images)
+    j = requests.select("seq", F.col("user_id").alias("req_user"), "order_id").join(
+        docs.withColumnRenamed("found", "exists"), "order_id", "left"
+    )
+    mine = F.coalesce(F.col("exists") & (F.col("user_id") == F.col("req_user")), F.lit(False))
+    reason = F.when(F.col("order_id").isNull(), "invalid_id").when(~mine, "order_not_found")
+    j = j.withColumn("reason", reason).withColumn("found", F.col("reason").isNull())
+    return j.select(
+        "seq", "order_id", "found", "reason",
+        *[F.when(F.col("found"), F.col(c)).alias(c) for c in
+          ("status", "total_price", "created_at", "lines", "total_items", "total_quantity")],
+    )
+
+
+def apply_status_changes(orders: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Status change requests (api_requests rows) against orders: (next orders, decision per change)."""
+    from vitrina.operators.quality import clean_status_changes
+
+    decisions = status_change_decisions(clean_status_changes(changes), orders)
+    return apply_status(orders, decisions), decisions

@@ -32,8 +32,13 @@ def first_failure(*rules: tuple[Column, str]) -> Column:
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: rows sharing ``seq`` are copies of one command."""
-    return df.dropDuplicates(["seq"])
+    """Drop repeated deliveries: rows sharing ``seq`` are copies of one command.
+
+    Grouped by seq with any value per column (the copies are identical), which
+    aggregates map-side like a plain deduplication.
+    """
+    others = [c for c in df.columns if c != "seq"]
+    return df.groupBy("seq").agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
 
 
 def _nullable_text(c: Column) -> Column:
@@ -216,3 +221,21 @@ def clean_login_records(attempts: DataFrame) -> DataFrame:
         "seq", F.when(ok, canonical_phone(F.col("phone"))).alias("phone"), ok.alias("valid"),
         F.when(~ok, F.lit("phone_required")).alias("reason"),
     )
+
+
+def clean_commands(commands: DataFrame, kind: str) -> DataFrame:
+    """Checks of a command log: ``kind`` 'cart' for cart_events rows, 'status' for status-change requests."""
+    if kind == "cart":
+        return clean_cart_commands(commands)
+    if kind == "status":
+        return clean_status_changes(commands)
+    raise ValueError(f"unknown command kind {kind!r}")
+
+
+def clean_customer_records(records: DataFrame, kind: str) -> DataFrame:
+    """Checks of customer records: ``kind`` 'signup' for sign-ups, 'login' for login attempts."""
+    if kind == "signup":
+        return clean_signups(records)
+    if kind == "login":
+        return clean_login_records(records)
+    raise ValueError(f"unknown record kind {kind!r}")

@@ -44,3 +44,12 @@ def command_json_lines(events: DataFrame) -> DataFrame:
     """Cart commands as JSON text lines (column ``value``), one object per command, with every field."""
     options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return events.select(F.to_json(F.struct(*events.columns), options).alias("value"))
+
+
+def read_commands(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """JSON-lines logs by kind: 'cart' commands or 'feed' submissions, corrupt lines kept apart."""
+    if kind == "cart":
+        return read_command_json(spark, path)
+    if kind == "feed":
+        return read_feed_json(spark, path)
+    raise ValueError(f"unknown log kind {kind!r}")

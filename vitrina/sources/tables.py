@@ -75,3 +75,15 @@ class Shop:
     @cached_property
     def api_requests(self) -> DataFrame:
         return self.table("api_requests")
+
+
+def read_tables(spark: SparkSession, source: str, names=None) -> dict[str, DataFrame]:
+    """Declared-schema scans of the shop tables below ``source`` (all of them unless ``names`` is given)."""
+    return {n: read_table(spark, source, n) for n in (names or schemas.TABLES)}
+
+
+def write_tables(tables: dict[str, DataFrame], target: str) -> dict[str, str]:
+    """Write each table to ``target/<name>``; every folder must be new or empty."""
+    from vitrina.sources.writes import write_new
+
+    return {name: write_new(df, f"{target.rstrip('/')}/{name}") for name, df in tables.items()}

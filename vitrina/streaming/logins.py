@@ -139,3 +139,7 @@ def login_lockout_stream(spark: SparkSession, base: str, out: str | None = None)
     out = out or new_run_dir(spark, "login_lockout_stream")
     run_lockout_stream(spark, base, Shop(spark, base).users, out)
     return latest_verdicts(spark.read.parquet(f"{out}/revisions"))
+
+
+#: The lockout as a stream over login attempts (users static).
+classify_logins_stream = lockout_stream
