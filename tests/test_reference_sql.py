@@ -30,6 +30,10 @@ QUERIES = {
         "register_signups", "insert_products", "replace_products", "import_product_feed", "load_shop_tables",
         "write_tables", "dangling_product_references", "slot_assignment_log",
     ],
+    "vitrina.streaming.logins": ["login_lockout_stream"],
+    "vitrina.streaming.signups": ["signup_stream"],
+    "vitrina.streaming.feed": ["product_feed_stream"],
+    "vitrina.streaming.orders": ["order_status_stream"],
 }
 CASES = [(m, n) for m, names in QUERIES.items() for n in names]
 _CONS = {}

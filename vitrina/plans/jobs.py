@@ -59,7 +59,7 @@ def refresh_featured_slots(spark: SparkSession, base: str, out: str | None = Non
         .when(F.coalesce(F.size("slot_ids"), F.lit(0)) < 4, F.lit("too_few_ids")).alias("reason"),
     ).withColumn("applied", F.col("reason").isNull())
     # One assignment (an array of ids) survives: the allowed one with the highest seq.
-    chosen = log.filter("applied").agg(F.max_by("slot_ids", "seq").alias("ids")).first()["ids"]
+    chosen = log.filter("applied").agg(F.max_by(F.slice("slot_ids", 1, 4), "seq").alias("ids")).first()["ids"]
     ids = F.array(*[F.lit(i).cast("bigint") for i in chosen]) if chosen is not None else F.lit(None).cast("array<bigint>")
     next_offers = cat.assign_slots(s.best_offers, ids)
     out = _out(spark, out, "featured_slots")

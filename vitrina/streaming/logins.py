@@ -143,3 +143,13 @@ def login_lockout_stream(spark: SparkSession, base: str, out: str | None = None)
 
 #: The lockout as a stream over login attempts (users static).
 classify_logins_stream = lockout_stream
+
+
+def _reference_sql() -> str:
+    from vitrina.plans.customers import CLASSIFY_LOGINS_SQL
+
+    return CLASSIFY_LOGINS_SQL
+
+
+#: After the whole log has streamed, the verdicts equal the batch labelling.
+LOGIN_LOCKOUT_STREAM_SQL = _reference_sql()

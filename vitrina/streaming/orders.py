@@ -41,3 +41,19 @@ def order_status_stream(spark: SparkSession, base: str, out: str | None = None)
     out = out or new_run_dir(spark, "order_status_stream")
     run_status_stream(spark, base, Shop(spark, base).order_headers, out)
     return current_statuses(spark.read.parquet(f"{out}/updates"))
+
+
+def _reference_sql() -> str:
+    from vitrina.plans import sql_fragments as q
+
+    return f"""
+WITH r AS (SELECT seq, ts, {q.pos_id('target_id')} AS order_id, {q.trim('status')} AS st
+           FROM api_requests WHERE route = 'PUT /orders/:id/status'),
+ok AS (SELECT * FROM r WHERE order_id IN (SELECT id FROM order_headers)
+       AND st IN ('Ожидает оплаты', 'Оплачен', 'Отправлен', 'Доставлен', 'Отменён'))
+SELECT order_id, arg_max(st, seq) AS status, arg_max(ts, seq) AS updated_at FROM ok GROUP BY order_id
+"""
+
+
+#: After the whole log has streamed, each changed order has its last accepted status.
+ORDER_STATUS_STREAM_SQL = _reference_sql()

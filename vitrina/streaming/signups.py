@@ -92,3 +92,13 @@ def signup_stream(spark: SparkSession, base: str, out: str | None = None) -> Dat
     out = out or new_run_dir(spark, "signup_stream")
     run_signup_stream(spark, base, Shop(spark, base).users, out)
     return latest_decisions(spark.read.parquet(f"{out}/revisions"))
+
+
+def _reference_sql() -> str:
+    from vitrina.plans.customers import REGISTER_CUSTOMERS_SQL
+
+    return REGISTER_CUSTOMERS_SQL
+
+
+#: After the whole log has streamed, the decisions equal the batch registration.
+SIGNUP_STREAM_SQL = _reference_sql()
