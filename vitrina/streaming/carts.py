@@ -115,12 +115,10 @@ def cart_state_function():
             floor = max(doc["L"], e["b"])
             e["c"] = [c for c in e["c"] if c[0] > floor]
             q = fold(e, doc["L"])
-            if doc["out"].get(p, 0) != q:
-                rows.append((user, int(p), q, None))
-            if q:
+            # Zeros are recorded too: an emitted 0 is what hides a stored line from the reader.
+            if doc["out"].get(p) != q:
                 doc["out"][p] = q
-            else:
-                doc["out"].pop(p, None)
+                rows.append((user, int(p), q, None))
         doc["rev"] += 1
         state.update((json.dumps(doc),))
         if rows:
