@@ -221,7 +221,8 @@ def facet_counts_for(requests: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("fs_key", "facet", "lc_value")
         .agg(F.sum("n").alias("product_count"), F.min("value").alias("value"))
     )
-    ranked = _facet_rank(counted, ["fs_key"])
+    # Written once: ranking reads the counts in two branches that prune columns differently.
+    ranked = _facet_rank(materialize(counted, "facet_value_counts"), ["fs_key"])
     owners = loo.select("owner_key", "facet", "fs_key").distinct()
     per_set = owners.join(ranked, ["fs_key", "facet"]).drop("fs_key").withColumnRenamed("owner_key", "fs_key")
     labels = F.create_map(*[x for f in FACETS for x in (F.lit(f), F.lit(FACET_LABELS[f]))])
