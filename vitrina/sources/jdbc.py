@@ -31,3 +31,13 @@ def read_jdbc_ranges(
         numPartitions=max(1, partitions), properties=props,
     )
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, partitions: int | None = None) -> None:
+    """Append new rows (for example newly created orders) to a database table over JDBC.
+
+    Each partition writes over its own connection; ``partitions`` caps the number
+    of concurrent connections the database sees.
+    """
+    out = df.coalesce(partitions) if partitions else df
+    out.write.jdbc(url, table, mode="append", properties=dict(properties or {}))
