@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.positions import block_positions, pages_of
+from vitrina.functions.positions import block_positions, block_width, pages_of
 from vitrina.functions.text import trim_blanks
 
 def newest_first() -> list[Column]:
@@ -73,10 +73,16 @@ def orders_page(orders: DataFrame, page: int, per_page: int) -> DataFrame:
 def ranked_orders(orders: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Orders with ``place``: 1-based, newest first, within ``by`` (all orders when empty).
 
-    Ranked in hour blocks, so neither one busy buyer nor the global listing is
-    sorted in a single task.
+    Ranked in time blocks, so neither one busy buyer nor the global listing is
+    sorted in a single task: hour blocks within a buyer, and for the global listing
+    blocks sized from the data's time span (about four thousand of them).
     """
-    return block_positions(orders, by or [], newest_first(), hour_block(), descending=True, name="place")
+    if by:
+        return block_positions(orders, by, newest_first(), hour_block(), descending=True, name="place")
+    micros = F.unix_micros(F.col("created_at").cast("timestamp"))
+    width = block_width(orders.select(micros.alias("micros")), "micros")
+    block = F.floor(micros / F.lit(width)).cast("bigint")
+    return block_positions(orders, [], newest_first(), block, descending=True, name="place")
 
 
 def order_histories(orders: DataFrame, page: int, per_page: int) -> DataFrame:
