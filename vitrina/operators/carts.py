@@ -27,7 +27,7 @@ computed in blocks of seq so the busiest account never lands in one window task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.positions import block_positions, block_running, block_width
@@ -159,15 +159,14 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame) -> tu
         "user_id", "product_id", F.col("quantity").alias("stored_qty"), F.col("created_at").alias("stored_created"),
         F.col("updated_at").alias("stored_updated"),
     )
-    line = Window.partitionBy("user_id", "product_id").orderBy("seq")
-    before = line.rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn(
-        "seg", F.col("clears_before") + F.coalesce(F.sum(F.col("boundary").cast("int")).over(before), F.lit(0))
-    ).join(stored.select("user_id", "product_id", "stored_qty"), ["user_id", "product_id"], "left")
-    seg_w = Window.partitionBy("user_id", "product_id", "seg").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    exists_before = ((F.col("seg") == 0) & F.col("stored_qty").isNotNull()) | (
-        F.coalesce(F.sum(F.col("creator").cast("int")).over(seg_w), F.lit(0)) > 0
+    # Line-level running counts, also in seq blocks: one busy line never fills a window task.
+    blk = F.floor(F.col("seq") / F.lit(width)).cast("bigint")
+    ev = block_running(ev, ["user_id", "product_id"], [F.col("seq")], blk, F.col("boundary").cast("int"), "sum", "b_before")
+    ev = ev.withColumn("seg", F.col("clears_before") + F.col("b_before")).join(
+        stored.select("user_id", "product_id", "stored_qty"), ["user_id", "product_id"], "left"
     )
+    ev = block_running(ev, ["user_id", "product_id", "seg"], [F.col("seq")], blk, F.col("creator").cast("int"), "sum", "c_before")
+    exists_before = ((F.col("seg") == 0) & F.col("stored_qty").isNotNull()) | (F.col("c_before") > 0)
     ev = ev.withColumn("exists_before", exists_before)
     kind = F.col("kind")
     state_reason = F.when(~F.col("checked"), F.col("reason")).when(
@@ -197,15 +196,18 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame) -> tu
     tail = ev.join(pairs.select("user_id", "product_id", "seg_final"), ["user_id", "product_id"]).filter(
         F.col("seg") == F.col("seg_final")
     )
-    desc_line = Window.partitionBy("user_id", "product_id").orderBy(F.col("seq").desc())
-    last_set_seq = F.max(F.when(F.col("set_ok"), F.col("seq"))).over(Window.partitionBy("user_id", "product_id"))
-    seg_first = F.min(F.when(F.col("creator"), F.col("ts"))).over(Window.partitionBy("user_id", "product_id"))
-    tail = tail.withColumn("start_seq", last_set_seq).withColumn("seg_first_ts", seg_first).filter(
-        F.col("start_seq").isNull() | (F.col("seq") >= F.col("start_seq"))
+    starts = tail.groupBy("user_id", "product_id").agg(
+        F.max(F.when(F.col("set_ok"), F.col("seq"))).alias("start_seq"),
+        F.min(F.when(F.col("creator"), F.col("ts"))).alias("seg_first_ts"),
     )
-    tail = tail.withColumn(
-        "after", F.coalesce(F.sum("amount").over(desc_line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tail = tail.join(starts, ["user_id", "product_id"]).filter(
+        F.col("start_seq").isNull() | (F.col("seq") >= F.col("start_seq"))
     )
+    # Amount added after each row: the line's total minus the running sum up to the row.
+    tail = block_running(tail, ["user_id", "product_id"], [F.col("seq")], blk, F.col("amount"), "sum", "upto",
+                         include_current=True)
+    totals = tail.groupBy("user_id", "product_id").agg(F.sum("amount").alias("line_amount"))
+    tail = tail.join(totals, ["user_id", "product_id"]).withColumn("after", F.col("line_amount") - F.col("upto"))
     folded = tail.groupBy("user_id", "product_id").agg(
         F.max(F.when(F.col("seq") == F.col("start_seq"), F.col("qty"))).alias("set_value"),
         F.sum(F.when(F.col("seq") != F.coalesce(F.col("start_seq"), F.lit(-1)), F.col("amount"))).alias("added"),
