@@ -27,7 +27,7 @@ computed in blocks of seq so the busiest account never lands in one window task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.positions import block_positions, block_running, block_width
@@ -37,6 +37,8 @@ from vitrina.session import materialize
 
 LINE_OPS = ("add", "set", "remove")
 USER_OPS = ("clear", "checkout")
+#: Lines with more events than this are counted in seq blocks instead of one window per line.
+LINE_WINDOW_LIMIT = 100_000
 
 
 def cart_lines(carts: DataFrame, products: DataFrame, images: DataFrame) -> DataFrame:
@@ -130,7 +132,27 @@ def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _line_running(width: int, blocked: bool):
+    """Running sums of a value along seq within a line, exclusive or inclusive of the row.
+
+    Lines stay small in ordinary logs, where one window per line is cheapest.  When
+    the busiest line is over the limit (``LINE_WINDOW_LIMIT`` events by default; a
+    size check on the data), the sums are taken in seq blocks so that line is
+    spread over tasks.
+    """
+
+    def run(df: DataFrame, by: list[str], value: Column, name: str, include_current: bool) -> DataFrame:
+        if blocked:
+            blk = F.floor(F.col("seq") / F.lit(width)).cast("bigint")
+            return block_running(df, by, [F.col("seq")], blk, value, "sum", name, include_current)
+        frame = Window.partitionBy(*by).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        return df.withColumn(name, F.coalesce(F.sum(value).over(frame), F.lit(0)))
+
+    return run
+
+
+def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame,
+                   line_window_limit: int = LINE_WINDOW_LIMIT) -> tuple[DataFrame, DataFrame]:
     """Apply checked commands to stored carts; return (next carts, verdict per command).
 
     Next carts: user_id, product_id, quantity, created_at, updated_at (lines with
@@ -153,19 +175,19 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame) -> tu
         both, ["user_id"], [F.col("seq"), F.col("is_clear")], F.floor(F.col("seq") / F.lit(width)).cast("bigint"),
         F.col("is_clear"), "sum", "clears_before",
     ).filter(F.col("is_clear") == 0).select("user_id", "product_id", "seq", "clears_before")
-    ev = ev.join(counted, ["user_id", "product_id", "seq"])
+    ev = materialize(ev.join(counted, ["user_id", "product_id", "seq"]), "cart_line_probes")
+    busiest = ev.groupBy("user_id", "product_id").count().agg(F.max("count")).first()[0] or 0
+    running = _line_running(width, blocked=busiest > line_window_limit)
 
     stored = carts.select(
         "user_id", "product_id", F.col("quantity").alias("stored_qty"), F.col("created_at").alias("stored_created"),
         F.col("updated_at").alias("stored_updated"),
     )
-    # Line-level running counts, also in seq blocks: one busy line never fills a window task.
-    blk = F.floor(F.col("seq") / F.lit(width)).cast("bigint")
-    ev = block_running(ev, ["user_id", "product_id"], [F.col("seq")], blk, F.col("boundary").cast("int"), "sum", "b_before")
+    ev = running(ev, ["user_id", "product_id"], F.col("boundary").cast("int"), "b_before", False)
     ev = ev.withColumn("seg", F.col("clears_before") + F.col("b_before")).join(
         stored.select("user_id", "product_id", "stored_qty"), ["user_id", "product_id"], "left"
     )
-    ev = block_running(ev, ["user_id", "product_id", "seg"], [F.col("seq")], blk, F.col("creator").cast("int"), "sum", "c_before")
+    ev = running(ev, ["user_id", "product_id", "seg"], F.col("creator").cast("int"), "c_before", False)
     exists_before = ((F.col("seg") == 0) & F.col("stored_qty").isNotNull()) | (F.col("c_before") > 0)
     ev = ev.withColumn("exists_before", exists_before)
     kind = F.col("kind")
@@ -204,8 +226,7 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame) -> tu
         F.col("start_seq").isNull() | (F.col("seq") >= F.col("start_seq"))
     )
     # Amount added after each row: the line's total minus the running sum up to the row.
-    tail = block_running(tail, ["user_id", "product_id"], [F.col("seq")], blk, F.col("amount"), "sum", "upto",
-                         include_current=True)
+    tail = running(tail, ["user_id", "product_id"], F.col("amount"), "upto", True)
     totals = tail.groupBy("user_id", "product_id").agg(F.sum("amount").alias("line_amount"))
     tail = tail.join(totals, ["user_id", "product_id"]).withColumn("after", F.col("line_amount") - F.col("upto"))
     folded = tail.groupBy("user_id", "product_id").agg(
