@@ -304,3 +304,13 @@ def test_lockout_boundary(spark):
 def test_bot_scores(spark):
     got = _attempts(spark, [(1000, True, 0.49), (2000, True, 0.5), (3000, True, 0.7), (4000, True, None)])
     assert got == [("bot", False), ("ok", True), ("ok", False), ("bot", False)]
+
+
+def test_page_meta_per_group_and_overall(spark):
+    p = catalog.filter_products(products(spark))
+    overall = catalog.page_meta(p, 2, 3).first()
+    info = catalog.page_info(products(spark), 2, 3).first()
+    assert (overall.total, overall.pages, overall.has_next, overall.has_prev) == (
+        info.total, info.pages, info.has_next, info.has_prev)
+    per_brand = {r.brand: (r.total, r.pages, r.has_next) for r in catalog.page_meta(p, 1, 2, ["brand"]).collect()}
+    assert per_brand == {"Acme": (2, 1, False), "Nova": (1, 1, False), "Зенит": (1, 1, False)}

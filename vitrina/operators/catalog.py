@@ -297,3 +297,19 @@ def assign_slots(offers: DataFrame, product_ids: Column) -> DataFrame:
         .cast("bigint")
         .alias("product_id"),
     )
+
+
+def page_meta(listing: DataFrame, page: int, per_page: int, by: list[str] | None = None) -> DataFrame:
+    """Page metadata of any listing, per group of ``by`` (one row overall when empty).
+
+    ``page`` and ``per_page`` are already clamped.  total is the group's row count
+    (counted map-side); pages = ceil(total / per_page), 0 for an empty listing;
+    has_next = page < pages; has_prev = page > 1, even past the end.
+    """
+    by = by or []
+    totals = listing.groupBy(*by).agg(F.count(F.lit(1)).alias("total"))
+    pages = F.when(F.col("total") == 0, F.lit(0)).otherwise(F.ceil(F.col("total") / per_page)).cast("int")
+    return totals.select(
+        *by, F.lit(page).alias("page"), F.lit(per_page).alias("per_page"), F.col("total").cast("bigint"),
+        pages.alias("pages"), (F.lit(page) < pages).alias("has_next"), F.lit(page > 1).alias("has_prev"),
+    )
