@@ -44,3 +44,21 @@ def test_documents_keep_null_fields(spark):
     export_documents(df, out)
     text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".json"))
     assert '"user_name":null' in text
+
+
+def test_feed_json_round_trip_keeps_corrupt_lines_apart(spark):
+    from pyspark.sql import functions as F
+
+    from vitrina.sources.commands import read_commands
+
+    feed = spark.read.schema(schemas.PRODUCT_FEED).parquet(os.path.join(data_dir("odd"), "product_feed.parquet"))
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    lines = feed.select(F.to_json(F.struct(*feed.columns), options).alias("value"))
+    # A truncated line, made up for the test.
+    broken = spark.createDataFrame([('{"seq": 1, "brand": "Ac',)], "value string")
+    folder = os.path.join(tempfile.mkdtemp(prefix="feed-json-"), "lines")
+    lines.unionByName(broken).write.text(folder)
+    back = read_commands(spark, folder, "feed")
+    good = back.filter("corrupt_record is null").drop("corrupt_record")
+    assert good.exceptAll(feed).count() == 0 and feed.exceptAll(good).count() == 0
+    assert back.filter("corrupt_record is not null").count() == 1
