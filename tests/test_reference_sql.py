@@ -18,6 +18,7 @@ QUERIES = {
     "vitrina.plans.customers": [
         "match_by_phone", "attach_profiles", "audit_access", "canonical_phone_collisions", "register_customers",
         "clean_signups", "clean_login_records", "clean_status_changes", "classify_logins", "clean_product_feed",
+        "lockout_summary_by_phone",
     ],
     "vitrina.plans.carts": ["cart_lines", "cart_value_preview", "clear_carts", "checkout", "run_checkout"],
     "vitrina.plans.serving": [

@@ -266,3 +266,16 @@ firsts AS (SELECT phone, min(seq) AS first_seq FROM w WHERE reason IS NULL AND p
 SELECT w.seq, w.phone, w.tname AS name, false AS is_admin, w.ts AS created_at
 FROM w JOIN firsts f ON f.phone = w.phone AND f.first_seq = w.seq
 """
+
+
+LOCKOUT_SUMMARY_BY_PHONE_SQL = f"""
+SELECT c.phone, u.user_id, count(*) AS attempts,
+       count(*) FILTER (WHERE c.verdict = 'bot') AS bot, count(*) FILTER (WHERE c.verdict = 'locked') AS locked,
+       count(*) FILTER (WHERE c.verdict = 'failed') AS failed, count(*) FILTER (WHERE c.verdict = 'ok') AS ok,
+       count(*) FILTER (WHERE c.flagged) AS flagged, min(a.ts_ms) AS first_ts_ms, max(a.ts_ms) AS last_ts_ms
+FROM ({CLASSIFY_LOGINS_SQL}) c
+JOIN (SELECT DISTINCT seq, ts_ms FROM login_attempts) a ON a.seq = c.seq
+LEFT JOIN (SELECT {canon_sql('phone')} AS phone, min(id) AS user_id FROM users GROUP BY 1) u ON u.phone = c.phone
+WHERE c.verdict <> 'invalid'
+GROUP BY c.phone, u.user_id
+"""
