@@ -11,7 +11,9 @@ the smaller counts of two documents bounds their common shingles from above.  Th
 3. compares each node of a cell with the cell's first node, which settles groups of near
    copies with one comparison per copy;
 4. compares the nodes of a cell that are still in different components through a packed
-   R-tree over their counts, which drops whole boxes of nodes by the bound;
+   R-tree over their counts, which drops whole boxes of nodes by the bound: first each
+   node with its most promising partner, which joins most of what belongs together, then
+   all that are still apart;
 5. verifies every surviving pair on the whole shingle sets.
 
 No pair as similar as asked for is lost, whatever the sizes of groups and cells.
@@ -66,11 +68,13 @@ def similarity_groups(
     members = materialize(members, "jaccard-cells")
 
     points = nodes.select("node", "n", "counts")
-    first = _verified(_bounded(members.select(F.col("node").alias("a"), F.col("anchor").alias("b")).distinct(), points, percent), docs, signed, words, percent)
-    found = connected_components(first, "jaccard-near")
-    apart = _apart(members, found, points, percent)
-    second = _verified(apart, docs, signed, words, percent)
-    roots = connected_components(first.union(second), "jaccard-groups")
+    to_anchor = members.select(F.col("node").alias("a"), F.col("anchor").alias("b")).distinct()
+    first = _verified(_bounded(to_anchor, points, percent), docs, signed, words, percent)
+    links = first
+    for nearest in (True, False):
+        found = connected_components(links, "jaccard-near")
+        links = links.union(_verified(_apart(members, found, points, percent, nearest), docs, signed, words, percent))
+    roots = connected_components(links, "jaccard-groups")
 
     placed = signed.select("doc_id", "n", "node").join(roots, "node", "left")
     placed = placed.withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
@@ -150,7 +154,7 @@ def _set_hash(found: np.ndarray) -> int:
 
 
 def _points(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column), "<u4").reshape(-1, GROUPS).astype(np.int64)
+    return np.frombuffer(b"".join(column), "<u4").reshape(-1, GROUPS).astype(np.int32)
 
 
 def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
@@ -168,8 +172,11 @@ def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     return near.mapInPandas(bound, "a long, b long")
 
 
-def _apart(members: DataFrame, found: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a cell, lie in different components and pass the bound."""
+def _apart(members: DataFrame, found: DataFrame, points: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs that share a cell, lie in different components and pass the bound.
+
+    With ``nearest``, each cell gives every node's most promising partner only.
+    """
     placed = members.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = materialize(placed.select("key", "node", "root", "size"), "jaccard-placed")
     mixed = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
@@ -186,60 +193,78 @@ def _apart(members: DataFrame, found: DataFrame, points: DataFrame, percent: int
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in _runs(frames, ["key", "i", "j"]):
-            a, b = _tree_pairs(cell["n"].to_numpy(), _points(cell["counts"]), percent)
-            root, tile, node = (cell[c].to_numpy() for c in ("root", "tile", "node"))
-            keep = (root[a] != root[b]) & ((tile[a] != tile[b]) | (cell["i"].iloc[0] == cell["j"].iloc[0]))
-            a, b = node[a[keep]], node[b[keep]]
+            across = cell["i"][0] != cell["j"][0]
+            apart = cell["tile"] if across else None
+            a, b = _tree_pairs(cell["n"], cell["counts"], cell["root"], apart, percent, nearest)
             if len(a):
+                a, b = cell["node"][a], cell["node"][b]
                 yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
     return open_cells.mapInPandas(compare, "a long, b long").distinct()
 
 
-def _runs(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Whole runs of equal ``keys`` from sorted frames, whatever frames they span."""
+def _runs(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of whole runs of equal ``keys`` from sorted frames, whatever frames they span."""
     rest = None
     for frame in frames:
-        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-        values = frame[keys].to_numpy()
-        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for start, stop in zip(np.concatenate(([0], cuts[:-1])), cuts):
-            yield frame.iloc[int(start) : int(stop)]
-        rest = frame.iloc[int(cuts[-1]) if len(cuts) else 0 :]
-    if rest is not None and len(rest):
+        columns = {c: _points(frame[c]) if c == "counts" else frame[c].to_numpy() for c in frame}
+        if rest is not None:
+            columns = {c: np.concatenate((rest[c], v)) for c, v in columns.items()}
+        changes = np.zeros(max(len(columns[keys[0]]) - 1, 0), bool)
+        for k in keys:
+            changes |= columns[k][1:] != columns[k][:-1]
+        start = 0
+        for stop in np.flatnonzero(changes) + 1:
+            yield {c: v[start:stop] for c, v in columns.items()}
+            start = stop
+        rest = {c: v[start:] for c, v in columns.items()}
+    if rest is not None and len(rest[keys[0]]):
         yield rest
 
 
-def _tree_pairs(sizes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs whose bound on common shingles is high enough, found through a packed R-tree.
+def _tree_pairs(
+    sizes: np.ndarray, counts: np.ndarray, root: np.ndarray, tile: np.ndarray | None, percent: int, nearest: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of different roots (and tiles) whose bound on common shingles is high enough.
 
-    Points are packed in order of size; each box keeps the largest count of every group
-    and the smallest size below it, which bound all points inside.
+    Points are packed in order of size into the boxes of an R-tree; each box keeps the
+    largest count of every group and the smallest size below it, which bound all points
+    inside.  With ``nearest``, each point keeps its highest bound only.
     """
     order = np.argsort(sizes, kind="stable")
     levels = [(counts[order], sizes[order])]
+    root, tile = root[order], None if tile is None else tile[order]
     while len(levels[-1][1]) > FANOUT:
         top, low = levels[-1]
         cuts = np.arange(0, len(low), FANOUT)
         levels.append((np.maximum.reduceat(top, cuts), np.minimum.reduceat(low, cuts)))
-
-    def near(level: int, point: np.ndarray, size: int, at: np.ndarray) -> np.ndarray:
-        top, low = levels[level]
-        most = np.minimum(top[at], point).sum(axis=1)
-        return at[(100 + percent) * most >= percent * (low[at] + size)]
-
     left, right = [], []
-    for k in range(len(order)):
-        at = np.arange(len(levels[-1][1]))
+    best, partner = np.zeros(len(order)), np.full(len(order), -1)
+    for k in range(len(order) - 1):
+        at = np.arange(k + 1 if len(levels) == 1 else 0, len(levels[-1][1]))
         for level in range(len(levels) - 1, -1, -1):
-            at = near(level, levels[0][0][k], levels[0][1][k], at)
+            top, low = levels[level]
+            if not level:
+                at = at[(at > k) & (root[at] != root[k]) & (True if tile is None else tile[at] != tile[k])]
+            most = np.minimum(top[at], counts[order[k]]).sum(axis=1)
+            total = low[at] + sizes[order[k]]
+            high = (100 + percent) * most >= percent * total
+            at = at[high]
             if level:
                 at = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-                at = at[(at < len(levels[level - 1][1])) & ((at > k) | (level > 1))]
-        at = at[at > k]
-        left.append(np.full(len(at), k))
-        right.append(at)
-    return order[np.concatenate(left)], order[np.concatenate(right)]
+                at = at[at < len(levels[level - 1][1])]
+        if nearest and len(at):
+            share = (most / total)[high]
+            closer = share > best[at]
+            best[at[closer]], partner[at[closer]] = share[closer], k
+            if share.max() > best[k]:
+                best[k], partner[k] = share.max(), at[share.argmax()]
+        elif len(at):
+            left.append(np.full(len(at), k))
+            right.append(at)
+    if nearest:
+        left, right = [np.flatnonzero(partner >= 0)], [partner[partner >= 0]]
+    return (order[np.concatenate(left)], order[np.concatenate(right)]) if left else (order[:0], order[:0])
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:

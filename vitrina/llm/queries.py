@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import decontamination, jaccard_join, packing
+from vitrina.llm import decontamination, embedding_dedup, html_extraction, jaccard_join, language, licence_scan, packing, secret_scan, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -37,3 +37,49 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     pieces = packing.token_pieces(_table(spark, base, "documents"), capacity=2048)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, capacity=2048)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from two thirds of the labelled documents."""
+    docs = _table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    taught = _table(spark, base, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(taught, "doc_id"))
+    scored = model.score(docs.select("doc_id", "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def credential_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Every candidate credential in the documents: its place, a hash of its value and whether it is a secret."""
+    found = secret_scan.find_secrets(_table(spark, base, "documents"))
+    return found.select("doc_id", "start", "stop", F.sha2("value", 256).alias("value_sha256"), "probability", "secret")
+
+
+def embedding_near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98, and the vector to keep of each."""
+    return embedding_dedup.embedding_groups(_table(spark, base, "embeddings"), threshold=0.98)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every web page as its archive record says after a round trip: size, digest, and the page that it repeats."""
+    records = warc.archive_and_read(spark, _table(spark, base, "pages"), payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document's whole text, learned from three quarters of the documents."""
+    docs = _table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit(docs.where(~held_out))
+    return model.predict(docs.select("doc_id", "text")).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = html_extraction.main_texts(_table(spark, base, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Every line and paragraph of the documents that is a licence notice, with its licence and how close it comes to the template."""
+    return licence_scan.find_licences(_table(spark, base, "documents"))
