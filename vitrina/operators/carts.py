@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.numbers import form_number
 from vitrina.functions.positions import block_positions, block_running, block_width
 from vitrina.operators.orders import hour_block, primary_images
 from vitrina.operators.quality import cart_command_checks, kept_item
@@ -102,7 +103,7 @@ def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
         .select("user_id", "seq", "ts", F.posexplode("items").alias("pos", "item"))
         .filter(kept_item(F.col("item")))
         .select("user_id", "seq", "ts", "pos", F.col("item.product_id").alias("product_id"),
-                F.trim(F.col("item.quantity")).try_cast("double").alias("q"))
+                form_number(F.col("item.quantity")).alias("q"))
     )
     last_item = items.groupBy("user_id", "seq", "product_id").agg(
         F.first("ts").alias("ts"), F.max_by("q", "pos").cast("int").alias("qty")
@@ -241,7 +242,7 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame,
     state = pairs.join(folded, ["user_id", "product_id"], "left")
     kept_stored = (F.col("seg_final") == 0) & F.col("stored_qty").isNotNull()
     start = F.coalesce(F.col("set_value"), F.when(kept_stored, F.col("stored_qty")), F.lit(0))
-    qty = F.least(start + F.coalesce(F.col("added"), F.lit(0)), F.coalesce(F.col("cap_min"), F.lit(1 << 30)))
+    qty = F.least(start + F.coalesce(F.col("added"), F.lit(0)), F.col("cap_min"))
     exists_now = kept_stored | F.coalesce(F.col("created"), F.lit(False))
     next_carts = state.filter(exists_now & (qty > 0)).select(
         "user_id", "product_id", qty.cast("int").alias("quantity"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.phones import canonical_phone
+from vitrina.functions.positions import dense_rank
 from vitrina.operators.quality import one_per_seq, signup_checks
 
 #: A session token is valid for this long after it was issued.
@@ -78,6 +79,15 @@ def signup_decisions(signups: DataFrame, users: DataFrame) -> DataFrame:
     return d.select("seq", "ts", reason.alias("reason"), "phone", F.col("name_ok").alias("name"))
 
 
+def new_customers(decisions: DataFrame, users: DataFrame) -> DataFrame:
+    """Accepted sign-ups as customers, with their ``seq``; new ids follow the largest existing one without gaps, in seq order."""
+    top = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    accepted = dense_rank(decisions.filter(F.col("reason").isNull()), "seq", "rank")
+    return accepted.select(
+        (F.lit(top) + F.col("rank")).alias("id"), "seq", "phone", "name", F.lit(False).alias("is_admin"), F.col("ts").alias("created_at")
+    )
+
+
 def register_customers(signups: DataFrame, users: DataFrame) -> DataFrame:
     """Decide every sign-up: accepted as a new customer, or rejected with the first failing reason."""
     d = signup_decisions(signups, users)

@@ -10,7 +10,7 @@ from vitrina.functions.positions import dense_rank
 from vitrina.operators import carts as ops
 from vitrina.session import materialize, new_run_dir
 from vitrina.sources.tables import Shop
-from vitrina.sources.writes import write_new
+from vitrina.sources.writes import write_new, write_outputs
 
 
 def cart_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -50,22 +50,26 @@ def _apply(s: Shop, ops_kept: tuple[str, ...]):
     return ops.apply_commands(s.user_carts, s.products, cmds)
 
 
-def add_to_carts(spark: SparkSession, base: str) -> DataFrame:
-    """All add commands applied at once as stock-checked additive upserts; the next cart table."""
-    carts, _ = _apply(Shop(spark, base), ("add",))
-    return carts.select("user_id", "product_id", "quantity")
+def _apply_and_write(spark: SparkSession, base: str, kinds: tuple[str, ...], out: str | None) -> dict[str, DataFrame]:
+    """Apply commands of ``kinds``; write the next ``user_carts`` and a verdict per command below ``out``."""
+    carts, verdicts = _apply(Shop(spark, base), kinds)
+    tables = {"user_carts": carts.select(*schemas.USER_CARTS.fieldNames()), "verdicts": verdicts}
+    return write_outputs(out or new_run_dir(spark, "carts"), tables)
+
+
+def add_to_carts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """All add commands applied at once as stock-checked additive upserts; the next cart table, written with the verdicts."""
+    return _apply_and_write(spark, base, ("add",), out)["user_carts"].select("user_id", "product_id", "quantity")
 
 
-def set_cart_quantities(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict of every set-quantity command applied in seq order to existing lines."""
-    _, verdicts = _apply(Shop(spark, base), ("set",))
-    return verdicts.select("seq", "user_id", "product_id", "accepted", "reason")
+def set_cart_quantities(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Verdict of every set-quantity command applied in seq order to existing lines; also writes the next carts."""
+    return _apply_and_write(spark, base, ("set",), out)["verdicts"].select("seq", "user_id", "product_id", "accepted", "reason")
 
 
-def remove_cart_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict of every remove command; absent lines are rejected."""
-    _, verdicts = _apply(Shop(spark, base), ("remove",))
-    return verdicts.select("seq", "user_id", "product_id", "accepted", "reason")
+def remove_cart_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Verdict of every remove command, absent lines being rejected; also writes the next carts."""
+    return _apply_and_write(spark, base, ("remove",), out)["verdicts"].select("seq", "user_id", "product_id", "accepted", "reason")
 
 
 def clear_carts(spark: SparkSession, base: str) -> DataFrame:
@@ -87,10 +91,10 @@ def merge_guest_carts(spark: SparkSession, base: str) -> DataFrame:
     return carts.select("user_id", "product_id", "quantity")
 
 
-def replay_cart_log(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict of every add, set, remove, clear and checkout command replayed per user in seq order."""
-    _, verdicts = _apply(Shop(spark, base), ("add", "set", "remove", "clear", "checkout"))
-    return verdicts.select("seq", "user_id", "product_id", "accepted", "reason")
+def replay_cart_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Verdict of every add, set, remove, clear and checkout command replayed per user in seq order; also writes the final carts."""
+    written = _apply_and_write(spark, base, ("add", "set", "remove", "clear", "checkout"), out)
+    return written["verdicts"].select("seq", "user_id", "product_id", "accepted", "reason")
 
 
 def process_cart_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -98,19 +102,18 @@ def process_cart_log(spark: SparkSession, base: str, out: str | None = None) ->
 
     Returns the final cart lines read back from the written table.
     """
-    s = Shop(spark, base)
-    carts, verdicts = _apply(s, ("add", "set", "remove", "clear", "checkout", "sync"))
-    out = out or new_run_dir(spark, "process_cart_log")
-    write_new(verdicts, f"{out}/verdicts")
-    write_new(carts.select(*schemas.USER_CARTS.fieldNames()), f"{out}/user_carts")
-    return spark.read.schema(schemas.USER_CARTS).parquet(f"{out}/user_carts").select("user_id", "product_id", "quantity")
+    written = _apply_and_write(spark, base, ("add", "set", "remove", "clear", "checkout", "sync"), out)
+    return written["user_carts"].select("user_id", "product_id", "quantity")
+
 
+def checkout(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Order lines at current prices for every checkout request against the stored carts.
 
-def checkout(spark: SparkSession, base: str) -> DataFrame:
-    """Order lines at current prices for every checkout request against the stored carts."""
+    Also writes the order headers, the rejected requests and the emptied carts.
+    """
     s = Shop(spark, base)
-    lines, _, _ = ops.checkout_requests(s.cart_events, s.user_carts, s.products)
-    return lines.select("seq", "user_id", "product_id", "price", "quantity")
+    written = write_outputs(out or new_run_dir(spark, "checkout"), ops.checkout(s.user_carts, s.products, s.cart_events))
+    return written["lines"].select("seq", "user_id", "product_id", "price", "quantity")
 
 
 CHECKOUT_SQL = """

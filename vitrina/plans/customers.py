@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrina.operators import customers as cust
 from vitrina.operators import logins
 from vitrina.operators import quality as q
+from vitrina.session import new_run_dir
 from vitrina.sources.tables import Shop
+from vitrina.sources.writes import write_outputs
 
 from vitrina.plans.sql_fragments import BLANK as _BLANK
 from vitrina.plans.sql_fragments import canon as canon_sql
@@ -68,10 +71,21 @@ FROM users GROUP BY 1 HAVING count(*) >= 2
 """
 
 
-def register_customers(spark: SparkSession, base: str) -> DataFrame:
-    """Decide every sign-up: accepted, or rejected with the first failing reason."""
+def register_customers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Decide every sign-up: accepted, or rejected with the first failing reason; also writes the next users table."""
     s = Shop(spark, base)
-    return cust.register_customers(s.signups, s.users)
+    out = out or new_run_dir(spark, "register_customers")
+    d = write_outputs(out, {"decisions": cust.signup_decisions(s.signups, s.users)})["decisions"]
+    write_outputs(out, {"users": s.users.unionByName(cust.new_customers(d, s.users).drop("seq"))})
+    return d.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "phone")
+
+
+def _with_quarantine(rows: DataFrame, ok: str, out: str | None, label: str) -> DataFrame:
+    """Write cleaned rows, and the rejected ones apart in ``quarantine``; all rows as read back."""
+    out = out or new_run_dir(rows.sparkSession, label)
+    written = write_outputs(out, {"rows": rows})["rows"]
+    write_outputs(out, {"quarantine": written.filter(~F.col(ok))})
+    return written
 
 
 _SIGNUP_CHECKS_SQL = rf"""
@@ -109,9 +123,9 @@ SELECT seq, reason IS NULL AS accepted, reason, phone FROM d
 """
 
 
-def clean_signups(spark: SparkSession, base: str) -> DataFrame:
-    """Phone, name and password-length rules applied to every sign-up."""
-    return q.clean_signups(Shop(spark, base).signups)
+def clean_signups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Phone, name and password-length rules applied to every sign-up; rejected ones are also written to a quarantine."""
+    return _with_quarantine(q.clean_signups(Shop(spark, base).signups), "valid", out, "clean_signups")
 
 
 def clean_login_records(spark: SparkSession, base: str) -> DataFrame:
@@ -153,15 +167,16 @@ def clean_browse_requests(spark: SparkSession, base: str) -> DataFrame:
     return q.clean_browse_requests(Shop(spark, base).api_requests)
 
 
-def clean_product_feed(spark: SparkSession, base: str) -> DataFrame:
-    """The raw product feed split into cleaned rows and rejected rows with the first failing rule."""
-    return q.clean_product_feed(Shop(spark, base).product_feed)
+def clean_product_feed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The raw product feed split into cleaned rows and rejected rows, which are also written to a quarantine."""
+    return _with_quarantine(q.clean_product_feed(Shop(spark, base).product_feed), "accepted", out, "clean_product_feed")
 
 
-def classify_logins(spark: SparkSession, base: str) -> DataFrame:
-    """Every login attempt labelled bot, locked, failed or ok by the lockout rule."""
+def classify_logins(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every login attempt labelled bot, locked, failed or ok by the lockout rule; the verdicts are written and read back."""
     s = Shop(spark, base)
-    return logins.classify_logins(s.login_attempts, s.users)
+    verdicts = logins.classify_logins(s.login_attempts, s.users)
+    return write_outputs(out or new_run_dir(spark, "classify_logins"), {"verdicts": verdicts})["verdicts"]
 
 
 CLASSIFY_LOGINS_SQL = f"""

@@ -19,7 +19,7 @@ from vitrina.operators import orders as ords
 from vitrina.operators import quality as qual
 from vitrina.plans import sql_fragments as q
 from vitrina.plans.customers import FEED_CHECKS_SQL, REGISTER_SIGNUPS_SQL
-from vitrina.session import new_run_dir
+from vitrina.session import materialize, new_run_dir
 from vitrina.sources.tables import Shop, read_table
 from vitrina.sources.writes import export_documents, write_new
 
@@ -146,12 +146,8 @@ FROM order_headers o LEFT JOIN fin ON fin.order_id = o.id
 def register_signups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Register valid sign-ups with new canonical phones; write the next users table and the rejects."""
     s = Shop(spark, base)
-    d = cust.signup_decisions(s.signups, s.users)
-    top = s.users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    accepted = d.filter(F.col("reason").isNull()).select(
-        (F.lit(top) + F.col("seq")).alias("id"), "seq", "phone", "name", F.lit(False).alias("is_admin"),
-        F.col("ts").alias("created_at"),
-    )
+    d = materialize(cust.signup_decisions(s.signups, s.users), "signup_decisions")
+    accepted = cust.new_customers(d, s.users)
     out = _out(spark, out, "signups")
     write_new(s.users.unionByName(accepted.drop("seq")), f"{out}/users")
     write_new(d.filter(F.col("reason").isNotNull()).select("seq", "ts", "reason", "phone"), f"{out}/rejected")
@@ -281,7 +277,8 @@ IMPORT_PRODUCT_FEED_SQL = f"""
 WITH {_FEED_DECISIONS_SQL}
 SELECT seq, CASE WHEN why IS NOT NULL THEN 'rejected' WHEN target_id IS NOT NULL THEN 'replaced' ELSE 'created' END AS outcome,
        why AS reason,
-       CASE WHEN why IS NOT NULL THEN NULL WHEN target_id IS NOT NULL THEN target ELSE (SELECT m FROM top) + seq END AS product_id
+       CASE WHEN why IS NOT NULL THEN NULL WHEN target_id IS NOT NULL THEN target 
+            ELSE (SELECT m FROM top) + row_number() OVER (PARTITION BY why IS NULL AND target_id IS NULL ORDER BY seq) END AS product_id
 FROM d
 """
 

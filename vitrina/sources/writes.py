@@ -19,6 +19,12 @@ def is_empty_target(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory() and len(fs.listStatus(p)) == 0
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` was committed: Spark leaves its success mark last."""
+    fs, p = _fs_path(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
+
+
 def write_new(df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` to ``path`` if it is new or an empty folder; refuse anything else.
 
@@ -36,3 +42,10 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
 def export_documents(df: DataFrame, path: str) -> str:
     """Write one JSON document per row, keeping null fields as explicit nulls."""
     return write_new(df, path, fmt="json", ignoreNullFields="false")
+
+
+def write_outputs(out: str, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each output to its own new folder ``out/<name>`` and return them as read back."""
+    return {
+        name: df.sparkSession.read.schema(df.schema).parquet(write_new(df, f"{out}/{name}")) for name, df in outputs.items()
+    }
