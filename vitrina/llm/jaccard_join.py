@@ -35,6 +35,8 @@ from vitrina.session import materialize
 
 #: Groups that shingles are hashed into: the dimensions of a document's point.
 GROUPS = 128
+#: Counts take two bytes; one that does not fit counts as unbounded, which leaves the pair to the exact comparison.
+FULL = 65_535
 #: Most entries of the list of frequent shingles (1 MB); it steers the cells' sizes, never the result.
 FREQUENT = 65_536
 #: Most nodes of a cell in one tile; larger cells are compared tile by tile in separate tasks.
@@ -123,7 +125,8 @@ def _signed(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
                 n = len(found)
                 sizes.append(n)
                 nodes.append(_set_hash(found))
-                counts.append(np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
+                grouped = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+                counts.append(np.minimum(grouped, FULL).astype("<u2").tobytes())
                 if n and len(known):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     often = known[at] == found
@@ -154,7 +157,9 @@ def _set_hash(found: np.ndarray) -> int:
 
 
 def _points(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column), "<u4").reshape(-1, GROUPS).astype(np.int32)
+    counts = np.frombuffer(b"".join(column), "<u2").reshape(-1, GROUPS).astype(np.int32)
+    counts[counts == FULL] = 1 << 24
+    return counts
 
 
 def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
