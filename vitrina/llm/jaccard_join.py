@@ -14,7 +14,8 @@ the smaller counts of two documents bounds their common shingles from above.  Th
    R-tree over their counts, which drops whole boxes of nodes by the bound: first each
    node with its most promising partner, which joins most of what belongs together, then
    all that are still apart;
-5. verifies every surviving pair on the whole shingle sets.
+5. verifies every surviving pair on the whole shingle sets, built again from the texts:
+   these take less room on the way than their shingles.
 
 No pair as similar as asked for is lost, whatever the sizes of groups and cells.
 """
@@ -58,19 +59,21 @@ def similarity_groups(
     and never names a component that has another id.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     signed = materialize(_signed(docs, words, percent, _frequent(docs, words)), "jaccard-signed")
     nodes = signed.where("n > 0").dropDuplicates(["node"])
-    cells = nodes.select("node", F.explode("keys").alias("key"))
+    cells = nodes.select("node", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key"))
     shared = (
         cells.groupBy("key")
-        .agg(F.min("node").alias("anchor"), F.max("node").alias("other"), F.count(F.lit(1)).alias("size"))
-        .where("anchor < other")
+        .agg(F.min(F.struct("node", "n")).alias("first"), F.count(F.lit(1)).alias("size"))
+        .where("size > 1")
+        .select("key", F.col("first.node").alias("anchor"), F.col("first.n").alias("anchor_n"), "size")
     )
-    members = cells.join(shared.select("key", "anchor", "size"), "key").where("node <> anchor")
-    members = materialize(members, "jaccard-cells")
+    members = materialize(cells.join(shared, "key").where("node <> anchor"), "jaccard-cells")
 
     points = nodes.select("node", "n", "counts")
-    to_anchor = members.select(F.col("node").alias("a"), F.col("anchor").alias("b")).distinct()
+    alike = members.where(F.least("n", "anchor_n") * 100 >= F.greatest("n", "anchor_n") * percent)
+    to_anchor = alike.select(F.col("node").alias("a"), F.col("anchor").alias("b")).distinct()
     first = _verified(_bounded(to_anchor, points, percent), docs, signed, words, percent)
     links = first
     for nearest in (True, False):
@@ -138,15 +141,16 @@ def _signed(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("row"),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(nodes, np.uint64).view(np.int64)),
                     pa.array(counts, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
                 ],
-                ["doc_id", "n", "node", "counts", "keys"],
+                ["doc_id", "row", "n", "node", "counts", "keys"],
             )
 
-    return docs.mapInArrow(sign, "doc_id long, n long, node long, counts binary, keys array<long>")
+    return docs.mapInArrow(sign, "doc_id long, row long, n long, node long, counts binary, keys array<long>")
 
 
 def _set_hash(found: np.ndarray) -> int:
@@ -273,21 +277,25 @@ def _tree_pairs(
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough on their whole shingle sets, which are built again for their nodes only."""
+    """The pairs that are similar enough on their whole shingle sets."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(shingle_sets(batch.column("text"), words))
-            nodes = np.array([_set_hash(x) for x in found], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["node", "shingles"])
+            _, first, at = np.unique(batch.column("b").to_numpy(), return_index=True, return_inverse=True)
+            others = list(shingle_sets(batch.column("text_b").take(pa.array(first)), words))
+            similar = []
+            for mine, i in zip(shingle_sets(batch.column("text_a"), words), at):
+                common = len(np.intersect1d(mine, others[i], assume_unique=True))
+                similar.append(common * (100 + percent) >= (len(mine) + len(others[i])) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     pairs = materialize(pairs, "jaccard-pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sources = signed.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("source")).join(wanted, "node").select("source").distinct()
-    texts = docs.join(sources, docs["doc_id"].eqNullSafe(sources["source"]), "left_semi").select("text")
-    whole = materialize(texts.mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"]), "jaccard-sets")
+    sources = signed.where("n > 0").groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node")
+    # Written first, so that Spark knows its size and moves no other texts where it is small.
+    sources = materialize(sources, "jaccard-sources")
+    texts = docs.select("row", "text").join(sources, "row").dropDuplicates(["row"])
+    texts = materialize(texts.select("node", "text"), "jaccard-texts")
     for side in "ab":
-        pairs = pairs.join(whole.select(F.col("node").alias(side), F.col("shingles").alias(f"s{side}")), side)
-    common = F.size(F.array_intersect("sa", "sb"))
-    similar = pairs.where(common * (100 + percent) >= (F.size("sa") + F.size("sb")) * percent)
-    return materialize(similar.select("a", "b"), "jaccard-links")
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return materialize(pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "jaccard-links")
