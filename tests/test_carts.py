@@ -54,14 +54,14 @@ def test_verdict_summary_counts_every_command(spark, sf001):
     assert got == want
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_blocked_and_windowed_line_counts_agree_with_model(spark, sf001, limit):
+@pytest.mark.parametrize("line_block", [1, 10**9])
+def test_line_counts_agree_with_model_in_blocks_of_any_size(spark, sf001, line_block):
     from vitrina.operators import carts as engine
 
     events, stored, products = _inputs(spark, sf001)
     ops = ("add", "set", "remove", "clear", "checkout", "sync")
     final, verdicts = replay(events, stored, products, ops)
     s = Shop(spark, sf001)
-    nxt, got = engine.apply_commands(s.user_carts, s.products, engine.commands_of(s.cart_events, ops), limit)
+    nxt, got = engine.apply_commands(s.user_carts, s.products, engine.commands_of(s.cart_events, ops), line_block)
     assert {(r.user_id, r.product_id): r.quantity for r in nxt.collect()} == final
     assert {r.seq: r.reason for r in got.collect()} == {k: v[2] for k, v in verdicts.items()}

@@ -38,8 +38,8 @@ from vitrina.session import materialize
 
 LINE_OPS = ("add", "set", "remove")
 USER_OPS = ("clear", "checkout")
-#: Lines with more events than this are counted in seq blocks instead of one window per line.
-LINE_WINDOW_LIMIT = 100_000
+#: About how many events of the busiest line one window task takes.
+LINE_BLOCK = 50_000
 
 
 def cart_lines(carts: DataFrame, products: DataFrame, images: DataFrame) -> DataFrame:
@@ -133,27 +133,18 @@ def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _line_running(width: int, blocked: bool):
-    """Running sums of a value along seq within a line, exclusive or inclusive of the row.
-
-    Lines stay small in ordinary logs, where one window per line is cheapest.  When
-    the busiest line is over the limit (``LINE_WINDOW_LIMIT`` events by default; a
-    size check on the data), the sums are taken in seq blocks so that line is
-    spread over tasks.
-    """
+def _line_running(width: int):
+    """Running sums of a value along seq within a line, in blocks of ``width`` seqs, exclusive or inclusive of the row."""
 
     def run(df: DataFrame, by: list[str], value: Column, name: str, include_current: bool) -> DataFrame:
-        if blocked:
-            blk = F.floor(F.col("seq") / F.lit(width)).cast("bigint")
-            return block_running(df, by, [F.col("seq")], blk, value, "sum", name, include_current)
-        frame = Window.partitionBy(*by).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-        return df.withColumn(name, F.coalesce(F.sum(value).over(frame), F.lit(0)))
+        block = F.floor(F.col("seq") / F.lit(width)).cast("bigint")
+        return block_running(df, by, [F.col("seq")], block, value, "sum", name, include_current)
 
     return run
 
 
 def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame,
-                   line_window_limit: int = LINE_WINDOW_LIMIT) -> tuple[DataFrame, DataFrame]:
+                   line_block: int = LINE_BLOCK) -> tuple[DataFrame, DataFrame]:
     """Apply checked commands to stored carts; return (next carts, verdict per command).
 
     Next carts: user_id, product_id, quantity, created_at, updated_at (lines with
@@ -178,7 +169,7 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame,
     ).filter(F.col("is_clear") == 0).select("user_id", "product_id", "seq", "clears_before")
     ev = materialize(ev.join(counted, ["user_id", "product_id", "seq"]), "cart_line_probes")
     busiest = ev.groupBy("user_id", "product_id").count().agg(F.max("count")).first()[0] or 0
-    running = _line_running(width, blocked=busiest > line_window_limit)
+    running = _line_running(block_width(cmds, "seq", blocks=busiest // line_block + 1))
 
     stored = carts.select(
         "user_id", "product_id", F.col("quantity").alias("stored_qty"), F.col("created_at").alias("stored_created"),
