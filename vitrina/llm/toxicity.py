@@ -7,7 +7,6 @@ margin into a probability.
 
 from __future__ import annotations
 
-import re
 from math import log
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.llm.letters import characters, codes, letter_words
 from vitrina.session import materialize
 
 #: Most labelled documents that a model is fitted on; beyond it, a hash of their ids picks that many.
@@ -31,10 +31,6 @@ INSULTS = "idiot stupid moron loser scum trash pathetic worthless disgusting clo
 #: Lengths of word beginnings that the lexicon may hold, for inflected and compound words.
 STEMS = range(4, 9)
 
-_WORD = re.compile(r"[^\W\d_]+")
-_MIXED = re.compile(r"[^\W\d_]+[\d*@$]+[^\W\d_]+")
-_RUN = re.compile(r"(.)\1{3,}")
-
 
 class ToxicityModel:
     """A lexicon, trees and a calibration; made by :func:`fit`."""
@@ -102,45 +98,70 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     return {w: 4.0 for w in INSULTS} | {r["entry"]: r["odds"] for r in found}
 
 
+def _in_disguise(character: str) -> bool:
+    return character.isdecimal() or character in "*@$"
+
+
+def _disguised(signs: np.ndarray) -> int:
+    """How many runs of digits and signs stand between two letters, as in ``id1ot``."""
+    inside = np.concatenate(([False], characters(_in_disguise)[signs], [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    begin, end = edges[::2], edges[1::2]
+    framed = (begin > 0) & (end < len(signs))
+    letters = characters(str.isalpha)
+    return int(np.count_nonzero(letters[signs[begin[framed] - 1]] & letters[signs[end[framed]]]))
+
+
+def _stretched(signs: np.ndarray) -> int:
+    """How many runs of four or more equal characters there are, apart from line ends."""
+    same = (signs[1:] == signs[:-1]) & (signs[1:] != ord("\n"))
+    long = same[2:] & same[1:-1] & same[:-2]
+    return int(np.count_nonzero(long[1:] & ~long[:-1]) + long[:1].sum())
+
+
 def features(lexicon: dict[str, float]):
     """A function from a text column to its feature vector."""
 
-    def weight(word: str) -> float:
-        return max([lexicon.get(word, 0.0), *(lexicon.get(word[:n] + "*", 0.0) for n in STEMS if len(word) > n)])
+    shortest = STEMS[0]
+    heads = {entry[:shortest] for entry in lexicon}
+
+    class Weights(dict):
+        """The weight of each word seen so far that begins like an entry of the lexicon; the others weigh nothing."""
+
+        def __missing__(self, word: str) -> float:
+            stems = (lexicon.get(word[:n] + "*", 0.0) for n in STEMS if len(word) > n)
+            self[word] = found = max(lexicon.get(word, 0.0), *stems, 0.0)
+            return found
 
-    def measure(text: str | None, known: dict[str, float]) -> list[float]:
+    def measure(text: str | None, known: Weights) -> list[float]:
         text = text or ""
-        words = _WORD.findall(text.lower())
-        weights = np.empty(len(words))
-        for i, word in enumerate(words):
-            if word not in known:
-                known[word] = weight(word)
-            weights[i] = known[word]
-        hits = np.flatnonzero(weights > 0)
+        words = letter_words(text)
+        weights = np.fromiter((known[w] if w[:shortest] in heads else 0.0 for w in words), float, len(words))
         strong = np.flatnonzero(weights > 3)
-        persons = np.array([i for i, w in enumerate(words) if w in SECOND_PERSON])
-        near = sum(bool((abs(persons - i) <= 5).any()) for i in strong) if len(persons) and len(strong) else 0
+        persons = np.flatnonzero(np.fromiter(map(SECOND_PERSON.__contains__, words), bool, len(words)))
+        near = np.searchsorted(persons, strong + 5, "right") > np.searchsorted(persons, strong - 5)
+        signs = codes(text)
         n, size = max(len(words), 1), max(len(text), 1)
         return [
-            len(hits) / n,
+            np.count_nonzero(weights) / n,
             len(strong) / n,
             weights.sum() / n,
             weights.max(initial=0.0),
             log(1 + len(strong)),
             log(1 + len({words[i] for i in strong})),
-            near / n,
+            near.sum() / n,
             len(persons) / n,
-            sum(map(str.isupper, text)) / size,
+            np.count_nonzero(characters(str.isupper)[signs]) / size,
             (text.count("!") + text.count("?")) / size,
             sum(map(text.count, "#$%&*@")) / size,
-            len(_MIXED.findall(text)) / n,
-            len(_RUN.findall(text)) / n,
+            _disguised(signs) / n,
+            _stretched(signs) / n,
             log(1 + len(words)),
         ]
 
     @F.pandas_udf("array<double>")
     def vectors(texts: pd.Series) -> pd.Series:
-        known: dict[str, float] = {}
+        known = Weights()
         out = []
         for text in texts:
             out.append(measure(text, known))
