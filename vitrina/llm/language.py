@@ -17,6 +17,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.llm.letters import letter_words
+
 #: Most labelled documents that the models learn from, and most different words of them.
 SAMPLE = 4_000
 WORDS = 200_000
@@ -24,7 +26,6 @@ WORDS = 200_000
 PART = 24
 #: The share of a language's probability that is left for characters outside the vocabulary.
 UNKNOWN = 1e-7
-_WORD = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,7 +116,7 @@ class LanguageModel:
             for texts in batches:
                 out = []
                 for begin in range(0, len(texts), 500):
-                    found = [[p for w in _WORD.findall((t or "").lower()) for p in _parts(w)] for t in texts.iloc[begin : begin + 500]]
+                    found = [[p for w in letter_words(t or "") for p in (_parts(w) if len(w) > PART else (w,))] for t in texts.iloc[begin : begin + 500]]
                     fresh = sorted({w for words in found for w in words if w not in known}, key=len)
                     if len(known) > 500_000:
                         known, table, fresh = {}, table[:0], sorted({w for words in found for w in words}, key=len)
@@ -129,7 +130,7 @@ class LanguageModel:
                         if not words:
                             out.append(("und", 0.0))
                             continue
-                        total = table[[known[w] for w in words]].sum(axis=0)
+                        total = table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0)
                         best = int(total.argmax())
                         out.append((languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
                 yield pd.DataFrame(out, columns=["lang_pred", "score"])
