@@ -29,9 +29,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any ten-word passage of a benchmark item."""
+    """Documents without any ten-word passage of a benchmark item; shorter items, such as a one-word answer, prove nothing."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = decontamination.benchmark_hits(docs, items).where(F.size("hits") > 0).select(F.col("doc_id").alias("__hit")).distinct()
+    hit = decontamination.benchmark_hits(docs, items, window=10, shortest=10).where(F.size("hits") > 0).select(F.col("doc_id").alias("__hit")).distinct()
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["__hit"]), "left_anti")
 
 

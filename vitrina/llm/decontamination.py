@@ -33,13 +33,14 @@ def benchmark_hits(
     text_col: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
+    shortest: int = 1,
 ) -> DataFrame:
     """``(doc_id, n_words, hits, items)``, one row for each row of ``docs``.
 
     ``hits`` lists each word inside an occurring window: its number from 0 and its
     place ``[start, stop)`` in characters of the original text.  ``items`` lists the ids
     of the items that these windows belong to.  An item of fewer than ``window`` words
-    is one window; an item without words has none.  Null and wordless texts have no words
+    is one window; an item of fewer than ``shortest`` words has none.  Null and wordless texts have no words
     and no hits.  Repeated documents each get their row; repeated items count once, and an
     item with a null id gives hits but is not listed.
     """
@@ -53,17 +54,17 @@ def benchmark_hits(
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         kept = ", ".join(f"{c} {t}" for c, t in [("doc_id", id_type), ("text", "string"), ("n_words", "long"), *found])
         found += [(f"hits{block}", _HIT), (f"items{block}", "array<long>")]
-        out = out.mapInArrow(_scan(out.sparkSession, rows, window), f"{kept}, hits{block} {_HIT}, items{block} array<long>")
+        out = out.mapInArrow(_scan(out.sparkSession, rows, window, shortest), f"{kept}, hits{block} {_HIT}, items{block} array<long>")
     joined = {n: reduce(F.concat, [F.col(c) for c, _ in found if c.startswith(n)]) for n in ("hits", "items")}
     return out.select("doc_id", "n_words", *[F.array_distinct(c).alias(n) for n, c in joined.items()])
 
 
-def _scan(spark, rows, window: int):
+def _scan(spark, rows, window: int, shortest: int):
     """A function that adds the hits of one block of items to batches of documents."""
     owners = defaultdict(set)
     for item, text in rows:
         words = text.encode().translate(_NORMAL).split()
-        for i in range(max(len(words) - window, 0) + 1 if words else 0):
+        for i in range(max(len(words) - window, 0) + 1 if len(words) >= max(shortest, 1) else 0):
             owners[b" ".join(words[i : i + window])].add(item)
     shared = spark.sparkContext.broadcast(dict(owners))
     name = f"{spark.sparkContext.applicationId}-{id(shared)}-{len(owners)}"
