@@ -14,12 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.letters import letter_words
 
-#: Most labelled documents that the models learn from, and most different words of them.
+#: Most labelled documents of each language that the models learn from, and most different words of all languages together.
 SAMPLE = 4_000
 WORDS = 200_000
 #: Longest part of a word that is scored at once; longer words are scored in parts of this length.
@@ -140,7 +140,10 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, model_file: str | None = None, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE, rounds: int = 4) -> LanguageModel:
-    """Learn each language's piece probabilities from ``labelled`` documents, at most about ``sample`` of them.
+    """Learn each language's piece probabilities from ``labelled`` documents, at most about ``sample`` of each language.
+
+    The most frequent words of every language count; where there are too many in all, each
+    language gives equally many, so that a rare one is learned as well as a common one.
 
     ``model_file`` is the vocabulary (by default ``piece_bpe_32k.model`` in
     ``$TOKENIZER_DIR``), at a path that every executor reaches; it is used as it is.
@@ -148,11 +151,12 @@ def fit(labelled: DataFrame, model_file: str | None = None, text_col: str = "tex
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    total = rows.count()
-    if total > sample:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample / total))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    rows = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) * F.col("size") / (1 << 40) < sample)
     words = rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(WORDS).toPandas()
+    counts = words.groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    counts = counts.withColumn("place", place).where(F.col("place") <= WORDS).orderBy("place", "lang").limit(WORDS).drop("place").toPandas()
     languages = sorted(counts["lang"].unique())
     if not languages:
         raise ValueError("no labelled text to learn languages from")
