@@ -1,10 +1,11 @@
 """Extract the main text of web pages by deducing the template that pages of one host share.
 
-Every element is a token, named by its path from the root.  Tokens of a host with the same
-occurrence vector, that is the same count on each page, form an equivalence class; a class
-is known by a sum over the pages, so no page list is ever gathered.  Classes that occur
-once on each page nest into the host's template.  Of the slots between them, the one that
-holds the article is extracted from every page.
+Every element, named by its path from the root, and every block of text is a token.  Tokens
+of a host with the same occurrence vector, that is the same count on each page, form an
+equivalence class; a class is known by a sum over the pages, so no page list is ever
+gathered.  Classes that occur once on most pages are the host's template, nested by their
+paths.  The texts of the template are left out, and what stands between them is the article,
+in page order.  Names such as "comments" only count for elements that many pages share.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.session import materialize
@@ -32,8 +34,8 @@ BLOCKS = frozenset(
 )
 #: Blocks that the start of any block ends.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
-#: Elements that can hold a whole article.
-CONTAINERS = frozenset("body main article section div td".split())
+#: Fewest different pages of a host that tell its template from its articles; below, names alone mark surroundings.
+ENOUGH = 5
 #: Elements, and words of class, id and role, that mark what surrounds an article.
 AROUND = frozenset("head nav header footer aside form button select svg script style textarea title noscript iframe template dialog".split())
 _AROUND_NAME = re.compile(
@@ -53,18 +55,28 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    slots = host_slots(rows.select("host", "html"))
+    templates = host_templates(rows.select("host", "html"))
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            texts = [_text(page, slot) for page, slot in zip(f["html"], f["slot"])]
+            texts = [
+                _text(page, slot, frozenset(() if repeated is None else repeated), None if named is None else frozenset(named))
+                for page, slot, repeated, named in zip(f["html"], f["slot"], f["repeated"], f["named"])
+            ]
             yield pd.DataFrame({"page_id": f["page_id"].astype("Int64"), "url": f["url"], "text": texts})
 
-    return rows.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInPandas(extract, "page_id long, url string, text string")
+    joined = rows.join(templates, "host", "left").select("page_id", "url", "html", "slot", "repeated", "named")
+    return joined.mapInPandas(extract, "page_id long, url string, text string")
 
 
-def host_slots(rows: DataFrame) -> DataFrame:
-    """``(host, slot)``: the path of the element that holds the article on the host's pages, from ``(host, html)``."""
+def host_templates(rows: DataFrame) -> DataFrame:
+    """``(host, slot, repeated, named)`` from ``(host, html)``.
+
+    ``slot`` is the path of the outermost article or main element of the host's pages, null
+    if they have none; ``repeated`` holds the texts of the template and ``named`` its elements
+    whose names mark surroundings.  Both are null for a host with fewer than ``ENOUGH``
+    different pages.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -76,22 +88,35 @@ def host_slots(rows: DataFrame) -> DataFrame:
 
     page = F.pmod(F.xxhash64("html"), F.lit(1 << 40))
     tokens = rows.where("html is not null").select("host", page.alias("page"), "html").mapInPandas(count, "host string, page long, path string, n long, chars long")
+    tokens = tokens.groupBy("host", "path", "page").agg(F.max("n").alias("n"), F.max("chars").alias("chars"))  # copies of a page count once
     vector = F.sum((F.col("page") * F.col("n")).cast("decimal(30,0)"))
     tokens = tokens.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.sum("n").alias("n"), vector.alias("vector"), F.sum("chars").alias("chars"))
-    tokens = materialize(tokens, "template-tokens")
+    is_text = F.col("path").startswith("=")
+    tokens = materialize(tokens.where(~is_text | (2 * F.col("pages") > ENOUGH)), "template-tokens")
     size = tokens.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("chars").alias("all_chars"))
-    classes = tokens.groupBy("host", "vector", "pages").agg(F.count(F.lit(1)).alias("tokens")).where("tokens > 1")
-    template = tokens.join(classes, ["host", "vector", "pages"]).join(size, "host").where("n = pages and 2 * pages > all_pages")
+    classes = tokens.groupBy("host", "vector", "pages").agg(F.count(F.lit(1)).alias("tokens"))
+    valid = (F.col("tokens") > 1) & (F.col("n") == F.col("pages")) & (2 * F.col("pages") > F.col("all_pages"))
     tag = F.regexp_extract("path", r"([a-z0-9]+)[^/]*$", 1)
-    depth = F.size(F.split("path", "/"))
-    named = tag.isin("article", "main") & (F.col("chars") * 2 >= F.col("all_chars"))
-    order = [named.desc(), depth.desc(), F.desc("chars"), F.asc("path")]
-    best = template.where(tag.isin(*CONTAINERS) & (named | (F.col("chars") * 10 >= F.col("all_chars") * 9)))
-    return best.withColumn("k", F.row_number().over(Window.partitionBy("host").orderBy(*order))).where("k = 1").select("host", F.col("path").alias("slot"))
-
-
-def _walk(content: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Runs of text in page order as ``(path, text, around, new_block)``; an element opens with an empty run."""
+    main = valid & ~is_text & tag.isin("article", "main") & (F.col("chars") * 2 >= F.col("all_chars"))
+    named = F.col("path").endswith("!") & (F.col("pages") > 1) & (10 * F.col("pages") >= F.col("all_pages"))
+    found = tokens.join(classes, ["host", "vector", "pages"]).join(size, "host").where(main | named | (valid & is_text))
+    found = found.groupBy("host").agg(
+        F.min(F.when(main, F.struct(F.size(F.split("path", "/")).alias("depth"), "path")))["path"].alias("slot"),
+        F.collect_list(F.when(valid & is_text, F.col("path"))).alias("repeated"),
+        F.collect_list(F.when(named, F.col("path"))).alias("named"),
+    )
+    enough = F.col("all_pages") >= ENOUGH
+    return size.join(found, "host", "left").select(
+        "host", "slot", *[F.when(enough, F.coalesce(c, F.array().cast("array<string>"))).alias(c) for c in ("repeated", "named")]
+    )
+
+
+def _walk(content: str, known: frozenset[str] | None = None) -> Iterator[tuple[str, str, bool, bool]]:
+    """Runs of text in page order as ``(path, text, around, new_block)``; an element opens with an empty run.
+
+    The path of an element whose name marks surroundings ends with ``!``.  If ``known`` is
+    given, only such elements in it are taken for surroundings.
+    """
     stack: list[tuple[str, str, bool]] = [("", "", False)]
     at, fresh = 0, True
     while at <= len(content):
@@ -122,39 +147,58 @@ def _walk(content: str) -> Iterator[tuple[str, str, bool, bool]]:
             if name == "hr":
                 continue
             marks = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(tag[3])}
-            around = stack[-1][2] or name in AROUND or (name not in ("html", "body", "article", "main") and any(map(_AROUND_NAME.search, marks.values())))
+            hint = name not in ("html", "body", "article", "main") and any(map(_AROUND_NAME.search, marks.values()))
             label = name + "".join(f".{m}" for m in marks.get("class", "").split()[:1] if not re.search(r"\d", m))
-            stack.append((name, f"{stack[-1][1]}/{label}", around))
+            path = f"{stack[-1][1]}/{label}" + (f"#{marks.get('id', '')}!" if hint else "")
+            around = stack[-1][2] or name in AROUND or (hint and (known is None or path in known))
+            stack.append((name, path, around))
             yield stack[-1][1], "", around, True
 
 
+def _blocks(content: str, known: frozenset[str] | None = None) -> tuple[list[str], list[tuple[str, str]]]:
+    """The paths of all elements as they open, and of each block of article-like text its path and its text on one line."""
+    opened, blocks = [], []
+    for path, text, around, fresh in _walk(content, known):
+        if fresh:
+            blocks.append((path, around, []))
+        if text:
+            blocks[-1][2].append(text)
+        else:
+            opened.append(path)
+    lines = [(path, " ".join(html.unescape("".join(runs)).split())) for path, around, runs in blocks if runs and not around]
+    return opened, [(path, line) for path, line in lines if line]
+
+
+def _text_token(path: str, line: str) -> str:
+    return "=" + blake2b(f"{path} {line}".encode(errors="replace"), digest_size=8).hexdigest()
+
+
 def _tokens(content: str) -> dict[str, list[int]]:
-    """Of each element path, how often it opens and how much article-like text lies in it."""
+    """Of each element path and block of text, how often it occurs and how much article-like text lies in it."""
     found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    for path, text, around, _ in _walk(content):
-        if not text:
-            found[path][0] += 1
-        elif not around:
-            while path:
-                found[path][1] += len(text)
-                path = path.rpartition("/")[0]
+    opened, blocks = _blocks(content)
+    for path in opened:
+        found[path][0] += 1
+    for path, line in blocks:
+        found[_text_token(path, line)][0] += 1
+        while path:
+            found[path][1] += len(line)
+            path = path.rpartition("/")[0]
     return {path: counts for path, counts in found.items() if counts[0]}
 
 
-def _text(content: str | None, slot: str | None) -> str:
-    """The blocks of text in ``slot``, or in the page's own article or whole body if it has no such slot."""
-    runs = [r for r in _walk(content or "")]
-    own = next((p for p, t, around, _ in runs if not t and not around and re.search(r"/(article|main)[^/]*$", p)), "")
-    for inside in (slot, own, ""):
-        if inside is None:
-            continue
-        blocks: list[list[str]] = [[]]
-        for path, text, around, fresh in runs:
-            if fresh:
-                blocks.append([])
-            if text and not around and (path == inside or path.startswith(f"{inside}/")):
-                blocks[-1].append(text)
-        lines = [" ".join(html.unescape("".join(block)).split()) for block in blocks]
-        if any(lines):
-            return "\n".join(filter(None, lines))
-    return ""
+def _beside(path: str, slot: str) -> bool:
+    """Whether a heading or paragraph stands beside the slot or one of its ancestors, not in a container of its own."""
+    parent, _, label = path.rpartition("/")
+    return re.split(r"[.#!]", label)[0] in PARAGRAPHS and slot.startswith(f"{parent}/")
+
+
+def _text(content: str | None, slot: str | None, repeated: frozenset[str] = frozenset(), known: frozenset[str] | None = None) -> str:
+    """The blocks of text in and beside ``slot``, or the page's own article, or in the whole body if it has neither."""
+    opened, blocks = _blocks(content or "", known)
+    blocks = [(path, line) for path, line in blocks if not repeated or _text_token(path, line) not in repeated]
+    own = next((p for p in opened if re.search(r"/(article|main)[^/]*$", p)), None)
+    for inside in (slot, own):
+        if inside and any(path == inside or path.startswith(f"{inside}/") for path, _ in blocks):
+            return "\n".join(line for path, line in blocks if path == inside or path.startswith(f"{inside}/") or _beside(path, inside))
+    return "\n".join(line for _, line in blocks)
