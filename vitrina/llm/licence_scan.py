@@ -1,15 +1,16 @@
-"""Find licence notices by comparing lines and paragraphs with templates.
+"""Find licence notices by comparing stretches of text with templates.
 
-A line and a template are compared by the Dice coefficient of their word bigrams.  Its
-highest possible value follows from the two sizes alone, which rules out most templates for
-a line before any bigram is looked at.  Everything is a SQL expression.
+A stretch and a template are compared by the Dice coefficient of their word bigrams, whatever
+the line ends.  Only bigrams that a template holds are looked at, in blocks of the
+template's size, so a long text is no more work in one place than many short ones.
+Everything is a SQL expression.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Licence notices and grants, by licence: the public wording that projects put into their files.
@@ -53,38 +54,67 @@ def _with(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _bigrams(rows: DataFrame) -> DataFrame:
-    """``rows(notice)`` with ``pairs``: hashes of the distinct pairs of neighbouring words; a single word pairs with nothing."""
-    rows = _with(rows, "words", F.split(F.trim("notice"), " "))
-    places = F.sequence(F.lit(0), F.greatest(F.size("words") - 2, F.lit(0)))
-    pairs = F.transform(places, lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
-    return _with(rows, "pairs", F.array_distinct(pairs)).drop("words", "notice")
+    """``rows(text)`` with ``pairs``: each pair of neighbouring words as its place from 0, hash, lines of both words, and paragraph."""
+    lines = F.flatten(F.transform(F.split("text", r"\n *\n"), lambda p, k: F.transform(F.split(p, "\n"), lambda line: F.struct(k.alias("para"), line.alias("line")))))
+    each = F.transform(lines, lambda x, i: F.transform(F.split(F.trim(x["line"]), " "), lambda w: F.struct(w.alias("word"), (i + x["para"]).alias("line"), x["para"].alias("para"))))
+    rows = _with(rows, "words", F.filter(F.flatten(each), lambda w: w["word"] != "")).drop("text").where("size(words) > 1")
+    return rows.withColumn("pairs", F.expr("""transform(sequence(0, size(words) - 2), i -> named_struct(
+        'pos', i, 'pair', xxhash64(words[i].word, words[i + 1].word), 'line', words[i].line, 'last', words[i + 1].line, 'para', words[i].para))"""))
+
+
+#: The shared pairs with the place ``before`` where the same pair stood last, so that repeated ones count once.
+_BEFORE = """
+    transform(shared, x -> named_struct('pos', x.pos, 'line', x.line, 'last', x.last, 'para', x.para,
+        'before', coalesce(array_max(transform(filter(shared, y -> y.pair = x.pair and y.pos < x.pos), y -> y.pos)), -1)))
+"""
+#: For each shared pair that can begin a notice, the stretch of text from there that fits the template best.
+_BEST_FROM_EACH = """
+    transform(filter(shared, s -> s.pos < (block + 1) * span), s -> named_struct('start', s.pos, 'line', s.line, 'para', s.para, 'best', aggregate(
+        filter(shared, y -> y.pos >= s.pos and y.pos < s.pos + span),
+        named_struct('common', 0, 'best', named_struct('dice', 0D, 'common', 0, 'stop', s.pos, 'last', s.last)),
+        (a, y) -> named_struct(
+            'common', a.common + int(y.before < s.pos),
+            'best', greatest(a.best, named_struct(
+                'dice', 2D * (a.common + int(y.before < s.pos)) / (y.pos - s.pos + 1 + t), 'common', a.common + int(y.before < s.pos), 'stop', y.pos, 'last', y.last))),
+        a -> a.best)))
+"""
+#: Of overlapping notices the one with most shared pairs, then the next that overlaps none of those kept.
+_APART = """
+    aggregate(sort_array(near), slice(near, 1, 0),
+        (kept, n) -> if(exists(kept, k -> k.start <= n.stop and n.start <= k.stop), kept, concat(kept, array(n))))
+"""
 
 
 def find_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``(doc_id, unit, number, licence, template, dice)``: each line and paragraph that matches a template, with the best one.
+    """``(doc_id, unit, number, licence, template, dice)``: each notice in the texts, with the template that fits it best.
 
-    A notice stands in one ``line`` or is wrapped over a ``paragraph`` of several, which
+    A notice may be part of a ``line`` or be wrapped over several of a ``paragraph``, which
     ends at a blank line; both are numbered from 0.  The coefficient is at least
-    ``threshold``; of equal ones the first template counts.  Null, empty and other texts
-    give no rows; repeated documents repeat theirs.
+    ``threshold``; of overlapping notices the one that shares most word pairs with its
+    template counts.  Templates have two words or more.  Null, empty and other texts give no
+    rows; repeated documents repeat theirs.
     """
     known = docs.sparkSession.createDataFrame([(i, k, t) for i, (k, t) in enumerate(templates)], "template int, licence string, text string")
-    known = _bigrams(known.select("template", "licence", _normal("text").alias("notice")))
+    known = _bigrams(known.select("template", "licence", _normal("text").alias("text"))).withColumn("pairs", F.array_distinct("pairs.pair"))
     known = known.select("template", "licence", F.size("pairs").alias("t"), F.explode("pairs").alias("pair"))
-    most = int(known.agg(F.max("t")).first()[0] * (2 - threshold) / threshold) + 1
+    known = known.withColumn("span", F.floor(F.col("t") * (2 - threshold) / threshold + 1e-9).cast("int"))
 
     texts = _with(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("raw")), "text", _normal("raw")).drop("raw").where("text is not null")
-    lines = texts.select("doc_id", F.lit("line").alias("unit"), F.posexplode(F.split("text", "\n")).alias("number", "notice"))
-    wrapped = texts.where(F.col("text").rlike(r"\n *\n")).select("doc_id", F.lit("paragraph").alias("unit"), F.posexplode(F.split("text", r"\n *\n")).alias("number", "notice"))
-    wrapped = wrapped.where(F.trim("notice").contains("\n")).withColumn("notice", F.regexp_replace("notice", r" *\n *", " "))
-    units = _bigrams(lines.union(wrapped).where("trim(notice) <> ''")).withColumn("n", F.size("pairs")).where(F.col("n") <= most)
-    pairs = units.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "unit", "number", "n", F.explode("pairs").alias("pair"))
-
-    possible = 2 * F.least("n", "t") / (F.col("n") + F.col("t")) >= threshold
-    common = pairs.join(F.broadcast(known), "pair").where(possible).groupBy("row", "doc_id", "unit", "number", "n", "template", "licence", "t").count()
-    dice = 2 * F.col("count") / (F.col("n") + F.col("t"))
-    best = F.max(F.struct(dice.alias("dice"), (-F.col("template")).alias("rank"), "licence")).alias("best")
-    found = common.where(dice >= threshold).groupBy("row", "doc_id", "unit", "number").agg(best)
-    return found.select("doc_id", "unit", "number", "best.licence", (-F.col("best.rank")).alias("template"), "best.dice")
+    pairs = _bigrams(texts).withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", F.inline("pairs"))
+    # A notice has at most ``span`` pairs, so it lies in the two blocks of that size from the one where it begins.
+    shared = pairs.join(F.broadcast(known), "pair").withColumn("block", F.explode(F.expr("array(pos div span, pos div span - 1)")))
+    shared = shared.groupBy("row", "doc_id", "template", "licence", "t", "span", "block").agg(F.sort_array(F.collect_list(F.struct("pos", "pair", "line", "last", "para"))).alias("shared"))
+    shared = shared.where(F.size(F.array_distinct("shared.pair")) >= F.col("t") * threshold / (2 - threshold) - 1e-9)
+    shared = _with(shared, "marked", F.expr(_BEFORE)).drop("shared").withColumnRenamed("marked", "shared")
+    notices = shared.select("row", "doc_id", "template", "licence", F.inline(F.expr(_BEST_FROM_EACH))).select("*", "best.*").where(F.col("dice") >= threshold)
+
+    earlier = Window.partitionBy("row").orderBy("start", "stop", "template")
+    reached = F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    notices = notices.withColumn("fresh", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("group", F.sum("fresh").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = F.struct((-F.col("common")).alias("rank"), (-F.col("dice")).alias("less"), "template", "start", "stop", "line", "last", "para", "licence", "dice")
+    found = notices.groupBy("row", "doc_id", "group").agg(F.collect_list(ranked).alias("near")).select("doc_id", F.inline(F.expr(_APART)))
+    one_line = F.col("line") == F.col("last")
+    unit, number = F.when(one_line, "line").otherwise("paragraph"), F.when(one_line, F.col("line")).otherwise(F.col("para"))
+    return found.select("doc_id", unit.alias("unit"), number.alias("number"), "licence", "template", "dice")
