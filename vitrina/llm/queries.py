@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import decontamination, embedding_dedup, html_extraction, jaccard_join, language, licence_scan, packing, secret_scan, toxicity, warc
+from vitrina.llm import decontamination, embedding_dedup, html_extraction, jaccard_join, language, licence_scan, packing, secret_scan, source_mixing, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -83,3 +83,9 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base: str) -> DataFrame:
     """Every line and paragraph of the documents that is a licence notice, with its licence and how close it comes to the template."""
     return licence_scan.find_licences(_table(spark, base, "documents"))
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes that gives each source its target share."""
+    mixed = source_mixing.mix_sources(_table(spark, base, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
