@@ -21,11 +21,13 @@ def whole(v, lo, hi):
     return v is not None and v == int(v) and lo <= v <= hi
 
 
-def replay(events, carts, products, ops):
+def replay(events, carts, products, ops, ordered=None):
     """events: dicts with seq, user_id, op, product_id, quantity, items; carts: {(u, p): qty}; products: {id: stock}.
 
-    Returns (final carts, {seq: (user_id, product_id, reason)}).
+    Returns (final carts, {seq: (user_id, product_id, reason)}).  With ``ordered``, a dict, it also
+    collects what each accepted checkout takes: {seq: (user_id, {product_id: quantity})}.
     """
+    ordered = {} if ordered is None else ordered
     by_user: dict[int, dict[int, int]] = {}
     for (u, p), q in carts.items():
         by_user.setdefault(u, {})[p] = q
@@ -73,8 +75,15 @@ def replay(events, carts, products, ops):
                 del cart[pid]
             else:
                 reason = "not_in_cart"
-        elif op in ("clear", "checkout"):
+        elif op == "clear":
             cart.clear()
+        elif op == "checkout":
+            taken = {p: q for p, q in cart.items() if q > 0 and p in products}
+            if taken:
+                ordered[e["seq"]] = (u, taken)
+                cart.clear()
+            else:
+                reason = "empty_cart"
         elif op == "sync":
             items = e["items"] or []
             if len(items) > 50:

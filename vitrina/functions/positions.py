@@ -55,6 +55,15 @@ def block_positions(
     )
 
 
+def running_value(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], value: Column, how: str, name: str, include_current: bool = False
+) -> DataFrame:
+    """``block_running`` for groups that fit one task each: a plain window, which needs no join."""
+    rows = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    run = {"sum": F.sum, "max": F.max}[how](value).over(rows)
+    return df.withColumn(name, F.coalesce(run, F.lit(0)) if how == "sum" else run)
+
+
 def block_running(
     df: DataFrame,
     by: Sequence[str],

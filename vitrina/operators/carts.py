@@ -10,36 +10,42 @@ one (user, product) line, so the engine works on line events:
 * sync item q: the line becomes min(current + q, stock), created if absent,
   when the product exists with stock > 0; a later duplicate item in one request
   wins, since the current quantity is read once per request.
-* clear / checkout: every line of the user is deleted.
-
-A line is always absent right after a remove, a zero set, a clear or a checkout
-of its user, so those events cut each line's history into segments.  Within a
-segment the line exists from its start (only the first segment, and only if it
-was stored) or from its first add or sync; so every verdict follows from counts
-over earlier events, computed with windows.  The final quantity composes the
-segment's last accepted set with the later adds and syncs: each is a map
-x -> min(x + a, b), whose composition has the closed form
-min(x0 + sum(a), min_j(b_j + sum of a after j)).
-
-The user-level clear count before each event is a per-user running sum; it is
-computed in blocks of seq so the busiest account never lands in one window task.
+* clear: every line of the user is deleted.
+* checkout: likewise, if the cart holds an existing product; otherwise it is rejected
+  and changes nothing.
+
+After a checkout no line of an existing product is left: an accepted one takes them all,
+and a rejected one found none.  So clears and checkouts cut each user's history into
+epochs, whether a checkout is accepted or not, and each line's epoch can be worked out
+alone.  Every event maps a line's quantity x to min(x + a, b): an add has no b, a set or
+a removal an a beyond every b.  The composition has the closed form
+min(x0 + sum(a), min_j(b_j + sum of a after j)), so one running sum gives the quantity at
+the end of an epoch: what a checkout orders, or what stays in the cart.  Only lines of
+missing products outlive a rejected checkout; they can be removed, but not changed.
+
+Running values are computed per user and per line, in blocks of seq where one of them is
+so busy that it would fill a task of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import form_number
-from vitrina.functions.positions import block_positions, block_running, block_width
+from vitrina.functions.positions import block_positions, block_running, block_width, running_value
 from vitrina.operators.orders import hour_block, primary_images
 from vitrina.operators.quality import cart_command_checks, kept_item
 from vitrina.session import materialize
 
 LINE_OPS = ("add", "set", "remove")
 USER_OPS = ("clear", "checkout")
-#: About how many events of the busiest line one window task takes.
+#: About how many events of one user or line a window task takes; busier ones are counted in blocks of seq.
 LINE_BLOCK = 50_000
+#: More than any quantity: added by events after which a line's quantity no longer depends on what it was.
+FILLED = 1 << 36
 
 
 def cart_lines(carts: DataFrame, products: DataFrame, images: DataFrame) -> DataFrame:
@@ -93,8 +99,9 @@ def _stock(products: DataFrame) -> DataFrame:
 def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
     """Per-line events of add, set, remove and sync commands, with their stateless checks.
 
-    Columns: user_id, product_id, seq, ts, kind, qty, cap, checked (the stateless
-    checks passed), reason (stateless rejection), boundary, creator, amount.
+    Columns: user_id, product_id, seq, ts, touched, kind, qty, cap (the stock), known (the
+    product exists), checked (the stateless checks passed), reason (stateless rejection),
+    boundary (leaves no line), creator (leaves a line), amount.
     """
     single = cmds.filter(F.col("op").isin(*LINE_OPS) & F.col("product_id").isNotNull() & (F.col("product_id") >= 1))
     single = single.select("user_id", "product_id", "seq", "ts", F.col("op").alias("kind"), "qty", "valid", "reason")
@@ -124,123 +131,131 @@ def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
     )
     effective_sync = (kind == "sync") & exists & (F.col("stock") > 0)
     return ev.select(
-        "user_id", "product_id", "seq", "ts", "kind", "qty", F.col("stock").alias("cap"),
+        "user_id", "product_id", "seq", "ts", F.col("ts").alias("touched"), "kind", "qty", F.col("stock").alias("cap"), exists.alias("known"),
         stateless.isNull().alias("checked"), stateless.alias("reason"),
         (F.col("valid") & ((kind == "remove") | ((kind == "set") & (qty == 0)))).alias("boundary"),
         (((kind == "add") & stateless.isNull()) | effective_sync).alias("creator"),
         F.when((kind == "add") & stateless.isNull(), qty).when(effective_sync, qty).otherwise(0).alias("amount"),
-        effective_sync.alias("is_sync"),
+        F.coalesce(effective_sync, F.lit(False)).alias("is_sync"),
     )
 
 
-def _line_running(width: int):
-    """Running sums of a value along seq within a line, in blocks of ``width`` seqs, exclusive or inclusive of the row."""
+def _stored_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
+    """Stored lines as events before all commands."""
+    known = F.col("p_exists").isNotNull()
+    return carts.join(_stock(products), "product_id", "left").select(
+        "user_id", "product_id", F.lit(-1).cast("bigint").alias("seq"), F.col("created_at").alias("ts"), F.col("updated_at").alias("touched"),
+        F.lit("stored").alias("kind"), F.col("quantity").alias("qty"), F.col("stock").alias("cap"), known.alias("known"),
+        F.lit(True).alias("checked"), F.lit(None).cast("string").alias("reason"), F.lit(False).alias("boundary"), F.lit(True).alias("creator"),
+        F.col("quantity").alias("amount"), F.lit(False).alias("is_sync"),
+    )
+
 
-    def run(df: DataFrame, by: list[str], value: Column, name: str, include_current: bool) -> DataFrame:
-        block = F.floor(F.col("seq") / F.lit(width)).cast("bigint")
-        return block_running(df, by, [F.col("seq")], block, value, "sum", name, include_current)
+class Replay(NamedTuple):
+    """What a replayed command log leaves: the next carts, a verdict per command, and the lines of every accepted checkout."""
 
-    return run
+    carts: DataFrame
+    verdicts: DataFrame
+    order_lines: DataFrame
 
 
 def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame,
                    line_block: int = LINE_BLOCK) -> tuple[DataFrame, DataFrame]:
-    """Apply checked commands to stored carts; return (next carts, verdict per command).
+    """Apply checked commands to stored carts; return (next carts, verdict per command), as ``replay`` does."""
+    done = replay(carts, products, cmds, line_block)
+    return done.carts, done.verdicts
 
-    Next carts: user_id, product_id, quantity, created_at, updated_at (lines with
-    quantity > 0).  Verdicts: seq, user_id, product_id, op, accepted, reason.
 
-    The checked commands and the line events feed several branches, so each is
-    written once below the shared checkpoint folder and read back: later stages do
-    not recompute them, and the plan stays short.
+def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: int = LINE_BLOCK) -> Replay:
+    """Apply checked commands to stored carts, each user's in seq order.
+
+    ``carts``: user_id, product_id, quantity, created_at, updated_at (lines with
+    quantity > 0).  ``verdicts``: seq, user_id, product_id, op, accepted, reason.
+    ``order_lines``: seq, ts, user_id, product_id, quantity of what each accepted checkout takes.
+
+    The commands and their line events feed several branches, so each is written once
+    below the shared checkpoint folder and read back.
     """
     cmds = materialize(cmds, "cart_commands")
-    ev = line_events(cmds, products)
-    clears = cmds.filter(F.col("op").isin(*USER_OPS)).select("user_id", "seq")
-
-    # Clears of the user before each line event, counted in seq blocks per user.
-    marks = clears.select("user_id", "seq", F.lit(1).alias("is_clear"), F.lit(None).cast("bigint").alias("product_id"))
-    probes = ev.select("user_id", "seq", F.lit(0).alias("is_clear"), "product_id")
-    both = marks.unionByName(probes)
-    width = block_width(cmds, "seq")
-    counted = block_running(
-        both, ["user_id"], [F.col("seq"), F.col("is_clear")], F.floor(F.col("seq") / F.lit(width)).cast("bigint"),
-        F.col("is_clear"), "sum", "clears_before",
-    ).filter(F.col("is_clear") == 0).select("user_id", "product_id", "seq", "clears_before")
-    ev = materialize(ev.join(counted, ["user_id", "product_id", "seq"]), "cart_line_probes")
-    busiest = ev.groupBy("user_id", "product_id").count().agg(F.max("count")).first()[0] or 0
-    running = _line_running(block_width(cmds, "seq", blocks=busiest // line_block + 1))
-
-    stored = carts.select(
-        "user_id", "product_id", F.col("quantity").alias("stored_qty"), F.col("created_at").alias("stored_created"),
-        F.col("updated_at").alias("stored_updated"),
+    kind, seq, line = F.col("kind"), F.col("seq"), ["user_id", "product_id", "epoch"]
+    marks = cmds.filter(F.col("op").isin(*USER_OPS)).select(
+        "user_id", F.lit(0).cast("bigint").alias("product_id"), "seq", "ts", F.col("op").alias("kind"), F.lit(1).alias("mark")
     )
-    ev = running(ev, ["user_id", "product_id"], F.col("boundary").cast("int"), "b_before", False)
-    ev = ev.withColumn("seg", F.col("clears_before") + F.col("b_before")).join(
-        stored.select("user_id", "product_id", "stored_qty"), ["user_id", "product_id"], "left"
+    events = line_events(cmds, products).unionByName(_stored_lines(carts, products)).withColumn("mark", F.lit(0))
+    events = events.unionByName(marks, allowMissingColumns=True)
+
+    def running(df: DataFrame, by: list[str], value: Column, how: str, name: str, include: bool, blocks: int) -> DataFrame:
+        if blocks == 1:
+            return running_value(df, by, [seq, F.col("mark")], value, how, name, include)
+        block = F.floor(seq / F.lit(block_width(cmds, "seq", blocks))).cast("bigint")
+        return block_running(materialize(df, f"cart_{name}"), by, [seq, F.col("mark")], block, value, how, name, include)
+
+    def blocks_of(df: DataFrame, by: list[str]) -> int:
+        return (df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0) // line_block + 1
+
+    of_user = blocks_of(cmds, ["user_id"])
+    of_line = 1 if of_user == 1 else blocks_of(cmds, ["user_id", "product_id"])
+    events = running(events, ["user_id"], F.col("mark"), "sum", "epoch", False, of_user)
+    # The last event that made or removed the line tells whether it exists: odd if made.
+    change = F.when(F.col("boundary"), seq * 2).when(F.col("creator"), seq * 2 + 1)
+    events = running(events, line, change, "max", "changed", False, of_line)
+    exists = F.coalesce(F.pmod("changed", F.lit(2)) == 1, F.lit(False))
+    set_ok = (kind == "set") & F.col("checked") & (F.col("qty") > 0) & exists
+    events = events.withColumns({"exists_before": exists, "set_ok": F.coalesce(set_ok, F.lit(False))})
+    # Each event maps the quantity x to min(x + amount, cap); those that don't depend on x add more than any cap.
+    fixed = F.col("boundary") | F.col("set_ok")
+    events = events.withColumns({
+        "amount": F.when(fixed, F.lit(FILLED)).otherwise(F.coalesce("amount", F.lit(0)).cast("bigint")),
+        "cap": F.when(F.col("boundary"), 0).when(F.col("set_ok"), F.col("qty")).when(F.col("is_sync"), F.col("cap")),
+    })
+    events = materialize(running(events, line, F.col("amount"), "sum", "upto", True, of_line), "cart_line_events")
+
+    known = events.filter((F.col("mark") == 0) & F.col("known"))
+    touched = F.col("creator") | F.col("set_ok")
+    total = F.sum("amount")
+    states = known.groupBy(*line).agg(
+        F.least(total, total + F.min(F.col("cap") - F.col("upto"))).cast("int").alias("quantity"),
+        F.max_by("ts", F.when(F.col("creator") & ~F.col("exists_before"), seq)).alias("created_at"),
+        F.max_by("touched", F.when(touched, seq)).alias("updated_at"),
     )
-    ev = running(ev, ["user_id", "product_id", "seg"], F.col("creator").cast("int"), "c_before", False)
-    exists_before = ((F.col("seg") == 0) & F.col("stored_qty").isNotNull()) | (F.col("c_before") > 0)
-    ev = ev.withColumn("exists_before", exists_before)
-    kind = F.col("kind")
-    state_reason = F.when(~F.col("checked"), F.col("reason")).when(
-        kind.isin("set", "remove") & ~F.col("exists_before"), F.lit("not_in_cart")
+    states = materialize(states.filter("quantity > 0"), "cart_states")
+
+    # A checkout is accepted if it finds an existing product in the cart.
+    filled = states.select("user_id", "epoch").distinct().withColumn("filled", F.lit(True))
+    ends = events.filter("mark = 1").select("user_id", "seq", "ts", "kind", "epoch").join(filled, ["user_id", "epoch"], "left")
+    ends = ends.withColumn("accepted", (kind == "clear") | F.col("filled").isNotNull())
+    order_lines = ends.filter((kind == "checkout") & F.col("accepted")).join(states, ["user_id", "epoch"]).select(
+        "seq", "ts", "user_id", "product_id", "quantity"
     )
-    ev = ev.withColumn("final_reason", state_reason)
-    ev = ev.withColumn("set_ok", (kind == "set") & (F.col("qty") > 0) & F.col("final_reason").isNull())
-    ev = materialize(ev, "cart_line_events")
 
-    # Verdicts: one per command.
-    line_verdicts = ev.filter(kind != "sync").select(
-        "seq", "user_id", "product_id", F.col("kind").alias("op"), F.col("final_reason").alias("reason")
-    )
-    other = cmds.join(line_verdicts.select("seq"), "seq", "left_anti").select(
-        "seq", "user_id", "product_id", "op", F.when(~F.col("valid"), F.col("reason")).alias("reason")
+    # Stored lines of missing products stay until they are removed or the cart is emptied; a rejected checkout leaves them.
+    gone = events.filter((F.col("mark") == 0) & ~F.col("known"))
+    emptied = ends.groupBy("user_id").agg(F.min(F.when(F.col("accepted"), seq)).alias("emptied"), F.count(F.lit(1)).alias("last_epoch"))
+    orphans = gone.groupBy("user_id", "product_id").agg(
+        F.max(F.when(kind == "stored", F.struct("qty", "ts", "touched"))).alias("stored"), F.min(F.when(F.col("boundary"), seq)).alias("removed")
+    ).filter("stored is not null").join(emptied.select("user_id", "emptied"), "user_id", "left")
+    removals = gone.filter("kind <> 'stored'").join(orphans, ["user_id", "product_id"], "left")
+    in_time = (seq == F.col("removed")) & (F.col("emptied").isNull() | (seq < F.col("emptied")))
+
+    def verdict(df: DataFrame, op: str, reason: Column) -> DataFrame:
+        return df.select("seq", "user_id", "product_id", F.col(op).alias("op"), reason.alias("reason"))
+
+    absent = kind.isin("set", "remove")
+    single = F.col("op").isin(*LINE_OPS) & F.coalesce(F.col("product_id") >= 1, F.lit(False))
+    verdicts = (
+        verdict(known.filter(kind.isin(*LINE_OPS)), "kind", F.when(~F.col("checked"), F.col("reason")).when(absent & ~F.col("exists_before"), "not_in_cart"))
+        .union(verdict(removals.filter(kind.isin(*LINE_OPS)), "kind",
+                       F.when(~F.col("checked"), F.col("reason")).when(absent & ~F.coalesce(in_time, F.lit(False)), "not_in_cart")))
+        .union(verdict(ends.withColumn("product_id", F.lit(None).cast("bigint")), "kind", F.when(~F.col("accepted"), "empty_cart")))
+        .union(verdict(cmds.filter(~single & ~F.col("op").isin(*USER_OPS)), "op", F.when(~F.col("valid"), F.col("reason"))))
     )
-    verdicts = line_verdicts.unionByName(other).withColumn("accepted", F.col("reason").isNull())
-
-    # Final state of each line touched by an event or stored.
-    user_clears = clears.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_clears"))
-    pair_bounds = ev.groupBy("user_id", "product_id").agg(F.sum(F.col("boundary").cast("int")).alias("bounds"))
-    pairs = (
-        stored.join(pair_bounds, ["user_id", "product_id"], "full_outer")
-        .join(user_clears, "user_id", "left")
-        .withColumn("seg_final", F.coalesce("user_clears", F.lit(0)) + F.coalesce("bounds", F.lit(0)))
-    )
-    tail = ev.join(pairs.select("user_id", "product_id", "seg_final"), ["user_id", "product_id"]).filter(
-        F.col("seg") == F.col("seg_final")
-    )
-    starts = tail.groupBy("user_id", "product_id").agg(
-        F.max(F.when(F.col("set_ok"), F.col("seq"))).alias("start_seq"),
-        F.min(F.when(F.col("creator"), F.col("ts"))).alias("seg_first_ts"),
-    )
-    tail = tail.join(starts, ["user_id", "product_id"]).filter(
-        F.col("start_seq").isNull() | (F.col("seq") >= F.col("start_seq"))
-    )
-    # Amount added after each row: the line's total minus the running sum up to the row.
-    tail = running(tail, ["user_id", "product_id"], F.col("amount"), "upto", True)
-    totals = tail.groupBy("user_id", "product_id").agg(F.sum("amount").alias("line_amount"))
-    tail = tail.join(totals, ["user_id", "product_id"]).withColumn("after", F.col("line_amount") - F.col("upto"))
-    folded = tail.groupBy("user_id", "product_id").agg(
-        F.max(F.when(F.col("seq") == F.col("start_seq"), F.col("qty"))).alias("set_value"),
-        F.sum(F.when(F.col("seq") != F.coalesce(F.col("start_seq"), F.lit(-1)), F.col("amount"))).alias("added"),
-        F.min(F.when(F.col("is_sync") & (F.col("seq") != F.coalesce(F.col("start_seq"), F.lit(-1))),
-                     F.col("cap") + F.col("after"))).alias("cap_min"),
-        F.max(F.col("creator") | F.col("set_ok")).alias("created"),
-        F.min("seg_first_ts").alias("first_ts"),
-        F.max(F.when(F.col("creator") | F.col("set_ok"), F.col("ts"))).alias("last_ts"),
-    )
-    state = pairs.join(folded, ["user_id", "product_id"], "left")
-    kept_stored = (F.col("seg_final") == 0) & F.col("stored_qty").isNotNull()
-    start = F.coalesce(F.col("set_value"), F.when(kept_stored, F.col("stored_qty")), F.lit(0))
-    qty = F.least(start + F.coalesce(F.col("added"), F.lit(0)), F.col("cap_min"))
-    exists_now = kept_stored | F.coalesce(F.col("created"), F.lit(False))
-    next_carts = state.filter(exists_now & (qty > 0)).select(
-        "user_id", "product_id", qty.cast("int").alias("quantity"),
-        F.when(kept_stored, F.col("stored_created")).otherwise(F.col("first_ts")).alias("created_at"),
-        F.coalesce(F.col("last_ts"), F.col("stored_updated")).alias("updated_at"),
+
+    final = states.join(emptied.select("user_id", "last_epoch"), "user_id", "left").filter(F.col("epoch") == F.coalesce("last_epoch", F.lit(0)))
+    left = orphans.filter("removed is null and emptied is null and stored.qty > 0")
+    next_carts = final.select("user_id", "product_id", "quantity", "created_at", "updated_at").union(
+        left.select("user_id", "product_id", "stored.qty", "stored.ts", "stored.touched")
     )
-    return next_carts, verdicts
+    return Replay(next_carts, verdicts.withColumn("accepted", F.col("reason").isNull()), order_lines)
 
 
 def checkout_requests(events: DataFrame, carts: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
