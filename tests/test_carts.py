@@ -1,6 +1,7 @@
 """The cart engine against a one-command-at-a-time model, on the shared tables and the odd copy."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.cart_model import replay
 from vitrina.plans import carts as plans
@@ -65,3 +66,28 @@ def test_line_counts_agree_with_model_in_blocks_of_any_size(spark, sf001, line_b
     nxt, got = engine.apply_commands(s.user_carts, s.products, engine.commands_of(s.cart_events, ops), line_block)
     assert {(r.user_id, r.product_id): r.quantity for r in nxt.collect()} == final
     assert {r.seq: r.reason for r in got.collect()} == {k: v[2] for k, v in verdicts.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_orders_equal_one_command_at_a_time(spark, request, scale, tmp_path):
+    base = request.getfixturevalue(scale)
+    events, stored, products = _inputs(spark, base)
+    ordered = {}
+    final, verdicts = replay(events, stored, products, ("add", "set", "remove", "clear", "checkout", "sync"), ordered)
+    price = {r.id: r.price for r in Shop(spark, base).products.collect()}
+    times = {e["seq"]: e["ts"] for e in events if e["op"] == "checkout"}
+    out = str(tmp_path / "run")
+    got = {r.seq: tuple(r)[1:] for r in plans.orders_from_cart_log(spark, base, out).collect()}
+    want = {}
+    for seq, ts in times.items():
+        user, taken = ordered.get(seq, (verdicts[seq][0], None))
+        total = taken and (sum(price[p] * q for p, q in taken.items()), len(taken), sum(taken.values()), ts)
+        want[seq] = (user, bool(taken), None if taken else "empty_cart", *(total or (None,) * 4))
+    assert got == want
+    written = {name: spark.read.parquet(f"{out}/{name}") for name in ("order_headers", "order_items", "user_carts")}
+    before = Shop(spark, base)
+    new = written["order_headers"].join(before.order_headers, "id", "left_anti")
+    assert new.count() == len(ordered) and written["order_headers"].count() == before.order_headers.count() + len(ordered)
+    items = written["order_items"].join(before.order_items, "id", "left_anti")
+    assert items.count() == sum(len(t) for _, t in ordered.values()) == items.join(new.select(F.col("id").alias("order_id")), "order_id").count()
+    assert {(r.user_id, r.product_id): r.quantity for r in written["user_carts"].collect()} == final

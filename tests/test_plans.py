@@ -1,6 +1,8 @@
 """Plan shape: pruned scans, no cross products, Python only in the lockout fold."""
 
+from vitrina.operators import logins
 from vitrina.plans import catalog, customers, serving
+from vitrina.sources.tables import Shop
 
 
 def _plan(df):
@@ -28,7 +30,8 @@ def test_filters_reach_the_scan(spark, sf001):
 
 
 def test_python_only_in_the_lockout_fold(spark, sf001):
-    assert "MapInPandas" in _plan(customers.classify_logins(spark, sf001))
+    shop = Shop(spark, sf001)
+    assert "MapInPandas" in _plan(logins.classify(shop.login_attempts, shop.users))
     for job in (serving.serve_catalog_pages, serving.serve_search, customers.register_customers):
         plan = _plan(job(spark, sf001))
         assert "Pandas" not in plan and "BatchEvalPython" not in plan, job.__name__

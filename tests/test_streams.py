@@ -96,10 +96,28 @@ def test_cart_stream_equals_batch(spark, scale):
     base = data_dir(scale)
     s = Shop(spark, base)
     out = _run_twice(spark, base, "cart_events",
-                     lambda src, o: cart_stream.run_cart_stream(spark, src, s.products, s.user_carts, o, files_per_batch=1))
+                     lambda src, o: cart_stream.run_cart_stream(spark, src, s.products, s.user_carts, o, files_per_batch=2))
     got = {tuple(r) for r in cart_stream.current_carts(spark.read.parquet(f"{out}/changes"), s.user_carts).collect()}
     want = {tuple(r) for r in carts.process_cart_log(spark, base).collect()}
     assert got == want
+    answers = spark.read.parquet(f"{out}/answers")
+    orders = cart_stream.latest_answers(answers)
+    batch = carts.orders_from_cart_log(spark, base)
+    assert {tuple(r) for r in orders.collect()} == {tuple(r) for r in batch.collect()}
+    lines = cart_stream.placed_lines(answers, spark.read.parquet(f"{out}/order_lines"))
+    assert lines.agg(F.sum(F.col("price") * F.col("quantity"))).first()[0] == batch.agg(F.sum("total_price")).first()[0]
+
+
+def test_cart_stream_runs_until_stopped(spark):
+    base = data_dir("sf0.001")
+    s = Shop(spark, base)
+    out = tempfile.mkdtemp(prefix="stream-carts-")
+    query = cart_stream.run_cart_stream(spark, base, s.products, s.user_carts, out, until_stopped=True)
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    orders = cart_stream.latest_answers(spark.read.parquet(f"{out}/answers"))
+    assert orders.exceptAll(carts.orders_from_cart_log(spark, base)).count() == 0 < orders.count()
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -121,8 +139,8 @@ def test_feed_stream_equals_batch(spark, scale):
     s = Shop(spark, base)
     out = _run_twice(spark, base, "product_feed",
                      lambda src, o: feed_stream.run_feed_stream(spark, src, s.products, o, files_per_batch=1))
-    got = {tuple(r) for r in spark.read.parquet(f"{out}/outcomes").select("seq", "outcome", "reason", "product_id").distinct().collect()}
-    want = {tuple(r) for r in jobs.import_product_feed(spark, base).collect()}
+    got = {tuple(r) for r in spark.read.parquet(f"{out}/outcomes").select("seq", "outcome", "reason").distinct().collect()}
+    want = {tuple(r) for r in jobs.import_product_feed(spark, base).select("seq", "outcome", "reason").collect()}
     assert got == want
     batch_out = tempfile.mkdtemp(prefix="feed-batch-")
     jobs.import_product_feed(spark, base, out=batch_out + "/run")

@@ -42,6 +42,7 @@ from vitrina.session import materialize
 
 LINE_OPS = ("add", "set", "remove")
 USER_OPS = ("clear", "checkout")
+ALL_OPS = (*LINE_OPS, *USER_OPS, "sync")
 #: About how many events of one user or line a window task takes; busier ones are counted in blocks of seq.
 LINE_BLOCK = 50_000
 #: More than any quantity: added by events after which a line's quantity no longer depends on what it was.
@@ -279,6 +280,27 @@ def checkout_requests(events: DataFrame, carts: DataFrame, products: DataFrame)
     return order_lines, accepted, rejected
 
 
+def priced(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines at the products' current prices."""
+    prices = products.select(F.col("id").alias("product_id"), "price")
+    return order_lines.join(prices, "product_id").select("seq", "user_id", "product_id", "price", "quantity", "ts")
+
+
+def order_totals(lines: DataFrame) -> DataFrame:
+    """One row per order: seq, user_id, exact total, line count, units and time of the checkout."""
+    return lines.groupBy("seq", "user_id").agg(
+        F.sum(F.col("price") * F.col("quantity")).cast("decimal(18,2)").alias("total_price"),
+        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.first("ts").alias("created_at"),
+    )
+
+
+def checkout_answers(verdicts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The answer to every checkout: its verdict and, if accepted, the totals of its order."""
+    totals = orders.select("seq", "total_price", "line_count", "total_quantity", "created_at")
+    return verdicts.filter("op = 'checkout'").select("seq", "user_id", "accepted", "reason").join(totals, "seq", "left")
+
+
 def _empty_products(like: DataFrame) -> DataFrame:
     from vitrina import schemas
 
@@ -327,10 +349,6 @@ def checkout(carts: DataFrame, products: DataFrame, requests: DataFrame) -> dict
     request with its total), ``rejected`` (``empty_cart``) and ``carts`` (emptied).
     """
     lines, accepted, rejected = checkout_requests(requests, carts, products)
-    orders = lines.groupBy("seq", "user_id").agg(
-        F.sum(F.col("price") * F.col("quantity")).cast("decimal(18,2)").alias("total_price"),
-        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.first("ts").alias("created_at"),
-    )
+    orders = order_totals(lines)
     emptied = carts.join(accepted.select("user_id"), "user_id", "left_anti")
     return {"lines": lines, "orders": orders, "rejected": rejected, "carts": emptied}

@@ -10,7 +10,7 @@ from vitrina.functions.positions import dense_rank
 from vitrina.operators import carts as ops
 from vitrina.session import materialize, new_run_dir
 from vitrina.sources.tables import Shop
-from vitrina.sources.writes import write_new, write_outputs
+from vitrina.sources.writes import write_outputs
 
 
 def cart_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -102,7 +102,7 @@ def process_cart_log(spark: SparkSession, base: str, out: str | None = None) ->
 
     Returns the final cart lines read back from the written table.
     """
-    written = _apply_and_write(spark, base, ("add", "set", "remove", "clear", "checkout", "sync"), out)
+    written = _apply_and_write(spark, base, ops.ALL_OPS, out)
     return written["user_carts"].select("user_id", "product_id", "quantity")
 
 
@@ -128,22 +128,29 @@ SELECT f.seq, f.user_id, l.product_id, l.price, l.quantity FROM firsts f JOIN li
 def run_checkout(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Turn every checkout request into an order; write orders, lines, emptied carts and rejects."""
     s = Shop(spark, base)
-    out = out or new_run_dir(spark, "run_checkout")
     lines, accepted, rejected = ops.checkout_requests(s.cart_events, s.user_carts, s.products)
     lines = materialize(lines, "checkout_lines")
-    headers = lines.groupBy("seq", "user_id").agg(
-        F.sum(F.col("price") * F.col("quantity")).cast("decimal(18,2)").alias("total_price"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.first("ts").alias("created_at"),
-    )
-    # New ids: above every existing id and dense.  Accepted requests are ranked by seq in range
-    # blocks (no single-task sort); a request's lines are numbered 1..width by product id.
-    headers = materialize(headers, "checkout_headers")
+    headers = materialize(ops.order_totals(lines), "checkout_headers")
+    orders, items = place_orders(s.order_headers, s.order_items, headers, lines)
+    written = write_outputs(out or new_run_dir(spark, "run_checkout"), {
+        "order_headers": orders, "order_items": items,
+        "user_carts": s.user_carts.join(accepted.select("user_id"), "user_id", "left_anti"),
+        "rejected": rejected.select("seq", "user_id", "ts", "reason"), "accepted": headers,
+    })
+    return written["accepted"].select("seq", "user_id", "total_price", "line_count", "total_quantity", "created_at")
+
+
+def place_orders(order_headers: DataFrame, order_items: DataFrame, headers: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both order tables with the new orders appended.
+
+    ``headers`` holds one row per accepted checkout and ``lines`` what it takes, both with
+    its ``seq``.  New ids lie above every existing one: checkouts are ranked by seq in range
+    blocks, not in a single task, and a checkout's lines are numbered by product.
+    """
     ranked = dense_rank(headers, "seq", "rank")
-    bounds = s.order_headers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("o")).first()["o"]
-    line_bound = s.order_items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("i")).first()["i"]
-    width = headers.agg(F.coalesce(F.max("line_count"), F.lit(0)).alias("w")).first()["w"] or 1
+    bounds = order_headers.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    line_bound = order_items.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    width = headers.agg(F.max("line_count")).first()[0] or 1
     new_orders = ranked.select(
         (F.lit(bounds) + F.col("rank")).alias("id"), "user_id", "total_price",
         F.lit(schemas.INITIAL_STATUS).alias("status"), "created_at", F.lit(None).cast("timestamp_ntz").alias("updated_at"),
@@ -153,15 +160,31 @@ def run_checkout(spark: SparkSession, base: str, out: str | None = None) -> Data
         (F.lit(line_bound) + (F.col("rank") - 1) * F.lit(width) + n).alias("id"),
         (F.lit(bounds) + F.col("rank")).alias("order_id"), "product_id", "price", "quantity",
     )
-    emptied = s.user_carts.join(accepted.select("user_id"), "user_id", "left_anti")
-    write_new(s.order_headers.unionByName(new_orders), f"{out}/order_headers")
-    write_new(s.order_items.unionByName(new_items), f"{out}/order_items")
-    write_new(emptied, f"{out}/user_carts")
-    write_new(rejected.select("seq", "user_id", "ts", "reason"), f"{out}/rejected")
-    write_new(headers, f"{out}/accepted")
-    return spark.read.parquet(f"{out}/accepted").select(
-        "seq", "user_id", "total_price", "line_count", "total_quantity", "created_at"
-    )
+    return order_headers.unionByName(new_orders), order_items.unionByName(new_items)
+
+
+def orders_from_cart_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replay the whole cart log and place an order at every checkout, from the cart as it stands then.
+
+    One row per checkout: accepted with the order's totals, or rejected because the cart held
+    no existing product.  Also writes both order tables with the new orders, the final carts
+    and a verdict per command.
+    """
+    s = Shop(spark, base)
+    return orders_from_log(s.user_carts, s.products, s.cart_events, s.order_headers, s.order_items, out or new_run_dir(spark, "cart_log_orders"))
+
+
+def orders_from_log(carts: DataFrame, products: DataFrame, events: DataFrame, order_headers: DataFrame, order_items: DataFrame, out: str) -> DataFrame:
+    """``orders_from_cart_log`` over given tables; everything is written below ``out``."""
+    done = ops.replay(carts, products, ops.commands_of(events, ops.ALL_OPS))
+    lines = materialize(ops.priced(done.order_lines, products), "log_order_lines")
+    headers = materialize(ops.order_totals(lines), "log_order_headers")
+    orders, items = place_orders(order_headers, order_items, headers, lines)
+    written = write_outputs(out, {
+        "order_headers": orders, "order_items": items, "user_carts": done.carts.select(*schemas.USER_CARTS.fieldNames()),
+        "verdicts": done.verdicts,
+    })
+    return ops.checkout_answers(written["verdicts"], headers)
 
 
 RUN_CHECKOUT_SQL = """
@@ -181,5 +204,5 @@ def cart_verdict_summary(spark: SparkSession, base: str) -> DataFrame:
 
     Watches client-side errors (invalid ids and quantities) and stock shortages.
     """
-    _, verdicts = _apply(Shop(spark, base), ("add", "set", "remove", "clear", "checkout", "sync"))
+    _, verdicts = _apply(Shop(spark, base), ops.ALL_OPS)
     return verdicts.groupBy("op", "reason").agg(F.count(F.lit(1)).alias("commands"))

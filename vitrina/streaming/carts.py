@@ -1,165 +1,132 @@
-"""Carts as a stream: every user's cart maintained from the cart command stream.
-
-Each user's state keeps, per touched product, the seq of the last event that
-left the line absent (a remove, a zero set, or the user's latest clear or
-checkout) and the line commands after it.  A line's quantity is refolded from
-that short segment whenever a command for it arrives, so commands that arrive
-out of seq order, or twice, give the same cart as applying the log in order.
-Commands older than a line's segment can no longer change it and are ignored.
-
-Stored lines come from the static ``user_carts`` table with each command that
-names them.  A clear is emitted as a user marker, which also removes stored lines
-that no command ever named.  The cart is read back as the latest emitted line per
-(user, product) plus the untouched stored lines of users without a clear.
+"""Carts and orders as a stream: cart commands are applied as they arrive, and every checkout is answered.
+
+Commands may arrive in any order and more than once, and still count once and in seq order.
+So the stream keeps every command in a log table, dealt by user, and a micro-batch replays the
+history of the users that it names, with the same code as the batch jobs: the busiest user is
+spread over tasks like everyone else.  What changed is written for each micro-batch:
+
+* ``changes``: cart lines with their new quantity, 0 for a line that is gone;
+* ``answers``: new and corrected answers to checkouts;
+* ``order_lines``: what the orders of these answers take, at the prices of that moment.
+
+The last change of a line and the last answer to a checkout count.  A micro-batch that was
+interrupted is done again from its log, and writes the same rows.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
 from vitrina import schemas
-from vitrina.operators.quality import cart_command_checks, kept_item
-from vitrina.session import new_run_dir
+from vitrina.operators import carts as ops
+from vitrina.session import materialize, new_run_dir
 from vitrina.sources.tables import Shop
+from vitrina.sources.writes import is_complete, is_empty_target
 from vitrina.streaming.common import run_available, stream_table
 
-OUTPUT = "user_id long, product_id long, quantity int, cleared_after long, rev long"
-STATE = "doc string"
-EVENT_COLUMNS = ("seq", "pos", "kind", "product_id", "qty", "ok", "stock", "stored_qty")
-
-
-def command_rows(events: DataFrame, products: DataFrame, carts: DataFrame) -> DataFrame:
-    """Valid commands as line rows (sync items exploded) with stock and the stored quantity of the line."""
-    c = cart_command_checks(events, dedupe=False).filter("valid")
-    lines = c.filter(F.col("op").isin("add", "set", "remove")).select(
-        "user_id", "seq", F.lit(0).alias("pos"), F.col("op").alias("kind"), "product_id", "qty"
-    )
-    items = (
-        c.filter((F.col("op") == "sync") & F.col("items").isNotNull())
-        .select("user_id", "seq", F.posexplode("items").alias("pos", "item"))
-        .filter(kept_item(F.col("item")))
-        .select("user_id", "seq", "pos", F.lit("sync").alias("kind"), F.col("item.product_id").alias("product_id"),
-                F.trim(F.col("item.quantity")).try_cast("double").cast("int").alias("qty"))
-    )
-    clears = c.filter(F.col("op").isin("clear", "checkout")).select(
-        "user_id", "seq", F.lit(0).alias("pos"), F.lit("clear").alias("kind"), F.lit(None).cast("bigint").alias("product_id"),
-        F.lit(None).cast("int").alias("qty"),
-    )
-    stock = products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("stock"))
-    stored = carts.select("user_id", "product_id", F.col("quantity").alias("stored_qty")).dropDuplicates(["user_id", "product_id"])
-    rows = lines.unionByName(items).join(stock, "product_id", "left").join(stored, ["user_id", "product_id"], "left")
-    ok = (
-        F.when(F.col("kind") == "add", F.col("stock").isNotNull() & (F.col("qty") <= F.col("stock")))
-        .when((F.col("kind") == "set") & (F.col("qty") > 0), F.col("stock").isNotNull() & (F.col("qty") <= F.col("stock")))
-        .when(F.col("kind") == "sync", F.col("stock").isNotNull() & (F.col("stock") > 0))
-        .otherwise(F.lit(True))
-    )
-    rows = rows.withColumn("ok", ok)
-    clears = clears.select("*", F.lit(True).alias("ok"), F.lit(None).cast("int").alias("stock"), F.lit(None).cast("int").alias("stored_qty"))
-    return rows.unionByName(clears.select(*rows.columns))
-
-
-def cart_state_function():
-    """The per-user state function; built by a factory so it ships to executors by value."""
-
-    def fold(entry, clear_seq):
-        start = max(clear_seq, entry["b"])
-        exists = entry["s"] is not None and start < 0
-        x = entry["s"] if exists else 0
-        for seq, pos, kind, qty, ok, stock in sorted(entry["c"]):
-            if seq <= start or not ok:
-                continue
-            if kind == "add":
-                x, exists = x + qty, True
-            elif kind == "set":
-                if exists:
-                    x = qty
-            elif kind == "sync":
-                x, exists = min(x + qty, stock), True
-        return x if exists else 0
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user = int(key[0])
-        doc = json.loads(state.get[0]) if state.exists else {"L": -1, "p": {}, "out": {}, "rev": 0}
-        touched, old_clear = set(), doc["L"]
-        for pdf in pdfs:
-            for seq, pos, kind, pid, qty, ok, stock, stored in zip(*[pdf[c] for c in EVENT_COLUMNS]):
-                seq, pos = int(seq), int(pos)
-                if kind == "clear":
-                    doc["L"] = max(doc["L"], seq)
-                    continue
-                p = str(int(pid))
-                e = doc["p"].setdefault(p, {"b": -1, "s": None if pd.isna(stored) else int(stored), "c": []})
-                if kind in ("remove",) or (kind == "set" and int(qty) == 0):
-                    e["b"] = max(e["b"], seq)
-                else:
-                    cmd = [seq, pos, kind, int(qty), bool(ok), None if pd.isna(stock) else int(stock)]
-                    if cmd not in e["c"]:
-                        # A sync names a product once per request; its last item for the product wins.
-                        e["c"] = [c for c in e["c"] if not (c[0] == seq and c[2] == "sync" and c[1] < pos)]
-                        if not any(c[0] == seq and c[2] == "sync" and c[1] > pos for c in e["c"]):
-                            e["c"].append(cmd)
-                touched.add(p)
-        rows = []
-        if doc["L"] != old_clear:
-            touched |= set(doc["p"])
-            rows.append((user, None, None, doc["L"]))
-        for p in touched:
-            e = doc["p"][p]
-            floor = max(doc["L"], e["b"])
-            e["c"] = [c for c in e["c"] if c[0] > floor]
-            q = fold(e, doc["L"])
-            # Zeros are recorded too: an emitted 0 is what hides a stored line from the reader.
-            if doc["out"].get(p) != q:
-                doc["out"][p] = q
-                rows.append((user, int(p), q, None))
-        doc["rev"] += 1
-        state.update((json.dumps(doc),))
-        if rows:
-            out = pd.DataFrame(rows, columns=["user_id", "product_id", "quantity", "cleared_after"])
-            out["rev"] = doc["rev"]
-            yield out.astype({"product_id": "Int64", "quantity": "Int32", "cleared_after": "Int64"})
-
-    return fn
-
-
-def cart_change_stream(events: DataFrame, products: DataFrame, carts: DataFrame) -> DataFrame:
-    """Changed lines (quantity 0 = removed) and clear markers per micro-batch."""
-    rows = command_rows(events, products, carts)
-    return rows.groupBy("user_id").applyInPandasWithState(
-        cart_state_function(), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def current_carts(changes: DataFrame, carts: DataFrame) -> DataFrame:
-    """Cart lines after the stream: latest change per line, plus stored lines never named nor cleared."""
-    lines = changes.filter(F.col("product_id").isNotNull())
-    latest = lines.groupBy("user_id", "product_id").agg(F.max_by("quantity", "rev").alias("quantity"))
-    cleared = changes.filter(F.col("cleared_after").isNotNull()).select("user_id").distinct()
-    untouched = (
-        carts.select("user_id", "product_id", "quantity")
-        .join(lines.select("user_id", "product_id").distinct(), ["user_id", "product_id"], "left_anti")
-        .join(cleared, "user_id", "left_anti")
-    )
-    return latest.filter(F.col("quantity") > 0).unionByName(untouched.filter(F.col("quantity") > 0))
+#: Folders that the log is dealt into by user; a micro-batch reads those of its own users.
+PARTS = 16
+CHANGES = "user_id long, product_id long, quantity int, batch long"
+ANSWERS = (
+    "seq long, user_id long, accepted boolean, reason string, total_price decimal(18,2), line_count long, total_quantity long, "
+    "created_at timestamp_ntz, batch long"
+)
+ORDER_LINES = "seq long, user_id long, product_id long, price decimal(12,2), quantity int, ts timestamp_ntz, batch long"
+_ANSWER = ["seq", "user_id", "accepted", "reason", "total_price", "line_count", "total_quantity", "created_at"]
 
 
 def run_cart_stream(spark: SparkSession, source: str, products: DataFrame, carts: DataFrame, out: str,
-                    files_per_batch: int | None = None):
+                    files_per_batch: int | None = None, until_stopped: bool = False):
+    """Apply the commands of ``source`` into ``out``, resuming where an earlier run ended.
+
+    The run ends once all present input is processed.  With ``until_stopped`` it keeps taking
+    up new input and returns the running query at once; stop it with its ``stop()``.
+    """
     events = stream_table(spark, source, "cart_events", schemas.CART_EVENTS, files_per_batch)
-    writer = cart_change_stream(events, products, carts).writeStream.format("parquet").option("path", f"{out}/changes")
+    writer = events.writeStream.foreachBatch(_batch_replay(products, carts, out))
+    if until_stopped:
+        return writer.option("checkpointLocation", f"{out}/checkpoint").start()
     return run_available(writer, f"{out}/checkpoint")
 
 
+def _batch_replay(products: DataFrame, carts: DataFrame, out: str):
+    def write(name: str, df: DataFrame, batch_id: int, *parts: str) -> None:
+        path = f"{out}/{name}/batch={batch_id}"
+        if not is_complete(df.sparkSession, path):
+            df.write.mode("append").partitionBy(*parts).parquet(path)
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write("log", batch.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(PARTS))), batch_id, "part")
+        log = spark.read.schema(_log_schema()).parquet(f"{out}/log").filter(F.col("batch") <= batch_id)
+        users = log.filter(F.col("batch") == batch_id).select("part", "user_id").distinct()
+        users = materialize(users, "stream_users")
+        history = log.join(users, ["part", "user_id"], "left_semi").drop("part", "batch")
+        stored = carts.join(users, "user_id", "left_semi")
+        done = ops.replay(stored, products, ops.commands_of(history, ops.ALL_OPS))
+
+        changes = _read(spark, out, "changes", CHANGES, batch_id).join(users, "user_id", "left_semi")
+        before = current_carts(changes, stored).withColumnRenamed("quantity", "was")
+        both = before.join(done.carts.select("user_id", "product_id", "quantity"), ["user_id", "product_id"], "full_outer")
+        both = both.select("user_id", "product_id", F.coalesce("quantity", F.lit(0)).alias("quantity"), "was")
+        write("changes", both.filter(~F.col("quantity").eqNullSafe(F.col("was"))).drop("was"), batch_id)
+
+        lines = materialize(ops.priced(done.order_lines, products), "stream_order_lines")
+        answers = ops.checkout_answers(done.verdicts, ops.order_totals(lines)).select(*_ANSWER)
+        given = latest_answers(_read(spark, out, "answers", ANSWERS, batch_id).join(users, "user_id", "left_semi"))
+        known = given.select("seq", F.struct(*_ANSWER).alias("given"))
+        news = answers.join(known, "seq", "left").filter(~F.struct(*_ANSWER).eqNullSafe(F.col("given"))).drop("given")
+        news = materialize(news, "stream_answers")
+        write("order_lines", lines.join(news, "seq", "left_semi"), batch_id)
+        write("answers", news, batch_id)
+
+    return replay
+
+
+def _log_schema():
+    return T.StructType([*schemas.CART_EVENTS.fields]).add("batch", "long").add("part", "long")
+
+
+def _read(spark: SparkSession, out: str, name: str, schema: str, before: int | None = None) -> DataFrame:
+    """What the stream has written as ``name``, if wanted only by micro-batches before ``before``."""
+    if is_empty_target(spark, f"{out}/{name}"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(f"{out}/{name}")
+    return rows if before is None else rows.filter(F.col("batch") < before)
+
+
+def current_carts(changes: DataFrame, carts: DataFrame) -> DataFrame:
+    """Cart lines after the stream: the last change of each line, and stored lines that never changed."""
+    latest = changes.groupBy("user_id", "product_id").agg(F.max_by("quantity", "batch").alias("quantity"))
+    untouched = carts.select("user_id", "product_id", "quantity").join(latest, ["user_id", "product_id"], "left_anti")
+    return latest.unionByName(untouched).filter("quantity > 0")
+
+
+def latest_answers(answers: DataFrame) -> DataFrame:
+    """The last answer to every checkout."""
+    last = answers.groupBy("seq").agg(F.max_by(F.struct(*_ANSWER), "batch").alias("answer"))
+    return last.select("answer.*")
+
+
+def placed_lines(answers: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """The frozen lines of every order that the last answers stand for."""
+    last = answers.groupBy("seq").agg(F.max("batch").alias("batch"))
+    return order_lines.join(last, ["seq", "batch"]).select("seq", "user_id", "product_id", "price", "quantity").distinct()
+
+
 def cart_state_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Maintain every cart from the command stream; the cart lines after the whole stream."""
     s = Shop(spark, base)
     out = out or new_run_dir(spark, "cart_state_stream")
     run_cart_stream(spark, base, s.products, s.user_carts, out)
-    return current_carts(spark.read.parquet(f"{out}/changes"), s.user_carts)
+    return current_carts(_read(spark, out, "changes", CHANGES), s.user_carts)
+
+
+def order_intake_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Place an order at every checkout of the command stream; the last answer to each after the whole stream."""
+    s = Shop(spark, base)
+    out = out or new_run_dir(spark, "order_intake_stream")
+    run_cart_stream(spark, base, s.products, s.user_carts, out)
+    return latest_answers(_read(spark, out, "answers", ANSWERS))

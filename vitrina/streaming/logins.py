@@ -27,7 +27,7 @@ from vitrina.operators.customers import account_by_phone
 from vitrina.operators.logins import BOT_BELOW, FLAG_BELOW, LOCK_AFTER, RESET_MS
 from vitrina.session import new_run_dir
 from vitrina.sources.tables import Shop
-from vitrina.streaming.common import rows_without_result, run_available, stream_table
+from vitrina.streaming.common import rows_without_result, run_available, stream_table, streamed_table
 
 OUTPUT = "seq long, phone string, verdict string, flagged boolean, final boolean, rev long"
 STATE = "count long, last long, rev long, buffer string"
@@ -129,7 +129,7 @@ def run_lockout_stream(spark: SparkSession, source: str, users: DataFrame, out:
     attempts = stream_table(spark, source, "login_attempts", schemas.LOGIN_ATTEMPTS, files_per_batch)
     writer = lockout_stream(attempts, users).writeStream.format("parquet").option("path", f"{out}/revisions")
     q = run_available(writer, f"{out}/checkpoint")
-    late = rows_without_result(Shop(spark, source).login_attempts, spark.read.parquet(f"{out}/revisions"))
+    late = rows_without_result(streamed_table(spark, source, "login_attempts", schemas.LOGIN_ATTEMPTS), spark.read.parquet(f"{out}/revisions"))
     spark.createDataFrame([(late,)], "dropped_late_rows long").write.mode("append").parquet(f"{out}/metrics")
     return q
 
