@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus_rows import documents
+from vitrina.llm import jaccard_join
 from vitrina.llm.components import connected_components
 from vitrina.llm.embedding_dedup import embedding_groups
-from vitrina.llm.jaccard_join import _tree_pairs, similarity_groups
+from vitrina.llm.jaccard_join import similarity_groups
 
 
 def components(n, links):
@@ -54,6 +55,16 @@ def test_text_groups_equal_all_pairs(spark, words, percent):
     assert sorted(map(tuple, similarity_groups(docs, words, percent).collect()), key=repr) == expected
 
 
+def test_a_group_larger_than_a_tile_keeps_its_links(spark, monkeypatch):
+    """A chain of texts, each similar to its neighbours only, dealt into many tiles."""
+    monkeypatch.setattr(jaccard_join, "TILE", 500)
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(10**9)}" for _ in range(700)]
+    rows = [(1000 - i, " ".join(words[i * 5 : i * 5 + 105])) for i in range(110)] + [(5, " ".join(words[::-1]))]
+    got = {r.doc_id: r.component_id for r in similarity_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 891 for i, _ in rows[:-1]} | {5: 5}
+
+
 def test_text_groups_of_an_empty_table(spark):
     assert similarity_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -62,8 +73,10 @@ def test_tree_finds_every_pair_that_passes_the_bound():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 6, (40, 128))
     counts = np.concatenate([base + (rng.random(base.shape) < 0.03) for _ in range(8)]).astype(np.int32)
-    sizes, root = counts.sum(axis=1).astype(np.int64), np.arange(len(counts))
-    got = {tuple(sorted(p)) for p in zip(*map(np.ndarray.tolist, _tree_pairs(sizes, counts, root, None, 80, False)))}
+    counts = counts[np.argsort(counts.sum(axis=1))]
+    sizes = counts.sum(axis=1).astype(np.int64)
+    levels = jaccard_join.tree(counts, sizes)
+    got = {(i, j) for i in range(len(counts)) for j in jaccard_join.reachable(levels, i, 80)[0].tolist() if j > i}
     expected = {
         (i, j) for i in range(len(counts)) for j in range(i + 1, len(counts))
         if 180 * np.minimum(counts[i], counts[j]).sum() >= 80 * (sizes[i] + sizes[j])

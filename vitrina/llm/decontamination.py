@@ -34,6 +34,7 @@ def benchmark_hits(
     item_id: str = "item_id",
     item_text: str = "text",
     shortest: int = 1,
+    keep: bool = False,
 ) -> DataFrame:
     """``(doc_id, n_words, hits, items)``, one row for each row of ``docs``.
 
@@ -42,21 +43,28 @@ def benchmark_hits(
     of the items that these windows belong to.  An item of fewer than ``window`` words
     is one window; an item of fewer than ``shortest`` words has none.  Null and wordless texts have no words
     and no hits.  Repeated documents each get their row; repeated items count once, and an
-    item with a null id gives hits but is not listed.
+    item with a null id gives hits but is not listed.  No documents give no rows, and no items no hits.
+
+    Other columns are ignored, or with ``keep`` the whole row of ``docs`` follows as ``row``,
+    so that documents can be filtered by their hits without a join.
     """
     items = items.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text")).where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
-    out = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"))
-    id_type = out.schema["doc_id"].dataType.simpleString()
+    carried = {c: f"kept_{i}" for i, c in enumerate(docs.columns) if keep and c not in (id_col, text_col)}
+    out = docs.select(
+        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"), *[F.col(c).alias(n) for c, n in carried.items()]
+    )
+    first = [(f.name, f.dataType.simpleString()) for f in out.schema]
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        kept = ", ".join(f"{c} {t}" for c, t in [("doc_id", id_type), ("text", "string"), ("n_words", "long"), *found])
+        kept = ", ".join(f"{c} {t}" for c, t in [*first, *found])
         found += [(f"hits{block}", _HIT), (f"items{block}", "array<long>")]
         out = out.mapInArrow(_scan(out.sparkSession, rows, window, shortest), f"{kept}, hits{block} {_HIT}, items{block} array<long>")
     joined = {n: reduce(F.concat, [F.col(c) for c, _ in found if c.startswith(n)]) for n in ("hits", "items")}
-    return out.select("doc_id", "n_words", *[F.array_distinct(c).alias(n) for n, c in joined.items()])
+    row = F.struct(*[F.col({id_col: "doc_id", text_col: "text"}.get(c) or carried[c]).alias(c) for c in docs.columns]) if keep else None
+    return out.select("doc_id", "n_words", *[F.array_distinct(c).alias(n) for n, c in joined.items()], *([row.alias("row")] if keep else []))
 
 
 def _scan(spark, rows, window: int, shortest: int):

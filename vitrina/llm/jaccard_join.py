@@ -4,20 +4,18 @@ Documents are points: their shingles are hashed into groups and counted, and the
 the smaller counts of two documents bounds their common shingles from above.  The join
 
 1. folds documents with equal shingle sets into one *node*;
-2. deals nodes into *cells*, one for each of the shingles that come first in a global
-   order.  Two nodes as similar as asked for share at least one cell.  The order puts the
-   most frequent shingles last, so a passage that a third of the corpus repeats opens no
-   cell of its own;
-3. compares each node of a cell with the cell's first node, which settles groups of near
-   copies with one comparison per copy;
-4. compares the nodes of a cell that are still in different components through a packed
-   R-tree over their counts, which drops whole boxes of nodes by the bound: first each
-   node with its most promising partner, which joins most of what belongs together, then
-   all that are still apart;
-5. verifies every surviving pair on the whole shingle sets, built again from the texts:
-   these take less room on the way than their shingles.
-
-No pair as similar as asked for is lost, whatever the sizes of groups and cells.
+2. finds the nodes that can have a partner at all.  Ordered by hash, the first shingles of
+   two similar documents have a certain number in common.  A node goes on only if so many of
+   its first shingles occur in other nodes, too, so a passage that a third of the corpus
+   repeats makes no candidates of the documents around it;
+3. puts nodes that hang together over such shingles into one *cell*, and deals large cells
+   into tiles;
+4. packs the points of a pair of tiles into an R-tree, whose boxes drop most nodes by the
+   bound, and compares the others on their whole shingle sets, but only while they are not
+   yet joined.  So a tile gives fewer links than it has nodes, whatever its pairs.
+
+Nodes that are as similar as asked for always end in one group, whatever the sizes of
+groups and cells.
 """
 
 from __future__ import annotations
@@ -36,14 +34,14 @@ from vitrina.session import materialize
 
 #: Groups that shingles are hashed into: the dimensions of a document's point.
 GROUPS = 128
-#: Counts take two bytes; one that does not fit counts as unbounded, which leaves the pair to the exact comparison.
-FULL = 65_535
-#: Most entries of the list of frequent shingles (1 MB); it steers the cells' sizes, never the result.
-FREQUENT = 65_536
-#: Most nodes of a cell in one tile; larger cells are compared tile by tile in separate tasks.
-TILE = 4_096
+#: About how many shingles one tile holds; larger cells are compared tile by tile in separate tasks.
+TILE = 1_500_000
 #: Children of a box of the R-tree.
 FANOUT = 32
+#: Sets compared at once.
+STRIP = 64
+#: How often nodes without enough shared shingles are left out; each time, others may lose theirs.
+PASSES = 2
 
 
 def similarity_groups(
@@ -56,29 +54,17 @@ def similarity_groups(
     ``words`` words; ``component_id`` is the smallest id reachable over links.  A text of
     fewer words is one shingle.  Null and blank texts have no shingles and link with
     nothing.  Repeated rows stay repeated and link with each other; a null id stays null
-    and never names a component that has another id.  Other columns are ignored.
+    and never names a component that has another id.  An empty table gives no rows.
+    Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    signed = materialize(_signed(docs, words, percent, _frequent(docs, words)), "jaccard-signed")
-    nodes = signed.where("n > 0").dropDuplicates(["node"])
-    cells = nodes.select("node", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key"))
-    shared = (
-        cells.groupBy("key")
-        .agg(F.min(F.struct("node", "n")).alias("first"), F.count(F.lit(1)).alias("size"))
-        .where("size > 1")
-        .select("key", F.col("first.node").alias("anchor"), F.col("first.n").alias("anchor_n"), "size")
-    )
-    members = materialize(cells.join(shared, "key").where("node <> anchor"), "jaccard-cells")
-
-    points = nodes.select("node", "n", "counts")
-    alike = members.where(F.least("n", "anchor_n") * 100 >= F.greatest("n", "anchor_n") * percent)
-    to_anchor = alike.select(F.col("node").alias("a"), F.col("anchor").alias("b")).distinct()
-    first = _verified(_bounded(to_anchor, points, percent), docs, signed, words, percent)
-    links = first
-    for nearest in (True, False):
-        found = connected_components(links, "jaccard-near")
-        links = links.union(_verified(_apart(members, found, points, percent, nearest), docs, signed, words, percent))
+    signed = materialize(_signed(docs, words, percent), "jaccard-signed")
+    cells = signed.select("mark", "n", F.explode("keys").alias("key"))
+    for _ in range(PASSES):
+        cells = materialize(_supported(cells, percent), "jaccard-shared")
+    hanging = connected_components(cells.select(F.col("mark").alias("a"), F.col("first").alias("b")).distinct(), "jaccard-cells")
+    links = materialize(_links(docs, signed, hanging, words, percent), "jaccard-links")
     roots = connected_components(links, "jaccard-groups")
 
     placed = signed.select("doc_id", "n", "node").join(roots, "node", "left")
@@ -89,213 +75,164 @@ def similarity_groups(
     )
 
 
-def _frequent(docs: DataFrame, words: int) -> np.ndarray:
-    """Hashes of the most frequent shingles, the most frequent last.
+def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each document's set size, node (a hash of the whole set), the node's mark and its first shingles.
 
-    Tasks report the shingles that several of their documents share, so the table to
-    sum is small, and only the ``FREQUENT`` first reach the driver.
+    Of equal sets in one task, only one lists its shingles.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch.column("text"), words))
-            key, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
-            often = n >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(key[often].view(np.int64)), pa.array(n[often])], ["key", "n"])
-
-    top = (
-        docs.select("text")
-        .mapInArrow(count, "key long, n long")
-        .groupBy("key")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "key")
-        .limit(FREQUENT)
-        .toPandas()
-    )
-    return top["key"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
-
-
-def _signed(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Each document's set size, node (a hash of the whole set), group counts and cells."""
-    by_hash = np.argsort(frequent)
-    listed = docs.sparkSession.sparkContext.broadcast((frequent[by_hash], by_hash))
-
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rank = listed.value
+        seen: set[bytes] = set()
         for batch in batches:
-            sizes, nodes, counts, keys = [], [], [], []
+            sizes, nodes, keys = [], [], []
             for found in shingle_sets(batch.column("text"), words):
-                n = len(found)
+                n, node = len(found), set_hash(found)
                 sizes.append(n)
-                nodes.append(_set_hash(found))
-                grouped = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                counts.append(np.minimum(grouped, FULL).astype("<u2").tobytes())
-                if n and len(known):
-                    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                    often = known[at] == found
-                    last = found[often][np.argsort(rank[at[often]])]
-                    found = np.concatenate((found[~often], last))
-                keys.append(found[: n - -(-percent * n // 100) + 1].view(np.int64))
+                nodes.append(node)
+                # Of two sets that share o shingles, the first n - o + t of each hold at least t common ones.
+                first = 0 if not n or node in seen else n - -(-percent * n // 100) + max(1, n // 20)
+                keys.append(found[:first].view(np.int64))
+                seen.add(node)
             bounds = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("row"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                    pa.array(counts, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
-                ],
-                ["doc_id", "row", "n", "node", "counts", "keys"],
-            )
-
-    return docs.mapInArrow(sign, "doc_id long, row long, n long, node long, counts binary, keys array<long>")
-
-
-def _set_hash(found: np.ndarray) -> int:
-    """A 64-bit hash of a sorted set of hashes."""
-    with np.errstate(over="ignore"):
-        weights = np.arange(1, 2 * len(found) + 1, 2, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        return int(((found ^ (found >> np.uint64(29))) * weights).sum(dtype=np.uint64))
-
-
-def _points(column) -> np.ndarray:
-    counts = np.frombuffer(b"".join(column), "<u2").reshape(-1, GROUPS).astype(np.int32)
-    counts[counts == FULL] = 1 << 24
-    return counts
+            marks = np.frombuffer(b"".join(nodes), np.int64)[::2] if nodes else np.zeros(0, np.int64)
+            columns = [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(marks)]
+            columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n", "node", "mark", "keys"])
 
+    return docs.mapInArrow(sign, "doc_id long, row long, n long, node binary, mark long, keys array<long>")
 
-def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The ``(a, b)`` pairs whose group counts leave room for enough common shingles."""
 
-    def bound(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            most = np.minimum(_points(f["ca"]), _points(f["cb"])).sum(axis=1)
-            yield f.loc[(100 + percent) * most >= percent * (f["na"] + f["nb"]).to_numpy(), ["a", "b"]]
-
-    sided = pairs
-    for side in "ab":
-        sided = sided.join(points.select(F.col("node").alias(side), F.col("n").alias(f"n{side}"), F.col("counts").alias(f"c{side}")), side)
-    near = sided.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-    return near.mapInPandas(bound, "a long, b long")
-
-
-def _apart(members: DataFrame, found: DataFrame, points: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Pairs that share a cell, lie in different components and pass the bound.
-
-    With ``nearest``, each cell gives every node's most promising partner only.
-    """
-    placed = members.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = materialize(placed.select("key", "node", "root", "size"), "jaccard-placed")
-    mixed = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
-    tiles = F.ceil(F.col("size") / TILE).cast("int")
-    open_cells = (
-        placed.join(mixed, "key")
-        .withColumn("tile", F.pmod("node", tiles).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select("key", "node", "root", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
-        .join(points, "node")
-        .repartition("key", "i", "j")
-        .sortWithinPartitions("key", "i", "j")
+def set_hash(found: np.ndarray) -> bytes:
+    """A 128-bit hash of a sorted set of hashes."""
+    halves = []
+    with np.errstate(over="ignore"):
+        for factor in (0xD6E8FEB86659FD93, 0xA3B195354A39B70D):
+            weights = np.arange(1, 2 * len(found) + 1, 2, dtype=np.uint64) * np.uint64(factor)
+            halves.append(((found ^ (found >> np.uint64(29))) * weights).sum(dtype=np.uint64))
+    return np.array(halves, np.uint64).tobytes()
+
+
+def _supported(cells: DataFrame, percent: int) -> DataFrame:
+    """The shared shingles of nodes that have enough of them, each with the ``first`` node that holds it."""
+    shared = cells.groupBy("key").agg(F.min("mark").alias("first"), F.max("mark").alias("last")).where("first < last")
+    held = cells.select("mark", "n", "key").join(shared.select("key", "first"), "key")
+    # The smallest similar set has percent of the size, and lists its first shingles accordingly.
+    smallest = F.ceil(F.col("n") * percent / 100)
+    enough = held.groupBy("mark", "n").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= F.greatest(F.floor(smallest / 20), F.lit(1)))
+    return held.join(enough.select("mark"), "mark", "left_semi")
+
+
+def _links(docs: DataFrame, signed: DataFrame, hanging: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(a, b)`` nodes that are similar enough; over these links, all similar nodes hang together."""
+    hanging = materialize(hanging.select(F.col("node").alias("mark"), F.col("root").alias("cell")), "jaccard-places")
+    nodes = signed.where("n > 0").select("mark", "node", "n", "row").join(hanging, "mark")
+    nodes = materialize(nodes.groupBy("cell", "node").agg(F.first("n").alias("n"), F.min("row").alias("row")), "jaccard-nodes")
+    tiles = nodes.groupBy("cell").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    dealt = (
+        nodes.join(tiles, "cell")
+        .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("row", "cell", "node", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
     )
+    texts = docs.select("row", "text").join(dealt, "row").repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j", "node")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for cell in _runs(frames, ["key", "i", "j"]):
-            across = cell["i"][0] != cell["j"][0]
-            apart = cell["tile"] if across else None
-            a, b = _tree_pairs(cell["n"], cell["counts"], cell["root"], apart, percent, nearest)
-            if len(a):
-                a, b = cell["node"][a], cell["node"][b]
-                yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-
-    return open_cells.mapInPandas(compare, "a long, b long").distinct()
+        for run in _runs(frames, ["cell", "i", "j"]):
+            sets, at, last = [], [], None
+            for place, found in enumerate(shingle_sets(pa.array(run["text"], pa.large_string()), words)):
+                # A repeated row brings its text twice, and another text could have the same row hash.
+                if run["node"][place] != last and set_hash(found) == run["node"][place]:
+                    last = run["node"][place]
+                    sets.append(found)
+                    at.append(place)
+            across = run["tile"][at] if run["i"][0] != run["j"][0] else None
+            links = joining_links(sets, across, percent)
+            if links:
+                a, b = (run["node"][at][[link[side] for link in links]] for side in (0, 1))
+                yield pd.DataFrame({"a": a, "b": b})
+
+    return texts.mapInPandas(compare, "a binary, b binary")
 
 
 def _runs(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
     """The columns of whole runs of equal ``keys`` from sorted frames, whatever frames they span."""
-    rest = None
+    rest: list[dict[str, np.ndarray]] = []
     for frame in frames:
-        columns = {c: _points(frame[c]) if c == "counts" else frame[c].to_numpy() for c in frame}
-        if rest is not None:
-            columns = {c: np.concatenate((rest[c], v)) for c, v in columns.items()}
-        changes = np.zeros(max(len(columns[keys[0]]) - 1, 0), bool)
+        columns = {c: frame[c].to_numpy() for c in frame}
+        starts = np.zeros(len(frame), bool)
         for k in keys:
-            changes |= columns[k][1:] != columns[k][:-1]
-        start = 0
-        for stop in np.flatnonzero(changes) + 1:
-            yield {c: v[start:stop] for c, v in columns.items()}
-            start = stop
-        rest = {c: v[start:] for c, v in columns.items()}
-    if rest is not None and len(rest[keys[0]]):
-        yield rest
-
-
-def _tree_pairs(
-    sizes: np.ndarray, counts: np.ndarray, root: np.ndarray, tile: np.ndarray | None, percent: int, nearest: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of different roots (and tiles) whose bound on common shingles is high enough.
-
-    Points are packed in order of size into the boxes of an R-tree; each box keeps the
-    largest count of every group and the smallest size below it, which bound all points
-    inside.  With ``nearest``, each point keeps its highest bound only.
+            starts[1:] |= columns[k][1:] != columns[k][:-1]
+            starts[:1] |= bool(rest) and columns[k][:1] != rest[-1][k][-1:]
+        cuts = [0, *np.flatnonzero(starts), len(frame)]
+        for start, stop in zip(cuts, cuts[1:]):
+            if rest and starts[start : start + 1].any():
+                yield {c: np.concatenate([r[c] for r in rest]) for c in columns}
+                rest = []
+            if start < stop:
+                rest.append({c: v[start:stop] for c, v in columns.items()})
+    if rest:
+        yield {c: np.concatenate([r[c] for r in rest]) for c in rest[0]}
+
+
+def joining_links(sets: list[np.ndarray], tile: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
+    """Index pairs of similar sets that join all sets which hang together, fewer than there are sets.
+
+    With ``tile``, only sets of different tiles are compared.
     """
+    if len(sets) < 2:
+        return []
+    sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
-    levels = [(counts[order], sizes[order])]
-    root, tile = root[order], None if tile is None else tile[order]
+    sizes, sets = sizes[order], [sets[i] for i in order]
+    tile = None if tile is None else tile[order]
+    counts = np.stack([np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets]).astype(np.int32)
+    levels = tree(counts, sizes)
+    # Numbered shingles tell in one look which of them a set holds.
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sets = np.split(numbers, np.cumsum(sizes)[:-1])
+    mine, root, links = np.zeros(len(numbers), bool), np.arange(len(sets)), []
+    for k in range(len(sets) - 1):
+        near, bound = reachable(levels, k, percent)
+        apart = (near > k) & (root[near] != root[k]) & (True if tile is None else tile[near] != tile[k])
+        near = near[apart][np.argsort(-bound[apart], kind="stable")]
+        mine[sets[k]] = True
+        while len(near):
+            strip, near = near[:STRIP], near[STRIP:]
+            common = np.add.reduceat(mine[np.concatenate([sets[i] for i in strip])], np.cumsum(sizes[strip]) - sizes[strip], dtype=np.int64)
+            for i in strip[(100 + percent) * common >= percent * (sizes[strip] + sizes[k])]:
+                if root[i] != root[k]:
+                    links.append((int(order[k]), int(order[i])))
+                    root[root == root[i]] = root[k]
+            near = near[root[near] != root[k]]
+        mine[sets[k]] = False
+    return links
+
+
+def tree(counts: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The levels of an R-tree over points in order of size, from the points up.
+
+    Each box keeps the largest count of every group and the smallest size below it, which
+    bound all points inside.
+    """
+    levels = [(counts, sizes)]
     while len(levels[-1][1]) > FANOUT:
         top, low = levels[-1]
         cuts = np.arange(0, len(low), FANOUT)
         levels.append((np.maximum.reduceat(top, cuts), np.minimum.reduceat(low, cuts)))
-    left, right = [], []
-    best, partner = np.zeros(len(order)), np.full(len(order), -1)
-    for k in range(len(order) - 1):
-        at = np.arange(k + 1 if len(levels) == 1 else 0, len(levels[-1][1]))
-        for level in range(len(levels) - 1, -1, -1):
-            top, low = levels[level]
-            if not level:
-                at = at[(at > k) & (root[at] != root[k]) & (True if tile is None else tile[at] != tile[k])]
-            most = np.minimum(top[at], counts[order[k]]).sum(axis=1)
-            total = low[at] + sizes[order[k]]
-            high = (100 + percent) * most >= percent * total
-            at = at[high]
-            if level:
-                at = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-                at = at[at < len(levels[level - 1][1])]
-        if nearest and len(at):
-            share = (most / total)[high]
-            closer = share > best[at]
-            best[at[closer]], partner[at[closer]] = share[closer], k
-            if share.max() > best[k]:
-                best[k], partner[k] = share.max(), at[share.argmax()]
-        elif len(at):
-            left.append(np.full(len(at), k))
-            right.append(at)
-    if nearest:
-        left, right = [np.flatnonzero(partner >= 0)], [partner[partner >= 0]]
-    return (order[np.concatenate(left)], order[np.concatenate(right)]) if left else (order[:0], order[:0])
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough on their whole shingle sets."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first, at = np.unique(batch.column("b").to_numpy(), return_index=True, return_inverse=True)
-            others = list(shingle_sets(batch.column("text_b").take(pa.array(first)), words))
-            similar = []
-            for mine, i in zip(shingle_sets(batch.column("text_a"), words), at):
-                common = len(np.intersect1d(mine, others[i], assume_unique=True))
-                similar.append(common * (100 + percent) >= (len(mine) + len(others[i])) * percent)
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    pairs = materialize(pairs, "jaccard-pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sources = signed.where("n > 0").groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node")
-    # Written first, so that Spark knows its size and moves no other texts where it is small.
-    sources = materialize(sources, "jaccard-sources")
-    texts = docs.select("row", "text").join(sources, "row").dropDuplicates(["row"])
-    texts = materialize(texts.select("node", "text"), "jaccard-texts")
-    for side in "ab":
-        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return materialize(pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "jaccard-links")
+    return levels
+
+
+def reachable(levels: list[tuple[np.ndarray, np.ndarray]], k: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points whose bound on common shingles with point ``k`` is high enough, and the bounds as a share of both sizes."""
+    point, size = levels[0][0][k], levels[0][1][k]
+    at = np.arange(len(levels[-1][1]))
+    for level in range(len(levels) - 1, -1, -1):
+        top, low = levels[level]
+        most, total = np.minimum(top[at], point).sum(axis=1), low[at] + size
+        high = (100 + percent) * most >= percent * total
+        at, bound = at[high], (most / total)[high]
+        if level:
+            at = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+            at = at[at < len(levels[level - 1][1])]
+    return at, bound
