@@ -31,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word passage of a benchmark item; shorter items, such as a one-word answer, prove nothing."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = decontamination.benchmark_hits(docs, items, window=10, shortest=10).where(F.size("hits") > 0).select(F.col("doc_id").alias("__hit")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["__hit"]), "left_anti")
+    read = decontamination.benchmark_hits(docs, items, window=10, shortest=10, keep=True)
+    return read.where(F.size("hits") == 0).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' places in sequences of at most 2048 tokens, with a checksum of each piece's ids."""
-    pieces = packing.token_pieces(docs, capacity=2048).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces, capacity=2048)
+    """The documents' token ids and their places in sequences of at most 2048 tokens."""
+    return packing.pack(packing.token_pieces(docs, capacity=2048), capacity=2048)
 
 
 STAGES = [
