@@ -6,10 +6,11 @@ the smaller counts of two documents bounds their common shingles from above.  Th
 1. folds documents with equal shingle sets into one *node*;
 2. finds the nodes that can have a partner at all.  Ordered by hash, the first shingles of
    two similar documents have a certain number in common.  A node goes on only if so many of
-   its first shingles occur in other nodes, too, so a passage that a third of the corpus
-   repeats makes no candidates of the documents around it;
-3. puts nodes that hang together over such shingles into one *cell*, and deals large cells
-   into tiles;
+   its first shingles occur elsewhere, too.  That is asked twice: of a few shingles of every
+   document, then of many shingles of the documents left;
+3. puts nodes that hang together over such shingles into one *cell*.  A node leaves out its
+   most frequent ones, as many as a partner must share, less one.  So passages that a third of the
+   corpus repeats don't join the documents around them.  Large cells are dealt into tiles;
 4. packs the points of a pair of tiles into an R-tree, whose boxes drop most nodes by the
    bound, and compares the others on their whole shingle sets, but only while they are not
    yet joined.  So a tile gives fewer links than it has nodes, whatever its pairs.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.components import connected_components
@@ -40,8 +41,8 @@ TILE = 1_500_000
 FANOUT = 32
 #: Sets compared at once.
 STRIP = 64
-#: How often nodes without enough shared shingles are left out; each time, others may lose theirs.
-PASSES = 2
+#: Shingles to look at, as shares of a set, beyond those that the first common one may hide behind: first of all documents, then of those left.
+FEW, MANY = 0.05, 0.25
 
 
 def similarity_groups(
@@ -59,12 +60,13 @@ def similarity_groups(
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    signed = materialize(_signed(docs, words, percent), "jaccard-signed")
-    cells = signed.select("mark", "n", F.explode("keys").alias("key"))
-    for _ in range(PASSES):
-        cells = materialize(_supported(cells, percent), "jaccard-shared")
-    hanging = connected_components(cells.select(F.col("mark").alias("a"), F.col("first").alias("b")).distinct(), "jaccard-cells")
-    links = materialize(_links(docs, signed, hanging, words, percent), "jaccard-links")
+    signed = materialize(_signed(docs, words, percent, FEW), "jaccard-signed")
+    left = _recurring(signed).groupBy("mark", "n").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= _asked(percent, FEW))
+    nodes = signed.join(left.select("mark"), "mark").groupBy("node").agg(F.min("row").alias("row"))
+    texts = materialize(docs.join(materialize(nodes, "jaccard-left"), "row").dropDuplicates(["node"]).drop("node"), "jaccard-texts")
+    nodes = materialize(_signed(texts, words, percent, MANY), "jaccard-nodes")
+    cells = connected_components(_hanging(_recurring(nodes), percent), "jaccard-cells")
+    links = materialize(_links(texts, nodes, cells, words, percent), "jaccard-links")
     roots = connected_components(links, "jaccard-groups")
 
     placed = signed.select("doc_id", "n", "node").join(roots, "node", "left")
@@ -75,7 +77,7 @@ def similarity_groups(
     )
 
 
-def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _signed(docs: DataFrame, words: int, percent: int, share: float) -> DataFrame:
     """Each document's set size, node (a hash of the whole set), the node's mark and its first shingles.
 
     Of equal sets in one task, only one lists its shingles.
@@ -90,7 +92,7 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(n)
                 nodes.append(node)
                 # Of two sets that share o shingles, the first n - o + t of each hold at least t common ones.
-                first = 0 if not n or node in seen else n - -(-percent * n // 100) + max(1, n // 20)
+                first = 0 if not n or node in seen else n - -(-percent * n // 100) + max(1, int(n * share))
                 keys.append(found[:first].view(np.int64))
                 seen.add(node)
             bounds = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
@@ -113,37 +115,47 @@ def set_hash(found: np.ndarray) -> bytes:
     return np.array(halves, np.uint64).tobytes()
 
 
-def _supported(cells: DataFrame, percent: int) -> DataFrame:
-    """The shared shingles of nodes that have enough of them, each with the ``first`` node that holds it."""
-    shared = cells.groupBy("key").agg(F.min("mark").alias("first"), F.max("mark").alias("last")).where("first < last")
-    held = cells.select("mark", "n", "key").join(shared.select("key", "first"), "key")
-    # The smallest similar set has percent of the size, and lists its first shingles accordingly.
-    smallest = F.ceil(F.col("n") * percent / 100)
-    enough = held.groupBy("mark", "n").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= F.greatest(F.floor(smallest / 20), F.lit(1)))
-    return held.join(enough.select("mark"), "mark", "left_semi")
+def _asked(percent: int, share: float) -> Column:
+    """How many of its first shingles a node of ``n`` shares with any partner, the smallest possible one included."""
+    return F.greatest(F.floor(F.ceil(F.col("n") * percent / 100) * share), F.lit(1))
 
 
-def _links(docs: DataFrame, signed: DataFrame, hanging: DataFrame, words: int, percent: int) -> DataFrame:
+def _recurring(signed: DataFrame) -> DataFrame:
+    """``(mark, n, key, often)``: the first shingles that are listed more than once."""
+    keys = signed.select("mark", "n", F.explode("keys").alias("key"))
+    often = keys.groupBy("key").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    return keys.join(often, "key")
+
+
+def _hanging(shared: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)`` nodes that share one of their rarer shingles: each node with the first that has it."""
+    node = Window.partitionBy("mark")
+    place = F.row_number().over(node.orderBy("often", "key"))
+    rare = shared.select("mark", "n", "key", F.count(F.lit(1)).over(node).alias("found"), place.alias("place"))
+    rare = materialize(rare.where(F.col("place") <= F.col("found") - _asked(percent, MANY) + 1).select("mark", "key"), "jaccard-rare")
+    first = rare.groupBy("key").agg(F.min("mark").alias("first"), F.max("mark").alias("last")).where("first < last")
+    return rare.join(first, "key").select(F.col("mark").alias("a"), F.col("first").alias("b")).distinct()
+
+
+def _links(texts: DataFrame, nodes: DataFrame, cells: DataFrame, words: int, percent: int) -> DataFrame:
     """``(a, b)`` nodes that are similar enough; over these links, all similar nodes hang together."""
-    hanging = materialize(hanging.select(F.col("node").alias("mark"), F.col("root").alias("cell")), "jaccard-places")
-    nodes = signed.where("n > 0").select("mark", "node", "n", "row").join(hanging, "mark")
-    nodes = materialize(nodes.groupBy("cell", "node").agg(F.first("n").alias("n"), F.min("row").alias("row")), "jaccard-nodes")
-    tiles = nodes.groupBy("cell").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    nodes = nodes.select("row", "n", "node", "mark").join(cells.select(F.col("node").alias("mark"), F.col("root").alias("cell")), "mark")
+    nodes = materialize(nodes, "jaccard-places")
+    tiles = nodes.groupBy("cell").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"))
     dealt = (
         nodes.join(tiles, "cell")
         .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select("row", "cell", "node", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
     )
-    texts = docs.select("row", "text").join(dealt, "row").repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j", "node")
+    texts = texts.select("row", "text").join(dealt, "row").repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j", "node")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in _runs(frames, ["cell", "i", "j"]):
-            sets, at, last = [], [], None
+            sets, at = [], []
             for place, found in enumerate(shingle_sets(pa.array(run["text"], pa.large_string()), words)):
-                # A repeated row brings its text twice, and another text could have the same row hash.
-                if run["node"][place] != last and set_hash(found) == run["node"][place]:
-                    last = run["node"][place]
+                # Another text could have the same row hash.
+                if set_hash(found) == run["node"][place]:
                     sets.append(found)
                     at.append(place)
             across = run["tile"][at] if run["i"][0] != run["j"][0] else None
