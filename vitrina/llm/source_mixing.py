@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from vitrina.session import materialize
 
 #: About how many documents are settled together.
-BLOCK = 20_000
+BLOCK = 2_000
 #: Untouched documents that a block passes on as small change.
 CHANGE = 64
 _OPEN = "source_no long, doc_id {id}, size long, n long, whole int, part double, done boolean"
