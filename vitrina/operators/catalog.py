@@ -190,8 +190,29 @@ def _facet_rank(df: DataFrame, by: list[str]) -> DataFrame:
     return ranked.drop("__k")
 
 
+def changed_summary(summary: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """A saved ``facet_summary`` after some products changed: ``before`` holds them as they were, ``after`` as they are.
+
+    Only these products are counted; new ones appear in ``after`` alone.
+    """
+    gone = facet_summary(before).withColumn("product_count", -F.col("product_count"))
+    every = summary.unionByName(gone).unionByName(facet_summary(after))
+    return every.groupBy(*FACETS).agg(F.sum("product_count").alias("product_count")).filter("product_count > 0")
+
+
+def facet_counts_from(requests: DataFrame, summary: DataFrame) -> DataFrame:
+    """``facet_counts_for`` from a saved ``facet_summary``, without the products; values are in lower case."""
+    columns = [F.col(f).alias(lower_key(f)) for f in FACETS] + [F.col(f).alias(f"min_{f}") for f in FACETS]
+    return _facet_counts(requests, summary.select(*columns, F.col("product_count").alias("n")))
+
+
 def facet_counts_for(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Facet values and counts left under every other active filter, for every request (``seq``).
+    """Facet values and counts left under every other active filter, for every request (``seq``)."""
+    return _facet_counts(requests, _summary_with_display(products))
+
+
+def _facet_counts(requests: DataFrame, summary: DataFrame) -> DataFrame:
+    """Facet values and counts for every request, from product counts per combination of facet values.
 
     Each filter set's five leave-one-out sets are deduplicated and matched against
     the facet summary (one row per distinct facet combination), not the products.
@@ -211,7 +232,6 @@ def facet_counts_for(requests: DataFrame, products: DataFrame) -> DataFrame:
     ).drop(*[lower_key(f) for f in FACETS]))
     loo = materialize(loo, "facet_leave_one_out")
     loo_sets = loo.select("fs_key", "fs_mask", "facet", *[lower_key(f) for f in FACETS]).distinct()
-    summary = _summary_with_display(products)
     matched = match_filter_sets(loo_sets, summary, ["facet"])
     value_lc = F.coalesce(*[F.when(F.col("facet") == f, F.col(lower_key(f))) for f in FACETS])
     value_min = F.coalesce(*[F.when(F.col("facet") == f, F.col(f"min_{f}")) for f in FACETS])

@@ -79,9 +79,9 @@ def signup_decisions(signups: DataFrame, users: DataFrame) -> DataFrame:
     return d.select("seq", "ts", reason.alias("reason"), "phone", F.col("name_ok").alias("name"))
 
 
-def new_customers(decisions: DataFrame, users: DataFrame) -> DataFrame:
-    """Accepted sign-ups as customers, with their ``seq``; new ids follow the largest existing one without gaps, in seq order."""
-    top = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+def new_customers(decisions: DataFrame, users: DataFrame, above: int | None = None) -> DataFrame:
+    """Accepted sign-ups as customers, with their ``seq``; new ids follow ``above``, or else the largest existing one, without gaps, in seq order."""
+    top = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] if above is None else above
     accepted = dense_rank(decisions.filter(F.col("reason").isNull()), "seq", "rank")
     return accepted.select(
         (F.lit(top) + F.col("rank")).alias("id"), "seq", "phone", "name", F.lit(False).alias("is_admin"), F.col("ts").alias("created_at")
@@ -104,3 +104,35 @@ def canonical_phone_collisions(users: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("user_count"), F.min("id").alias("kept_user_id"),
              F.array_sort(F.collect_list("id")).alias("user_ids"))
     )
+
+
+def duplicate_accounts(users: DataFrame) -> DataFrame:
+    """``(user_id, kept_user_id)`` of every account whose phone a lower account has, too.
+
+    Phones are compared in canonical form; one without a digit is nobody's.
+    """
+    phone = canonical_phone(F.col("phone"))
+    keyed = users.select(F.col("id").alias("user_id"), phone.alias("phone")).filter(F.col("phone").rlike("[0-9]"))
+    kept = keyed.groupBy("phone").agg(F.min("user_id").alias("kept_user_id"))
+    return keyed.join(kept, "phone").filter("user_id <> kept_user_id").select("user_id", "kept_user_id")
+
+
+def merge_carts(carts: DataFrame, products: DataFrame, duplicates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Carts after the lines of ``duplicates`` moved to the accounts kept: (next carts, moved lines with whether each ``counts``).
+
+    Lines are moved one account after the other, and each sum is capped at the stock.  As
+    quantities are positive, that is the capped sum of all of them.  Lines of products that are
+    missing or out of stock are dropped.
+    """
+    stock = products.filter("stock_quantity > 0").select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("stock"))
+    moved = carts.join(duplicates, "user_id").join(stock, "product_id", "left").withColumn("counts", F.col("stock").isNotNull())
+    added = moved.filter("counts").groupBy(F.col("kept_user_id").alias("user_id"), "product_id").agg(
+        F.sum("quantity").alias("added"), F.first("stock").alias("stock"),
+        F.min("created_at").alias("first_at"), F.max("updated_at").alias("last_at"),
+    )
+    kept = carts.join(duplicates, "user_id", "left_anti").join(added, ["user_id", "product_id"], "full_outer")
+    total = F.least(F.coalesce("quantity", F.lit(0)) + F.col("added"), F.col("stock"))
+    return kept.select(
+        "user_id", "product_id", F.coalesce(total, "quantity").cast("int").alias("quantity"),
+        F.coalesce("created_at", "first_at").alias("created_at"), F.greatest("updated_at", "last_at").alias("updated_at"),
+    ), moved.select("user_id", "counts")

@@ -140,15 +140,16 @@ def run_checkout(spark: SparkSession, base: str, out: str | None = None) -> Data
     return written["accepted"].select("seq", "user_id", "total_price", "line_count", "total_quantity", "created_at")
 
 
-def place_orders(order_headers: DataFrame, order_items: DataFrame, headers: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def place_orders(order_headers: DataFrame, order_items: DataFrame, headers: DataFrame, lines: DataFrame,
+                 above: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Both order tables with the new orders appended.
 
     ``headers`` holds one row per accepted checkout and ``lines`` what it takes, both with
-    its ``seq``.  New ids lie above every existing one: checkouts are ranked by seq in range
+    its ``seq``.  New ids lie above every existing one, and those of orders above ``above``, if given: checkouts are ranked by seq in range
     blocks, not in a single task, and a checkout's lines are numbered by product.
     """
     ranked = dense_rank(headers, "seq", "rank")
-    bounds = order_headers.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    bounds = order_headers.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] if above is None else above
     line_bound = order_items.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     width = headers.agg(F.max("line_count")).first()[0] or 1
     new_orders = ranked.select(
@@ -163,24 +164,19 @@ def place_orders(order_headers: DataFrame, order_items: DataFrame, headers: Data
     return order_headers.unionByName(new_orders), order_items.unionByName(new_items)
 
 
-def orders_from_cart_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def orders_from_cart_log(spark: SparkSession, base: str | Shop, out: str | None = None, above: int | None = None) -> DataFrame:
     """Replay the whole cart log and place an order at every checkout, from the cart as it stands then.
 
     One row per checkout: accepted with the order's totals, or rejected because the cart held
     no existing product.  Also writes both order tables with the new orders, the final carts
-    and a verdict per command.
+    and a verdict per command.  New order ids follow the largest existing one, or ``above``.
     """
-    s = Shop(spark, base)
-    return orders_from_log(s.user_carts, s.products, s.cart_events, s.order_headers, s.order_items, out or new_run_dir(spark, "cart_log_orders"))
-
-
-def orders_from_log(carts: DataFrame, products: DataFrame, events: DataFrame, order_headers: DataFrame, order_items: DataFrame, out: str) -> DataFrame:
-    """``orders_from_cart_log`` over given tables; everything is written below ``out``."""
-    done = ops.replay(carts, products, ops.commands_of(events, ops.ALL_OPS))
-    lines = materialize(ops.priced(done.order_lines, products), "log_order_lines")
+    s = Shop.of(spark, base)
+    done = ops.replay(s.user_carts, s.products, ops.commands_of(s.cart_events, ops.ALL_OPS))
+    lines = materialize(ops.priced(done.order_lines, s.products), "log_order_lines")
     headers = materialize(ops.order_totals(lines), "log_order_headers")
-    orders, items = place_orders(order_headers, order_items, headers, lines)
-    written = write_outputs(out, {
+    orders, items = place_orders(s.order_headers, s.order_items, headers, lines, above)
+    written = write_outputs(out or new_run_dir(spark, "cart_log_orders"), {
         "order_headers": orders, "order_items": items, "user_carts": done.carts.select(*schemas.USER_CARTS.fieldNames()),
         "verdicts": done.verdicts,
     })

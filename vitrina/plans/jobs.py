@@ -48,9 +48,9 @@ FROM docs
 """
 
 
-def refresh_featured_slots(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def refresh_featured_slots(spark: SparkSession, base: str | Shop, out: str | None = None) -> DataFrame:
     """Apply allowed admin slot assignments (the last applicable wins) and return the resulting slots."""
-    s = Shop(spark, base)
+    s = Shop.of(spark, base)
     reqs = s.api_requests.filter(F.col("route") == "PUT /api/best-offers")
     labels = cust.audit_access(reqs, s.users)
     log = reqs.join(labels, "seq").select(
@@ -120,9 +120,9 @@ FROM v LEFT JOIN f ON f.order_id = v.order_id
 """
 
 
-def apply_order_status_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def apply_order_status_log(spark: SparkSession, base: str | Shop, out: str | None = None) -> DataFrame:
     """Apply allowed admin status changes and write the next order table."""
-    s = Shop(spark, base)
+    s = Shop.of(spark, base)
     allowed = cust.allowed_requests(s.api_requests, s.users, qual.STATUS_ROUTE)
     d = _status_decisions(s, allowed)
     out = _out(spark, out, "order_status_log")
@@ -143,11 +143,14 @@ FROM order_headers o LEFT JOIN fin ON fin.order_id = o.id
 """
 
 
-def register_signups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Register valid sign-ups with new canonical phones; write the next users table and the rejects."""
-    s = Shop(spark, base)
+def register_signups(spark: SparkSession, base: str | Shop, out: str | None = None, above: int | None = None) -> DataFrame:
+    """Register valid sign-ups with new canonical phones; write the next users table and the rejects.
+
+    New ids follow the largest existing one, or ``above``.
+    """
+    s = Shop.of(spark, base)
     d = materialize(cust.signup_decisions(s.signups, s.users), "signup_decisions")
-    accepted = cust.new_customers(d, s.users)
+    accepted = cust.new_customers(d, s.users, above)
     out = _out(spark, out, "signups")
     write_new(s.users.unionByName(accepted.drop("seq")), f"{out}/users")
     write_new(d.filter(F.col("reason").isNotNull()).select("seq", "ts", "reason", "phone"), f"{out}/rejected")
@@ -181,10 +184,13 @@ def replace_products(spark: SparkSession, base: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/replaced").select("product_id", *qual.FEED_FIELDS)
 
 
-def import_product_feed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Validate the whole feed, create and replace products, write the next catalog; outcome per seq."""
-    s = Shop(spark, base)
-    o = fd.feed_outcomes(s.product_feed, s.products)
+def import_product_feed(spark: SparkSession, base: str | Shop, out: str | None = None, above: int | None = None) -> DataFrame:
+    """Validate the whole feed, create and replace products, write the next catalog; outcome per seq.
+
+    New ids follow the largest existing one, or ``above``.
+    """
+    s = Shop.of(spark, base)
+    o = fd.feed_outcomes(s.product_feed, s.products, above)
     out = _out(spark, out, "import_product_feed")
     nxt_products, nxt_images = fd.next_catalog(s.products, s.product_images, o)
     write_new(o.select("seq", "ts", "outcome", "reason", "product_id", "final"), f"{out}/outcomes")
@@ -205,7 +211,7 @@ def load_shop_tables(spark: SparkSession, base: str, out: str | None = None) ->
         write_new(rejected, f"{out}/quarantine/{name}")
         counts.append((name, f"{out}/clean/{name}", f"{out}/quarantine/{name}"))
     parts = [
-        spark.read.parquet(base.rstrip("/") + f"/{name}.parquet").agg(F.count(F.lit(1)).alias("rows_read"))
+        read_table(spark, base, name).agg(F.count(F.lit(1)).alias("rows_read"))
         .select(F.lit(name).alias("table_name"), "rows_read")
         .join(spark.read.parquet(c).agg(F.count(F.lit(1)).alias("rows_written")).withColumn("table_name", F.lit(name)), "table_name")
         .join(spark.read.parquet(r).agg(F.count(F.lit(1)).alias("rows_rejected")).withColumn("table_name", F.lit(name)), "table_name")

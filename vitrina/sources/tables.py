@@ -21,11 +21,23 @@ class Shop:
     pushes filters into each scan.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, moved: dict[str, str] | None = None):
         self.spark = spark
         self.base = base
+        self.moved = moved or {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, base: str | Shop) -> Shop:
+        """The shop in a folder; a shop is returned as it is."""
+        return base if isinstance(base, Shop) else cls(spark, base)
+
+    def after(self, out: str, *names: str) -> Shop:
+        """This shop with the named tables as a job left them in ``out/<name>``."""
+        return Shop(self.spark, self.base, self.moved | {name: f"{out}/{name}" for name in names})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.moved:
+            return self.spark.read.schema(schemas.TABLES[name]).parquet(self.moved[name])
         return read_table(self.spark, self.base, name)
 
     @cached_property
