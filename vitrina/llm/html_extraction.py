@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from vitrina.session import materialize
 
-#: Comments, declarations and tags; quoted attribute values may hold ``>``.
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Comments, declarations and tags; quoted attribute values may hold ``>``.  What is not closed goes on to the end, so no part is read twice.
+_TAG = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*(?:\"|$)|'[^']*(?:'|$))?)*)(?:>|$)", re.S
+)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe template".split())
@@ -34,6 +36,8 @@ BLOCKS = frozenset(
 )
 #: Blocks that the start of any block ends.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+#: Elements within each other beyond which further ones are read as part of the last, as in pages that close none.
+DEEPEST = 128
 #: Fewest different pages of a host that tell its template from its articles; below, names alone mark surroundings.
 ENOUGH = 5
 #: Elements, and words of class, id and role, that mark what surrounds an article.
@@ -51,7 +55,8 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     ``text`` is the article without what surrounds it: character references are decoded,
     white space within a block is one space, and blocks are joined by line ends.  It is
     empty for null and empty pages.  Pages without a host share the template of such
-    pages; a page that lacks its host's slot is extracted by itself.  Repeated rows repeat.
+    pages; a page that lacks its host's slot is extracted by itself.  Repeated rows repeat, and
+    an empty table gives no rows.  Other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
@@ -146,11 +151,15 @@ def _walk(content: str, known: frozenset[str] | None = None) -> Iterator[tuple[s
                 stack.pop()
             if name == "hr":
                 continue
+            if len(stack) > DEEPEST:
+                continue
             marks = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(tag[3])}
             hint = name not in ("html", "body", "article", "main") and any(map(_AROUND_NAME.search, marks.values()))
             label = name + "".join(f".{m}" for m in marks.get("class", "").split()[:1] if not re.search(r"\d", m))
             path = f"{stack[-1][1]}/{label}" + (f"#{marks.get('id', '')}!" if hint else "")
-            around = stack[-1][2] or name in AROUND or (hint and (known is None or path in known))
+            # An article's own header holds its headline, not the page's.
+            heads = name == "header" and re.search(r"/(article|main)\b", stack[-1][1]) is not None
+            around = stack[-1][2] or (name in AROUND and not heads) or (hint and (known is None or path in known))
             stack.append((name, path, around))
             yield stack[-1][1], "", around, True
 
@@ -187,6 +196,10 @@ def _tokens(content: str) -> dict[str, list[int]]:
     return {path: counts for path, counts in found.items() if counts[0]}
 
 
+def _heading(path: str) -> bool:
+    return re.search(r"/h[1-6][^/]*$", path) is not None
+
+
 def _beside(path: str, slot: str) -> bool:
     """Whether a heading or paragraph stands beside the slot or one of its ancestors, not in a container of its own."""
     parent, _, label = path.rpartition("/")
@@ -196,9 +209,13 @@ def _beside(path: str, slot: str) -> bool:
 def _text(content: str | None, slot: str | None, repeated: frozenset[str] = frozenset(), known: frozenset[str] | None = None) -> str:
     """The blocks of text in and beside ``slot``, or the page's own article, or in the whole body if it has neither."""
     opened, blocks = _blocks(content or "", known)
-    blocks = [(path, line) for path, line in blocks if not repeated or _text_token(path, line) not in repeated]
+    marked = [(path, line, bool(repeated) and _text_token(path, line) in repeated) for path, line in blocks]
     own = next((p for p in opened if re.search(r"/(article|main)[^/]*$", p)), None)
     for inside in (slot, own):
-        if inside and any(path == inside or path.startswith(f"{inside}/") for path, _ in blocks):
-            return "\n".join(line for path, line in blocks if path == inside or path.startswith(f"{inside}/") or _beside(path, inside))
-    return "\n".join(line for _, line in blocks)
+        within = [path == inside or path.startswith(f"{inside}/") for path, _ in blocks] if inside else []
+        if any(w and not old for w, (_, _, old) in zip(within, marked)):
+            # Articles of one kind share headings, such as "Ingredients", which belong to each of them.
+            return "\n".join(
+                line for w, (path, line, old) in zip(within, marked) if (w and (not old or _heading(path))) or (not w and not old and _beside(path, inside))
+            )
+    return "\n".join(line for _, line, old in marked if not old)

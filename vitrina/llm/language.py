@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.letters import letter_words
 
-#: Most labelled documents of each language that the models learn from, and most different words of all languages together.
+#: Most labelled documents of each language that the models learn from, and most different words of each, the most frequent first.
 SAMPLE = 4_000
-WORDS = 200_000
+WORDS = 50_000
 #: Longest part of a word that is scored at once; longer words are scored in parts of this length.
 PART = 24
 #: The share of a language's probability that is left for characters outside the vocabulary.
@@ -103,9 +103,13 @@ class LanguageModel:
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """``docs`` with ``lang_pred`` and ``score``, its probability among the learned languages.
 
-        A text that is null or has no letter is ``und`` with score 0.  The whole text counts,
-        and no other column is read.
+        A text that is null or has no letter is ``und`` with score 0, and so is every text if
+        no language was learned.  The whole text counts, and no other column is read; columns
+        called ``lang_pred`` or ``score`` are replaced.
         """
+        docs = docs.drop("lang_pred", "score")
+        if not self.languages:
+            return docs.select("*", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
         shared = docs.sparkSession.sparkContext.broadcast((self.languages, self.chance))
         model_file = self.model_file
 
@@ -142,8 +146,8 @@ class LanguageModel:
 def fit(labelled: DataFrame, model_file: str | None = None, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE, rounds: int = 4) -> LanguageModel:
     """Learn each language's piece probabilities from ``labelled`` documents, at most about ``sample`` of each language.
 
-    The most frequent words of every language count; where there are too many in all, each
-    language gives equally many, so that a rare one is learned as well as a common one.
+    The most frequent words of every language count, as many of each, so that a language is
+    learned alike whatever others there are.
 
     ``model_file`` is the vocabulary (by default ``piece_bpe_32k.model`` in
     ``$TOKENIZER_DIR``), at a path that every executor reaches; it is used as it is.
@@ -156,10 +160,10 @@ def fit(labelled: DataFrame, model_file: str | None = None, text_col: str = "tex
     words = rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
     counts = words.groupBy("lang", "word").count()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    counts = counts.withColumn("place", place).where(F.col("place") <= WORDS).orderBy("place", "lang").limit(WORDS).drop("place").toPandas()
+    counts = counts.withColumn("place", place).where(F.col("place") <= WORDS).drop("place").orderBy("lang", "word").toPandas()
     languages = sorted(counts["lang"].unique())
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(model_file, [], np.zeros((0, 0)))
     parts = counts.assign(word=counts["word"].map(_parts)).explode("word")
     table = parts.pivot_table(index="word", columns="lang", values="count", aggfunc="sum", fill_value=0)[languages]
     table = table.iloc[np.argsort(table.index.str.len(), kind="stable")]

@@ -33,16 +33,20 @@ STEMS = range(4, 9)
 
 
 class ToxicityModel:
-    """A lexicon, trees and a calibration; made by :func:`fit`."""
+    """A lexicon, trees and a calibration; made by :func:`fit`.  Without trees, every text has the score ``share``."""
 
-    def __init__(self, lexicon: dict[str, float], trees, calibration):
-        self.lexicon, self.trees, self.calibration = lexicon, trees, calibration
+    def __init__(self, lexicon: dict[str, float], trees=None, calibration=None, share: float = 0.0):
+        self.lexicon, self.trees, self.calibration, self.share = lexicon, trees, calibration, share
 
     def score(self, docs: DataFrame, text_col: str = "text", name: str = "score") -> DataFrame:
         """``docs`` with ``name``, the probability from 0 to 1 that a document is toxic.
 
-        Null and empty texts are scored like any text without words.  No other column is read.
+        Null and empty texts are scored like any text without words.  No other column is read;
+        one called ``name`` is replaced.
         """
+        docs = docs.drop(name)
+        if self.trees is None:
+            return docs.withColumn(name, F.lit(self.share))
         margins = self.trees.transform(docs.withColumn("__features", features(self.lexicon)(text_col)))
         scored = self.calibration.transform(margins.withColumn("__margin", _margin()))
         return scored.select(*[docs[c] for c in docs.columns], F.least(F.greatest("__score", F.lit(0.0)), F.lit(1.0)).alias(name))
@@ -52,7 +56,8 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", i
     """Learn from ``labelled`` documents, at most about ``sample`` of them; rows with a null text or label are left out.
 
     The lexicon, the trees and the calibration each learn from their own part, so that
-    none trusts what another has seen.  Both labels must occur.
+    none trusts what another has seen.  Where the trees would see only one label, or nothing is
+    left for the calibration, the model gives every text the share of toxic documents.
     """
     rows = labelled.select(F.xxhash64(id_col).alias("h"), F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
     rows = rows.where("text is not null and label is not null")
@@ -63,6 +68,10 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", i
     lexicon = learn_lexicon(rows.where("part < 4"))
     measured = rows.select("part", "label", features(lexicon)("text").alias("__features")).repartition(4, "label", "part")
     measured = materialize(measured, "toxicity-features")
+    use = F.when(F.col("part") > 7, "calibration").when(F.col("part") > 3, "trees").otherwise("lexicon").alias("use")
+    seen = {(r["use"], r["label"]): r["count"] for r in measured.groupBy(use, "label").count().collect()}
+    if not {("trees", 0.0), ("trees", 1.0)} <= set(seen) or "calibration" not in {name for name, _ in seen}:
+        return ToxicityModel(lexicon, share=sum(n for (_, label), n in seen.items() if label == 1) / max(sum(seen.values()), 1))
     booster = GBTClassifier(
         featuresCol="__features", labelCol="label", predictionCol="__class", maxIter=20, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=7
     )
