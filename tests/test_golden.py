@@ -79,7 +79,7 @@ def test_search_tiers_and_wildcards(spark):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 2000])
 def test_search_many_matches_single_search(spark, broadcast_limit):
-    qs = ["nova", "acme pad", "%", " ", "луч", "a_m", "100%", "x\\y", "fits the", "ova%x", None]
+    qs = ["nova", "acme pad", "%", " ", "луч", "a_m", "100%", "x\\y", "fits the", "ova%x", None, "a", "ac", "_", "e%s", "zzz", "\\%", "a\\"]
     queries = spark.createDataFrame(list(enumerate(qs)), "seq long, q string")
     many = search.search_many(queries, products(spark), broadcast_limit=broadcast_limit).collect()
     for i, q in enumerate(qs):

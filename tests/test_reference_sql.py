@@ -31,8 +31,8 @@ QUERIES = {
         "register_signups", "insert_products", "replace_products", "import_product_feed", "load_shop_tables",
         "write_tables", "dangling_product_references", "slot_assignment_log",
     ],
-    "vitrina.plans.sales": ["monthly_sales", "low_stock_demand", "related_products"],
-    "vitrina.plans.upkeep": ["merge_duplicate_accounts"],
+    "vitrina.plans.sales": ["monthly_sales", "low_stock_demand", "related_products", "customer_visits"],
+    "vitrina.plans.upkeep": ["merge_duplicate_accounts", "unify_facet_spellings"],
     "vitrina.streaming.logins": ["login_lockout_stream"],
     "vitrina.streaming.signups": ["signup_stream"],
     "vitrina.streaming.feed": ["product_feed_stream"],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrina import schemas
 from vitrina.functions.text import FACETS
-from vitrina.operators import catalog, customers, sales
+from vitrina.operators import catalog, customers, sales, spellings, visits
 from vitrina.plans import upkeep
 from vitrina.sources.tables import Shop
 
@@ -81,3 +81,32 @@ def test_related_products_do_not_depend_on_tiles(spark, sf001):
     s = Shop(spark, sf001)
     whole, tiled = (sorted(map(tuple, sales.related_products(s.order_items, s.products, tile).collect())) for tile in (1000, 2))
     assert whole == tiled
+
+
+def test_unified_spellings_stay(spark, base, tmp_path):
+    upkeep.unify_facet_spellings(spark, base, f"{tmp_path}/run")
+    before, after = Shop(spark, base).products, spark.read.parquet(f"{tmp_path}/run/products")
+    assert spellings.respelled_values(after).count() == 0
+    others = [c for c in before.columns if c not in FACETS]
+    assert after.schema.names == before.schema.names and after.count() == before.count()
+    assert after.select(others).exceptAll(before.select(others)).count() == 0
+
+
+def test_alike_values_take_the_most_common_spelling(spark):
+    colors = ["Чёрный", "черный ", "черный", "ЧЕРНЫЙ", "Space\u00a0Gray", "space gray", "\t", None, "Café", "Cafe"]
+    rows = [(i, "c", "b", "m", color, None) for i, color in enumerate(colors)]
+    products = spark.createDataFrame(rows, "id long, category string, brand string, model string, color string, memory string")
+    changed = spellings.respelled_values(products)
+    got = {(r.value, r.new_value, r.product_count) for r in changed.collect()}
+    assert got == {("Чёрный", "черный", 1), ("черный ", "черный", 1), ("ЧЕРНЫЙ", "черный", 1), ("space gray", "Space\u00a0Gray", 1)}
+    want = ["черный"] * 4 + ["Space\u00a0Gray"] * 2 + colors[6:]
+    assert [r.color for r in spellings.respell(products, changed).orderBy("id").collect()] == want
+
+
+def test_a_visit_ends_after_two_quiet_hours(spark):
+    # Made-up actions of one user; the command at 13:30 is delivered twice.
+    requests = spark.createDataFrame([(1, 7, "10:59:00", "GET /catalog/:id"), (2, 7, "12:58:59", "GET /cart"), (3, None, "12:00:00", "GET /cart")], "seq long, user_id long, t string, route string")
+    commands = spark.createDataFrame([(9, 7, "13:30:00", "add"), (9, 7, "13:30:00", "add"), (10, 7, "15:30:00", "checkout")], "seq long, user_id long, t string, op string")
+    requests, commands = (df.withColumn("ts", F.concat(F.lit("2026-01-01 "), "t").cast("timestamp_ntz")).drop("t") for df in (requests, commands))
+    rows = visits.customer_visits(requests, commands).orderBy("started_at").collect()
+    assert [(r.started_at.hour, r.ended_at.hour, r.actions, r.product_views, r.cart_adds, r.checkouts) for r in rows] == [(10, 13, 3, 1, 1, 0), (15, 15, 1, 0, 0, 1)]

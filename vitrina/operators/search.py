@@ -1,4 +1,9 @@
-"""Ranked substring search over in-stock products."""
+"""Ranked substring search over in-stock products, for one query or for many through a stored index.
+
+The index lists for every run of up to three characters the products whose texts hold it.
+It covers products in and out of stock, so only new texts change it, and it is kept in
+blocks of neighbouring ids, of which an update renews those that hold a changed product.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +17,14 @@ from vitrina.functions.text import trim_blanks
 
 #: Results kept per query.
 TOP_K = 50
+#: The columns that ``search_texts`` gives.
+TEXTS = ("s_model", "s_brand", "s_brand_model", "s_category", "s_description")
+#: Longest run of characters that the index lists.
+GRAM = 3
+#: The index keeps 2 to this power neighbouring product ids in one block.
+BLOCK_BITS = 10
+#: Without a stored index, up to this many distinct patterns are broadcast and checked against every product.
+BROADCAST_PATTERNS = 2000
 
 
 def like_pattern(q: Column) -> Column:
@@ -26,7 +39,11 @@ def like_pattern(q: Column) -> Column:
 
 def search_fields(products: DataFrame) -> DataFrame:
     """In-stock products with the five lower-cased texts a query is matched against."""
-    return products.filter(F.col("stock_quantity") > 0).select(
+    return search_texts(products.filter(F.col("stock_quantity") > 0))
+
+
+def search_texts(products: DataFrame) -> DataFrame:
+    return products.select(
         "id",
         F.lower("model").alias("s_model"),
         F.lower("brand").alias("s_brand"),
@@ -38,8 +55,7 @@ def search_fields(products: DataFrame) -> DataFrame:
 
 def tier_of(pattern: Column) -> tuple[Column, Column]:
     """(matches, tier) of a product row against a lower-cased LIKE pattern."""
-    hit = {f: F.coalesce(F.like(F.col(f), pattern), F.lit(False)) for f in
-           ("s_model", "s_brand", "s_brand_model", "s_category", "s_description")}
+    hit = {f: F.coalesce(F.like(F.col(f), pattern), F.lit(False)) for f in TEXTS}
     matches = reduce(or_, hit.values())
     tier = (
         F.when(hit["s_model"], 1).when(hit["s_brand"], 2).when(hit["s_brand_model"], 3).otherwise(4).cast("int")
@@ -61,75 +77,107 @@ def search_products(spark, products: DataFrame, q: str | None) -> DataFrame:
     )
 
 
-#: Queries whose longest literal run is shorter than this are matched by a broadcast scan.
-GRAM = 3
-#: Up to this many distinct patterns are broadcast and checked against every product directly.
-BROADCAST_PATTERNS = 2000
-_SEP = "\u0001"
+def _block(product_id: str) -> Column:
+    return F.shiftright(F.col(product_id), BLOCK_BITS).alias("block")
+
+
+def search_index(products: DataFrame) -> DataFrame:
+    """``(block, gram, ids)``: the products of a block whose texts hold a run of at most three characters.
 
+    The empty run is listed, too, for all products.  A block's texts meet in one task, so
+    texts are shuffled and not their many runs.
+    """
+    text = F.concat_ws("\u0001", *TEXTS)
+    # Texts are small beside their runs: a stated number of tasks keeps Spark from joining them into a few.
+    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chars = search_texts(products).select(_block("id"), "id", F.split(text, "").alias("chars")).repartition(tasks, "block")
+
+    def runs(first: Column, at: Column) -> Column:
+        second, third = (F.coalesce(F.get("chars", at + i), F.lit("")) for i in (1, 2))
+        return F.array(first, F.concat(first, second), F.concat(first, second, third))
 
-def _trigrams(text: Column) -> Column:
-    n = F.length(text)
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - (GRAM - 1), F.lit(1))), lambda i: F.substring(text, i, GRAM))
-    return F.when(n >= GRAM, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    grams = F.array_distinct(F.concat(F.array(F.lit("")), F.flatten(F.transform("chars", runs))))
+    listed = chars.select("block", "id", F.explode(grams).alias("gram"))
+    return listed.groupBy("block", "gram").agg(F.collect_set("id").alias("ids"))
 
 
-def _restore_escapes(run: Column) -> Column:
-    return F.translate(run, "\u0002\u0003\u0004", "%_\\")
+def updated_index(index: DataFrame, products: DataFrame, changed: DataFrame) -> DataFrame:
+    """``index`` after the products with an ``id`` in ``changed`` came, went or got other texts.
+
+    Only blocks with such a product are read from ``products`` and listed anew.
+    """
+    touched = changed.select(_block("id")).distinct()
+    renewed = products.withColumn("block", _block("id")).join(touched, "block", "left_semi").drop("block")
+    return index.join(touched, "block", "left_anti").unionByName(search_index(renewed))
 
 
 def longest_literal(pattern: Column) -> Column:
     """The longest run of literal characters in a LIKE pattern (escapes resolved)."""
-    protected = F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(pattern, r"\\\\", "\u0004"), r"\\%", "\u0002"), r"\\_", "\u0003"
-    )
-    runs = F.split(protected, "[%_]")
-    longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
-    return _restore_escapes(longest)
+    runs = F.regexp_extract_all(pattern, F.lit(r"(?s)((?:[^%_\\]++|\\.)++)"), 1)
+    runs = F.transform(runs, lambda r: F.regexp_replace(r, r"(?s)\\(.)", "$1"))
+    return F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
+
 
+def asked_patterns(queries: DataFrame, who: str) -> DataFrame:
+    """``(who, pattern)`` of every query that is not blank, from its raw text ``q``."""
+    asked = queries.filter(trim_blanks(F.col("q")) != "")
+    return asked.select(who, F.lower(like_pattern(F.col("q"))).alias("pattern"))
 
-def search_many(queries: DataFrame, products: DataFrame, k: int = TOP_K,
+
+def pattern_matches(patterns: DataFrame, products: DataFrame, index: DataFrame) -> DataFrame:
+    """``(pattern, id, tier)``: the in-stock products that each distinct ``pattern`` matches.
+
+    A pattern is checked against the products listed under the rarest run of its longest
+    literal part; one of wildcards alone takes the empty run.
+    """
+    needle = patterns.select("pattern", longest_literal(F.col("pattern")).alias("needle"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("needle") - (GRAM - 1), F.lit(1)))
+    grams = needle.select("pattern", F.explode(F.transform(starts, lambda i: F.substring("needle", i, GRAM))).alias("gram"))
+    often = index.join(grams.select("gram").distinct(), "gram", "left_semi").groupBy("gram").agg(F.sum(F.size("ids")).alias("often"))
+    # A run that no product has leaves its pattern without candidates.
+    order = F.struct(F.coalesce("often", F.lit(0)), "gram")
+    rarest = grams.join(often, "gram", "left").groupBy("pattern").agg(F.min_by("gram", order).alias("gram"))
+    candidates = rarest.join(index, "gram").select("pattern", F.explode("ids").alias("id"))
+    matches, tier = tier_of(F.col("pattern"))
+    return candidates.join(search_fields(products), "id").filter(matches).select("pattern", "id", tier.alias("tier"))
+
+
+def search_many(queries: DataFrame, products: DataFrame, index: DataFrame | None = None, k: int = TOP_K,
                 broadcast_limit: int = BROADCAST_PATTERNS) -> DataFrame:
     """Top ``k`` in-stock products for every query row (``seq``, raw ``q``): seq, rank, product_id, tier.
 
-    Queries are reduced to distinct patterns.  When there are at most
-    ``broadcast_limit`` of them (counted first), they are broadcast and checked
-    against every product.  Otherwise a pattern whose longest literal run has at
-    least three characters is matched only against products containing its rarest
-    trigram (an equi-join on a trigram index), then checked exactly.  Short
-    patterns are checked against every product by a broadcast join on the match
-    condition itself.  Each pattern keeps its top ``k`` by (tier, id), with the
-    per-pattern limit applied before the shuffle.
+    ``index`` is the stored ``search_index`` of the products.  Without one, a few distinct
+    patterns (counted first) are checked against every product, which costs less than
+    listing all texts; for more of them the index is made on the spot.  Each distinct
+    pattern is searched once and keeps its top ``k`` by (tier, id).
     """
-    q = queries.select("seq", F.lower(like_pattern(F.col("q"))).alias("pattern"), trim_blanks(F.col("q")).alias("tq"))
-    q = q.filter(F.col("tq").isNotNull() & (F.col("tq") != ""))
-    patterns = q.select("pattern").distinct().withColumn("needle", longest_literal(F.col("pattern")))
-    fields = search_fields(products)
-    matches, tier = tier_of(F.col("pattern"))
-    if patterns.count() <= broadcast_limit:
-        hits = fields.join(F.broadcast(patterns.select("pattern")), matches)
-        return _top(q, hits, tier, k)
-    text = F.concat_ws(_SEP, "s_model", "s_brand", "s_brand_model", "s_category", "s_description")
-    index = fields.select("id", F.explode(_trigrams(text)).alias("gram"))
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    pgrams = patterns.filter(F.length("needle") >= GRAM).select("pattern", F.explode(_trigrams(F.col("needle"))).alias("gram"))
-    rarest = (
-        pgrams.join(freq, "gram", "left")
-        .withColumn("df", F.coalesce("df", F.lit(0)))
-        .groupBy("pattern")
-        .agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"), F.min("df").alias("df"))
+    asked = asked_patterns(queries, "seq")
+    patterns = asked.select("pattern").distinct()
+    if index is None and patterns.count() <= broadcast_limit:
+        matches, tier = tier_of(F.col("pattern"))
+        hits = search_fields(products).join(F.broadcast(patterns), matches).select("pattern", "id", tier.alias("tier"))
+    else:
+        hits = pattern_matches(patterns, products, search_index(products) if index is None else index)
+    best = Window.partitionBy("pattern").orderBy("tier", "id")
+    top = hits.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k)
+    return asked.join(top, "pattern").select("seq", "rank", F.col("id").alias("product_id"), "tier")
+
+
+def search_alerts(searches: DataFrame, arrived: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` latest of the ``arrived`` products that match any search of a user.
+
+    ``searches`` has ``user_id`` and the raw ``q``; ``arrived`` are products with the
+    ``feed_seq`` that brought each.  A user's latest are among the latest of each pattern,
+    so a common search passes on ``k`` rows per user at most.
+    """
+    asked = asked_patterns(searches, "user_id").distinct()
+    hits = pattern_matches(asked.select("pattern").distinct(), arrived, search_index(arrived))
+    hits = hits.join(arrived.select("id", "feed_seq"), "id").select("pattern", "id", "feed_seq")
+    latest = F.row_number().over(Window.partitionBy("pattern").orderBy(F.desc("feed_seq")))
+    hits = hits.withColumn("place", latest).filter(F.col("place") <= k)
+    found = asked.join(hits, "pattern").select("user_id", "id", "feed_seq").distinct()
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("feed_seq"))).cast("int")
+    found = found.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return found.join(arrived.select("id", "brand", "model"), "id").select(
+        "user_id", "rank", "feed_seq", F.col("id").alias("product_id"), "brand", "model"
     )
-    candidates = rarest.filter(F.col("df") > 0).join(index, "gram").select("pattern", "id").distinct()
-    long_hits = candidates.join(fields, "id").filter(matches)
-    short = patterns.filter(F.length("needle") < GRAM).select("pattern")
-    short_hits = fields.join(F.broadcast(short), matches)
-    hits = long_hits.unionByName(short_hits.select(*long_hits.columns))
-    return _top(q, hits, tier, k)
-
-
-def _top(q: DataFrame, hits: DataFrame, tier: Column, k: int) -> DataFrame:
-    scored = hits.select("pattern", F.col("id").alias("product_id"), tier.alias("tier"))
-    top = scored.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("pattern").orderBy("tier", "product_id"))
-    ).filter(F.col("rank") <= k)
-    return q.join(top, "pattern").select("seq", F.col("rank").cast("int"), "product_id", "tier")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.operators import sales
+from vitrina.operators import sales, visits
 from vitrina.sources.tables import Shop
 
 
@@ -49,3 +49,20 @@ n AS (SELECT x.product_id, y.product_id AS related_id, count(*) AS orders_togeth
       FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY ALL)
 SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, related_id) AS INTEGER) AS rank FROM n
 """
+
+
+def customer_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Every visit of every customer: when it was and how many products it viewed, put in the cart and checked out."""
+    s = Shop(spark, base)
+    return visits.customer_visits(s.api_requests, s.cart_events)
+
+
+CUSTOMER_VISITS_SQL = """
+WITH a AS (SELECT user_id, ts, route, NULL AS op FROM api_requests WHERE user_id IS NOT NULL
+           UNION ALL SELECT user_id, ts, NULL, op FROM (SELECT DISTINCT seq, user_id, ts, op FROM cart_events)),
+g AS (SELECT *, CAST(COALESCE(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 2 HOUR, true) AS INTEGER) AS opens FROM a),
+v AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS actions, count(*) FILTER (WHERE route = 'GET /catalog/:id') AS product_views,
+       count(*) FILTER (WHERE op = 'add') AS cart_adds, count(*) FILTER (WHERE op = 'checkout') AS checkouts
+FROM v GROUP BY user_id, visit
+"""

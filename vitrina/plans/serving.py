@@ -11,8 +11,8 @@ from vitrina.operators import catalog as cat
 from vitrina.operators import customers as cust
 from vitrina.operators import orders as ords
 from vitrina.operators.carts import cart_lines
-from vitrina.operators.search import search_many
 from vitrina.plans import sql_fragments as q
+from vitrina.plans.searches import answered_searches
 from vitrina.sources.tables import Shop
 
 ORDER_DOC_FIELDS = ("status", "total_price", "lines", "total_items", "total_quantity")
@@ -66,9 +66,7 @@ def serve_product_details(spark: SparkSession, base: str) -> DataFrame:
 
 def serve_search(spark: SparkSession, base: str) -> DataFrame:
     """Every logged search query with its top 50 ranked in-stock products and galleries."""
-    s = Shop(spark, base)
-    hits = search_many(_route(s, "GET /api/search").select("seq", "q"), s.products)
-    return cat.with_galleries(hits, s.product_images, "product_id").select("seq", "rank", "product_id", "tier", "images")
+    return answered_searches(Shop(spark, base))
 
 
 def _documents(s: Shop, reqs: DataFrame) -> DataFrame:

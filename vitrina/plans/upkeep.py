@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from vitrina import schemas
 from vitrina.functions.numbers import positive_id
 from vitrina.functions.text import FACETS
-from vitrina.operators import catalog, customers
+from vitrina.operators import catalog, customers, spellings
 from vitrina.operators.quality import STATUS_ROUTE, clean_browse_requests
-from vitrina.plans import carts, jobs
+from vitrina.plans import carts, jobs, sql_fragments
 from vitrina.session import materialize, new_run_dir
 from vitrina.sources.tables import Shop
 from vitrina.sources.writes import write_new, write_outputs
@@ -148,3 +148,21 @@ SELECT d.user_id, d.kept_user_id, (SELECT count(*) FROM order_headers o WHERE o.
        COALESCE(l.moved, 0) AS cart_lines_moved, COALESCE(l.n - l.moved, 0) AS cart_lines_dropped
 FROM d LEFT JOIN l ON l.user_id = d.user_id
 """
+
+
+def unify_facet_spellings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Give facet values that differ only in spelling one form; the values that change. Writes the next products."""
+    products = Shop(spark, base).products
+    changed = materialize(spellings.respelled_values(products), "respelled_values")
+    write_outputs(out or new_run_dir(spark, "unified_spellings"), {"products": spellings.respell(products, changed)})
+    return changed
+
+
+UNIFY_FACET_SPELLINGS_SQL = f"""
+WITH v AS (UNPIVOT (SELECT category, brand, model, color, memory FROM products) ON category, brand, model, color, memory INTO NAME facet VALUE value),
+t AS (SELECT facet, value, {sql_fragments.trim('value')} AS spelling FROM v),
+k AS (SELECT *, replace(regexp_replace(lower(spelling), '{sql_fragments.BLANK}', '', 'g'), 'ё', 'е') AS alike FROM t WHERE spelling <> ''),
+n AS (SELECT facet, alike, spelling, row_number() OVER (PARTITION BY facet, alike ORDER BY count(*) DESC, spelling) AS place FROM k GROUP BY facet, alike, spelling)
+SELECT k.facet, k.value, n.spelling AS new_value, count(*) AS product_count
+FROM k JOIN n ON n.facet = k.facet AND n.alike = k.alike AND n.place = 1 WHERE k.value <> n.spelling GROUP BY ALL
+"""
