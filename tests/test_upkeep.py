@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitrina import schemas
 from vitrina.functions.text import FACETS
 from vitrina.operators import catalog, customers, sales, spellings, visits
-from vitrina.plans import upkeep
+from vitrina.plans import jobs, upkeep
 from vitrina.sources.tables import Shop
 
 
@@ -110,3 +110,18 @@ def test_a_visit_ends_after_two_quiet_hours(spark):
     requests, commands = (df.withColumn("ts", F.concat(F.lit("2026-01-01 "), "t").cast("timestamp_ntz")).drop("t") for df in (requests, commands))
     rows = visits.customer_visits(requests, commands).orderBy("started_at").collect()
     assert [(r.started_at.hour, r.ended_at.hour, r.actions, r.product_views, r.cart_adds, r.checkouts) for r in rows] == [(10, 13, 3, 1, 1, 0), (15, 15, 1, 0, 0, 1)]
+
+
+def test_history_follows_the_feed_and_ends_in_the_next_catalog(spark, base, tmp_path):
+    rows = upkeep.product_history(spark, base, f"{tmp_path}/history").collect()
+    accepted = jobs.import_product_feed(spark, base, f"{tmp_path}/feed").filter("outcome <> 'rejected'").collect()
+    times = {r.seq: r.ts for r in Shop(spark, base).product_feed.select("seq", "ts").collect()}
+    states = {r.id: [None] for r in Shop(spark, base).products.collect()}
+    for r in sorted(accepted, key=lambda r: r.seq):
+        states.setdefault(r.product_id, []).append(r.seq)
+    want = {(p, v, seq, times.get(seq), times.get(after)) for p, seqs in states.items() for v, (seq, after) in enumerate(zip(seqs, [*seqs[1:], None]), 1)}
+    assert {(r.product_id, r.version, r.feed_seq, r.valid_from, r.valid_to) for r in rows} == want and len(rows) == len(want)
+    columns = ["price", "stock_quantity", "brand", "model", "category", "color", "memory", "description"]
+    last = {p: len(seqs) for p, seqs in states.items()}
+    catalog_after = {(r.id, *[r[c] for c in columns]) for r in spark.read.parquet(f"{tmp_path}/feed/products").collect()}
+    assert {(r.product_id, *[r[c] for c in columns]) for r in rows if r.version == last[r.product_id]} == catalog_after

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrina import schemas
 from vitrina.functions.numbers import positive_id
 from vitrina.functions.text import FACETS
-from vitrina.operators import catalog, customers, spellings
+from vitrina.operators import catalog, customers, feed, spellings
 from vitrina.operators.quality import STATUS_ROUTE, clean_browse_requests
 from vitrina.plans import carts, jobs, sql_fragments
 from vitrina.session import materialize, new_run_dir
@@ -166,3 +166,11 @@ n AS (SELECT facet, alike, spelling, row_number() OVER (PARTITION BY facet, alik
 SELECT k.facet, k.value, n.spelling AS new_value, count(*) AS product_count
 FROM k JOIN n ON n.facet = k.facet AND n.alike = k.alike AND n.place = 1 WHERE k.value <> n.spelling GROUP BY ALL
 """
+
+
+def product_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every state that each product has had in the catalog and the feed, with its period of validity; written as a table."""
+    s = Shop(spark, base)
+    outcomes = materialize(feed.feed_outcomes(s.product_feed, s.products), "feed_outcomes")
+    history = feed.product_history(s.products, outcomes)
+    return write_outputs(out or new_run_dir(spark, "product_history"), {"product_history": history})["product_history"]
