@@ -22,9 +22,9 @@ def _listed(index):
 
 def test_index_lists_every_short_run(spark):
     # Made-up products; the second description holds a character outside the basic plane.
-    rows = [(5, "Ab", "c", "d", None), (5000, "x", "y", "z", "q📱r")]
+    rows = [(5, "Ab", "c", "d", None), (1500, "x", "y", "z", "q📱r")]
     listed = _listed(search.search_index(spark.createDataFrame(rows, "id long, brand string, model string, category string, description string")))
-    assert {(0, "", 5), (0, "ab ", 5), (0, "b c", 5), (1, "q📱r", 5000), (1, "📱", 5000), (1, "", 5000)} <= listed
+    assert {(0, "", 5), (0, "ab ", 5), (0, "b c", 5), (1, "q📱r", 1500), (1, "📱", 1500), (1, "", 1500)} <= listed
     assert {b for b, _, i in listed if i == 5} == {0}
 
 
