@@ -4,6 +4,7 @@ import os
 import random
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +159,25 @@ def test_signup_stream_equals_batch(spark, scale):
     got = {tuple(r) for r in signup_stream.latest_decisions(spark.read.parquet(f"{out}/revisions")).collect()}
     want = {tuple(r) for r in customers.register_customers(spark, base).collect()}
     assert got == want
+
+
+def test_one_state_holds_many_phones():
+    """Attempts are made up for the test."""
+    class State:
+        exists, get = False, None
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def update(self, value):
+            self.get = value
+
+        def setTimeoutTimestamp(self, at):
+            pass
+
+    attempts = pd.DataFrame(
+        [(2 * n + i, n, phone, True, False, False, 0.9) for n in range(17) for i, phone in enumerate("ab") if phone == "a" or n < 3],
+        columns=["seq", "ts_ms", "phone", "valid", "is_bot", "good", "bot_score"],
+    )
+    out = pd.concat(login_stream.lockout_state_function()((1,), iter([attempts]), State()))
+    assert out.groupby(["phone", "verdict"]).size().to_dict() == {("a", "failed"): 15, ("a", "locked"): 2, ("b", "failed"): 3}

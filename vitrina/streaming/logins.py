@@ -1,14 +1,17 @@
 """Login lockout as a stream, with a lockout state per canonical phone.
 
 Rows may arrive out of time order, up to 15 minutes behind the latest attempt
-seen (the watermark).  Each phone's state keeps the committed (count, last
-failure) and a buffer of scored attempts not yet behind the watermark.  Attempts
-behind it can no longer be preceded by a new arrival, so they are folded into the
-committed state and emitted as final; the buffered ones are folded on top and
-emitted as provisional, to be revised.  The result is read as the latest revision
-per seq, which equals the batch labelling once the stream has been read.
+seen (the watermark).  Each phone has a committed (count, last failure) and a
+buffer of scored attempts not yet behind the watermark.  Attempts behind it can
+no longer be preceded by a new arrival, so they are folded into the committed
+state and emitted as final; the buffered ones are folded on top and emitted as
+provisional, to be revised.  The result is read as the latest revision per seq,
+which equals the batch labelling once the stream has been read.
 Bot and invalid attempts never touch state and are emitted at once.  Idle state
 expires once 15 minutes have passed since the last failure.
+
+Most phones have a few attempts only, so one state entry holds the phones of a
+bucket: a call of Python for every single phone would take longer than the work.
 """
 
 from __future__ import annotations
@@ -30,13 +33,15 @@ from vitrina.sources.tables import Shop
 from vitrina.streaming.common import rows_without_result, run_available, stream_table, streamed_table
 
 OUTPUT = "seq long, phone string, verdict string, flagged boolean, final boolean, rev long"
-STATE = "count long, last long, rev long, buffer string"
+STATE = "rev long, phones string, buffer string"
+#: State entries that the phones are dealt into.
+BUCKETS = 2048
 #: Attempts up to this far behind the latest one seen are still ordered correctly.
 LATENESS = "15 minutes"
 
 
 def lockout_state_function(lock_after: int = LOCK_AFTER, reset_ms: int = RESET_MS, flag_below: float = FLAG_BELOW):
-    """The per-phone state function; built by a factory so it ships to executors by value."""
+    """The state function of a bucket of phones; built by a factory so it ships to executors by value."""
 
     def step(good, ts, count, last):
         if count and ts - last > reset_ms:
@@ -48,44 +53,39 @@ def lockout_state_function(lock_after: int = LOCK_AFTER, reset_ms: int = RESET_M
         return "ok", 0, 0
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        phone = key[0]
         wm = state.getCurrentWatermarkMs()
-        if state.exists:
-            count, last, rev, buf = state.get
-            buf = json.loads(buf)
-        else:
-            count, last, rev, buf = 0, 0, 0, []
+        rev, phones, buf = state.get if state.exists else (0, "{}", "[]")
+        phones, buf = json.loads(phones), json.loads(buf)
         rows = []
-        seen = {b[0] for b in buf}
+        seen, news = {b[1] for b in buf}, set()
         for pdf in pdfs:
-            for seq, ts, valid, is_bot, good, score in zip(
-                pdf["seq"], pdf["ts_ms"], pdf["valid"], pdf["is_bot"], pdf["good"], pdf["bot_score"]
-            ):
-                seq, ts = int(seq), int(ts)
+            columns = ("seq", "ts_ms", "phone", "valid", "is_bot", "good", "bot_score")
+            for seq, ts, phone, valid, is_bot, good, score in zip(*[pdf[c].tolist() for c in columns]):
                 if not valid:
                     rows.append((seq, None, "invalid", False, True))
                 elif is_bot:
                     rows.append((seq, phone, "bot", False, True))
                 elif seq not in seen:
                     seen.add(seq)
-                    buf.append([seq, ts, bool(good), float(score)])
-        buf.sort(key=lambda b: (b[1], b[0]))
-        ready = [b for b in buf if b[1] < wm]
-        pending = [b for b in buf if b[1] >= wm]
-        for seq, ts, good, score in ready:
-            verdict, count, last = step(good, ts, count, last)
+                    news.add(phone)
+                    buf.append([ts, seq, phone, good, score])
+        buf.sort()
+        ready = [b for b in buf if b[0] < wm]
+        pending = [b for b in buf if b[0] >= wm]
+        for ts, seq, phone, good, score in ready:
+            verdict, *phones[phone] = step(good, ts, *phones.get(phone, (0, 0)))
             rows.append((seq, phone, verdict, score < flag_below, True))
-        c, lf = count, last
-        for seq, ts, good, score in pending:
-            verdict, c, lf = step(good, ts, c, lf)
-            rows.append((seq, phone, verdict, score < flag_below, False))
+        ahead = {}
+        for ts, seq, phone, good, score in pending:
+            if phone in news:  # the others' verdicts stand
+                verdict, *ahead[phone] = step(good, ts, *(ahead.get(phone) or phones.get(phone, (0, 0))))
+                rows.append((seq, phone, verdict, score < flag_below, False))
+        phones = {p: (count, last) for p, (count, last) in phones.items() if count and last + reset_ms >= wm}
         rev += 1
-        if pending:
-            state.update((count, last, rev, json.dumps(pending)))
-            state.setTimeoutTimestamp(max(wm + 1, pending[0][1] + 1))
-        elif count:
-            state.update((count, last, rev, "[]"))
-            state.setTimeoutTimestamp(max(wm + 1, last + reset_ms + 1))
+        if pending or phones:
+            state.update((rev, json.dumps(phones), json.dumps(pending)))
+            due = pending[0][0] if pending else min(last for _, last in phones.values()) + reset_ms
+            state.setTimeoutTimestamp(max(wm, due) + 1)
         elif state.exists:
             state.remove()
         if rows:
@@ -97,12 +97,14 @@ def lockout_state_function(lock_after: int = LOCK_AFTER, reset_ms: int = RESET_M
 
 
 def lockout_stream(attempts: DataFrame, users: DataFrame, bot_below: float = BOT_BELOW) -> DataFrame:
-    """Streaming verdict revisions for a stream of login attempts (users static)."""
+    """Streaming verdict revisions for a stream of login attempts (users static).
+
+    Repeated deliveries are told by the buffered attempts; later ones are behind the watermark.
+    """
     valid = F.col("phone").isNotNull() & (F.col("phone") != "")
     a = (
         attempts.withColumn("event_time", F.timestamp_millis("ts_ms"))
         .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["seq"])
         .select("seq", "ts_ms", "event_time", "password_ok", "bot_score", valid.alias("valid"),
                 F.when(valid, canonical_phone(F.col("phone"))).alias("phone"))
     )
@@ -112,8 +114,9 @@ def lockout_stream(attempts: DataFrame, users: DataFrame, bot_below: float = BOT
         (F.col("bot_score").isNull() | (F.col("bot_score") < bot_below)).alias("is_bot"),
         (F.col("user_id").isNotNull() & F.col("password_ok")).alias("good"),
         F.coalesce(F.col("bot_score"), F.lit(0.0)).alias("bot_score"),
+        F.pmod(F.xxhash64(F.coalesce("phone", F.col("seq").cast("string"))), F.lit(BUCKETS)).alias("bucket"),
     )
-    return scored.groupBy("phone").applyInPandasWithState(
+    return scored.groupBy("bucket").applyInPandasWithState(
         lockout_state_function(), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
