@@ -314,3 +314,17 @@ def test_page_meta_per_group_and_overall(spark):
         info.total, info.pages, info.has_next, info.has_prev)
     per_brand = {r.brand: (r.total, r.pages, r.has_next) for r in catalog.page_meta(p, 1, 2, ["brand"]).collect()}
     assert per_brand == {"Acme": (2, 1, False), "Nova": (1, 1, False), "Зенит": (1, 1, False)}
+
+
+def test_order_ids_pass_the_range_of_an_int(spark):
+    from vitrina.plans.carts import place_orders
+
+    orders = table(spark, "order_headers", [{"id": 2**31 - 1, "user_id": 1, "total_price": Decimal(1), "status": "new", "created_at": T0}])
+    items = table(spark, "order_items", [{"id": 7, "order_id": 2**31 - 1, "product_id": 1, "price": Decimal(1), "quantity": 1}])
+    heads = spark.createDataFrame(
+        [(s, 1, Decimal(1), 2**30, T0) for s in range(1, 5)], "seq long, user_id long, total_price decimal(18,2), line_count long, created_at timestamp_ntz"
+    )
+    lines = heads.selectExpr("seq", "5L as product_id", "cast(1 as decimal(12,2)) as price", "1 as quantity")
+    next_orders, next_items = place_orders(orders, items, heads, lines)
+    assert _ids(next_orders) == [2**31 - 1 + n for n in range(5)]
+    assert _ids(next_items) == [7, *[8 + n * 2**30 for n in range(4)]]

@@ -148,7 +148,8 @@ def place_orders(order_headers: DataFrame, order_items: DataFrame, headers: Data
     its ``seq``.  New ids lie above every existing one, and those of orders above ``above``, if given: checkouts are ranked by seq in range
     blocks, not in a single task, and a checkout's lines are numbered by product.
     """
-    ranked = dense_rank(headers, "seq", "rank")
+    # Ids pass the range of an int long before the orders do: each order leaves room for as many lines as the longest one has.
+    ranked = dense_rank(headers, "seq", "rank").withColumn("rank", F.col("rank").cast("bigint"))
     bounds = order_headers.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] if above is None else above
     line_bound = order_items.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     width = headers.agg(F.max("line_count")).first()[0] or 1
