@@ -23,8 +23,8 @@ min(x0 + sum(a), min_j(b_j + sum of a after j)), so one running sum gives the qu
 the end of an epoch: what a checkout orders, or what stays in the cart.  Only lines of
 missing products outlive a rejected checkout; they can be removed, but not changed.
 
-Running values are computed per user and per line, in blocks of seq where one of them is
-so busy that it would fill a task of its own.
+Running values are computed per user and per line.  Users so busy that one would fill a task
+of its own are counted apart from the others, in blocks of seq.
 """
 
 from __future__ import annotations
@@ -167,35 +167,32 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame,
     return done.carts, done.verdicts
 
 
-def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: int = LINE_BLOCK) -> Replay:
-    """Apply checked commands to stored carts, each user's in seq order.
+def _counted_events(carts: DataFrame, products: DataFrame, cmds: DataFrame, of_user: int = 1, line_block: int = LINE_BLOCK) -> DataFrame:
+    """All events of some users' commands and stored lines, with their epoch and what is known of the line at each.
 
-    ``carts``: user_id, product_id, quantity, created_at, updated_at (lines with
-    quantity > 0).  ``verdicts``: seq, user_id, product_id, op, accepted, reason.
-    ``order_lines``: seq, ts, user_id, product_id, quantity of what each accepted checkout takes.
-
-    The commands and their line events feed several branches, so each is written once
-    below the shared checkpoint folder and read back.
+    ``of_user`` is the number of blocks that the busiest user's events are counted in.
     """
-    cmds = materialize(cmds, "cart_commands")
     kind, seq, line = F.col("kind"), F.col("seq"), ["user_id", "product_id", "epoch"]
     marks = cmds.filter(F.col("op").isin(*USER_OPS)).select(
         "user_id", F.lit(0).cast("bigint").alias("product_id"), "seq", "ts", F.col("op").alias("kind"), F.lit(1).alias("mark")
     )
     events = line_events(cmds, products).unionByName(_stored_lines(carts, products)).withColumn("mark", F.lit(0))
     events = events.unionByName(marks, allowMissingColumns=True)
+    if of_user > 1:
+        events = materialize(events, "busy_events")
 
     def running(df: DataFrame, by: list[str], value: Column, how: str, name: str, include: bool, blocks: int) -> DataFrame:
         if blocks == 1:
             return running_value(df, by, [seq, F.col("mark")], value, how, name, include)
         block = F.floor(seq / F.lit(block_width(cmds, "seq", blocks))).cast("bigint")
-        return block_running(materialize(df, f"cart_{name}"), by, [seq, F.col("mark")], block, value, how, name, include)
-
-    def blocks_of(df: DataFrame, by: list[str]) -> int:
-        return (df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0) // line_block + 1
-
-    of_user = blocks_of(cmds, ["user_id"])
-    of_line = 1 if of_user == 1 else blocks_of(cmds, ["user_id", "product_id"])
+        df = df if by == ["user_id"] else materialize(df, f"cart_{name}")
+        return block_running(df, by, [seq, F.col("mark")], block, value, how, name, include)
+
+    of_line = 1
+    if of_user > 1:
+        # Clears and checkouts close epochs and belong to no line.
+        busiest = events.filter("mark = 0").groupBy("user_id", "product_id").count().agg(F.max("count")).first()[0]
+        of_line = (busiest or 0) // line_block + 1
     events = running(events, ["user_id"], F.col("mark"), "sum", "epoch", False, of_user)
     # The last event that made or removed the line tells whether it exists: odd if made.
     change = F.when(F.col("boundary"), seq * 2).when(F.col("creator"), seq * 2 + 1)
@@ -209,7 +206,33 @@ def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: i
         "amount": F.when(fixed, F.lit(FILLED)).otherwise(F.coalesce("amount", F.lit(0)).cast("bigint")),
         "cap": F.when(F.col("boundary"), 0).when(F.col("set_ok"), F.col("qty")).when(F.col("is_sync"), F.col("cap")),
     })
-    events = materialize(running(events, line, F.col("amount"), "sum", "upto", True, of_line), "cart_line_events")
+    return running(events, line, F.col("amount"), "sum", "upto", True, of_line).drop("changed", "is_sync")
+
+
+def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: int = LINE_BLOCK) -> Replay:
+    """Apply checked commands to stored carts, each user's in seq order.
+
+    ``carts``: user_id, product_id, quantity, created_at, updated_at (lines with
+    quantity > 0).  ``verdicts``: seq, user_id, product_id, op, accepted, reason.
+    ``order_lines``: seq, ts, user_id, product_id, quantity of what each accepted checkout takes.
+
+    The commands and their line events feed several branches, so each is written once
+    below the shared checkpoint folder and read back.
+    """
+    cmds = materialize(cmds, "cart_commands")
+    kind, seq, line = F.col("kind"), F.col("seq"), ["user_id", "product_id", "epoch"]
+    # A busy user's events are few beside those of all others, so only they pay for being counted in blocks.
+    busy = materialize(cmds.groupBy("user_id").count().filter(F.col("count") >= line_block), "busy_users")
+    most = busy.agg(F.max("count")).first()[0]
+    if most is None:
+        events = _counted_events(carts, products, cmds)
+    else:
+        users = F.broadcast(busy.select("user_id"))
+        quiet, apart = ([df.join(users, "user_id", how) for df in (carts, cmds)] for how in ("left_anti", "left_semi"))
+        events = _counted_events(quiet[0], products, quiet[1]).unionByName(
+            _counted_events(apart[0], products, apart[1], most // line_block + 1, line_block)
+        )
+    events = materialize(events, "cart_line_events")
 
     known = events.filter((F.col("mark") == 0) & F.col("known"))
     touched = F.col("creator") | F.col("set_ok")
