@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import trim_blanks
+from vitrina.session import materialize
 
 #: Results kept per query.
 TOP_K = 50
@@ -23,6 +24,8 @@ TEXTS = ("s_model", "s_brand", "s_brand_model", "s_category", "s_description")
 GRAM = 3
 #: The index keeps 2 to this power neighbouring product ids in one block.
 BLOCK_BITS = 10
+#: About how many finds of customers' searches one task compares.
+FINDS_PER_TASK = 1_000_000
 #: Without a stored index, up to this many distinct patterns are broadcast and checked against every product.
 BROADCAST_PATTERNS = 2000
 
@@ -168,14 +171,18 @@ def search_alerts(searches: DataFrame, arrived: DataFrame, k: int = TOP_K) -> Da
 
     ``searches`` has ``user_id`` and the raw ``q``; ``arrived`` are products with the
     ``feed_seq`` that brought each.  A user's latest are among the latest of each pattern,
-    so a common search passes on ``k`` rows per user at most.
+    so a common search passes on ``k`` rows per user at most.  They are compared in as many
+    tasks as these rows need, since the few searches behind them look like work for one.
     """
-    asked = asked_patterns(searches, "user_id").distinct()
+    asked = materialize(asked_patterns(searches, "user_id").distinct(), "asked_searches")
+    tasks = max(int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions")), asked.count() * k // FINDS_PER_TASK + 1)
     hits = pattern_matches(asked.select("pattern").distinct(), arrived, search_index(arrived))
     hits = hits.join(arrived.select("id", "feed_seq"), "id").select("pattern", "id", "feed_seq")
     latest = F.row_number().over(Window.partitionBy("pattern").orderBy(F.desc("feed_seq")))
     hits = hits.withColumn("place", latest).filter(F.col("place") <= k)
-    found = asked.join(hits, "pattern").select("user_id", "id", "feed_seq").distinct()
+    latest = hits.groupBy("pattern").agg(F.collect_list(F.struct("id", "feed_seq")).alias("latest"))
+    found = asked.join(latest, "pattern").select("user_id", "latest").repartition(tasks, "user_id")
+    found = found.select("user_id", F.inline("latest")).distinct()
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("feed_seq"))).cast("int")
     found = found.withColumn("rank", rank).filter(F.col("rank") <= k)
     return found.join(arrived.select("id", "brand", "model"), "id").select(
