@@ -328,3 +328,7 @@ def test_order_ids_pass_the_range_of_an_int(spark):
     next_orders, next_items = place_orders(orders, items, heads, lines)
     assert _ids(next_orders) == [2**31 - 1 + n for n in range(5)]
     assert _ids(next_items) == [7, *[8 + n * 2**30 for n in range(4)]]
+    later, _ = place_orders(orders, items, heads, lines, above=2**31 + 5)
+    assert _ids(later) == [2**31 - 1, *[2**31 + 6 + n for n in range(4)]]
+    edge, _ = place_orders(orders, items, heads, lines, above=2**31 - 3)
+    assert max(_ids(edge)) == 2**31 + 1
