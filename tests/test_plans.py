@@ -73,3 +73,10 @@ def test_alerts_are_compared_in_as_many_tasks_as_they_need(spark, monkeypatch):
     alerts = search.search_alerts(searches, shop_rows.products(spark).withColumn("feed_seq", F.col("id")))
     assert "hashpartitioning(user_id" in _plan(alerts) and ", 101), REPARTITION_BY_NUM" in _plan(alerts)
     assert alerts.count() == 20 * 3
+
+
+def test_cart_events_hold_nothing_that_follows_from_other_columns(spark):
+    cmds = carts.commands_of(shop_rows.table(spark, "cart_events", [shop_rows.cart_event(1, "add", product=1)]), carts.ALL_OPS)
+    assert carts.line_events(cmds, shop_rows.products(spark)).columns == [
+        "user_id", "product_id", "seq", "ts", "kind", "qty", "cap", "known", "reason"
+    ]

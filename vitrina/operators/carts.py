@@ -100,12 +100,12 @@ def _stock(products: DataFrame) -> DataFrame:
 def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
     """Per-line events of add, set, remove and sync commands, with their stateless checks.
 
-    Columns: user_id, product_id, seq, ts, touched, kind, qty, cap (the stock), known (the
-    product exists), checked (the stateless checks passed), reason (stateless rejection),
-    boundary (leaves no line), creator (leaves a line), amount.
+    Columns: user_id, product_id, seq, ts, kind, qty, cap (the stock), known (the product
+    exists), reason (stateless rejection).  These rows are shuffled, so they hold nothing
+    that follows from other columns.
     """
     single = cmds.filter(F.col("op").isin(*LINE_OPS) & F.col("product_id").isNotNull() & (F.col("product_id") >= 1))
-    single = single.select("user_id", "product_id", "seq", "ts", F.col("op").alias("kind"), "qty", "valid", "reason")
+    single = single.select("user_id", "product_id", "seq", "ts", F.col("op").alias("kind"), "qty", "reason")
     items = (
         cmds.filter((F.col("op") == "sync") & F.col("valid") & F.col("items").isNotNull())
         .select("user_id", "seq", "ts", F.posexplode("items").alias("pos", "item"))
@@ -117,38 +117,29 @@ def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
         F.first("ts").alias("ts"), F.max_by("q", "pos").cast("int").alias("qty")
     )
     syncs = last_item.select(
-        "user_id", "product_id", "seq", "ts", F.lit("sync").alias("kind"), "qty", F.lit(True).alias("valid"),
-        F.lit(None).cast("string").alias("reason"),
+        "user_id", "product_id", "seq", "ts", F.lit("sync").alias("kind"), "qty", F.lit(None).cast("string").alias("reason"),
     )
     ev = single.unionByName(syncs).join(_stock(products), "product_id", "left")
     exists = F.col("p_exists").isNotNull()
     kind, qty = F.col("kind"), F.col("qty")
     stateless = (
-        F.when(~F.col("valid"), F.col("reason"))
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when((kind == "add") & ~exists, "product_not_found")
         .when((kind == "add") & (qty > F.col("stock")), "insufficient_stock")
         .when((kind == "set") & (qty > 0) & ~exists, "product_not_found")
         .when((kind == "set") & (qty > 0) & (qty > F.col("stock")), "insufficient_stock")
     )
-    effective_sync = (kind == "sync") & exists & (F.col("stock") > 0)
     return ev.select(
-        "user_id", "product_id", "seq", "ts", F.col("ts").alias("touched"), "kind", "qty", F.col("stock").alias("cap"), exists.alias("known"),
-        stateless.isNull().alias("checked"), stateless.alias("reason"),
-        (F.col("valid") & ((kind == "remove") | ((kind == "set") & (qty == 0)))).alias("boundary"),
-        (((kind == "add") & stateless.isNull()) | effective_sync).alias("creator"),
-        F.when((kind == "add") & stateless.isNull(), qty).when(effective_sync, qty).otherwise(0).alias("amount"),
-        F.coalesce(effective_sync, F.lit(False)).alias("is_sync"),
+        "user_id", "product_id", "seq", "ts", "kind", "qty", F.col("stock").alias("cap"), exists.alias("known"), stateless.alias("reason")
     )
 
 
 def _stored_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
-    """Stored lines as events before all commands."""
-    known = F.col("p_exists").isNotNull()
+    """Stored lines as events before all commands; only they were touched at another time than ``ts``."""
     return carts.join(_stock(products), "product_id", "left").select(
         "user_id", "product_id", F.lit(-1).cast("bigint").alias("seq"), F.col("created_at").alias("ts"), F.col("updated_at").alias("touched"),
-        F.lit("stored").alias("kind"), F.col("quantity").alias("qty"), F.col("stock").alias("cap"), known.alias("known"),
-        F.lit(True).alias("checked"), F.lit(None).cast("string").alias("reason"), F.lit(False).alias("boundary"), F.lit(True).alias("creator"),
-        F.col("quantity").alias("amount"), F.lit(False).alias("is_sync"),
+        F.lit("stored").alias("kind"), F.col("quantity").alias("qty"), F.col("stock").alias("cap"), F.col("p_exists").isNotNull().alias("known"),
+        F.lit(None).cast("string").alias("reason"),
     )
 
 
@@ -170,13 +161,15 @@ def apply_commands(carts: DataFrame, products: DataFrame, cmds: DataFrame,
 def _counted_events(carts: DataFrame, products: DataFrame, cmds: DataFrame, of_user: int = 1, line_block: int = LINE_BLOCK) -> DataFrame:
     """All events of some users' commands and stored lines, with their epoch and what is known of the line at each.
 
+    Adds to the events: mark (1 for clears and checkouts), epoch, boundary (leaves no line),
+    creator (leaves a line), exists_before, set_ok, and amount, cap and upto for the quantity.
     ``of_user`` is the number of blocks that the busiest user's events are counted in.
     """
     kind, seq, line = F.col("kind"), F.col("seq"), ["user_id", "product_id", "epoch"]
     marks = cmds.filter(F.col("op").isin(*USER_OPS)).select(
         "user_id", F.lit(0).cast("bigint").alias("product_id"), "seq", "ts", F.col("op").alias("kind"), F.lit(1).alias("mark")
     )
-    events = line_events(cmds, products).unionByName(_stored_lines(carts, products)).withColumn("mark", F.lit(0))
+    events = _stored_lines(carts, products).unionByName(line_events(cmds, products), allowMissingColumns=True).withColumn("mark", F.lit(0))
     events = events.unionByName(marks, allowMissingColumns=True)
     if of_user > 1:
         events = materialize(events, "busy_events")
@@ -194,19 +187,23 @@ def _counted_events(carts: DataFrame, products: DataFrame, cmds: DataFrame, of_u
         busiest = events.filter("mark = 0").groupBy("user_id", "product_id").count().agg(F.max("count")).first()[0]
         of_line = (busiest or 0) // line_block + 1
     events = running(events, ["user_id"], F.col("mark"), "sum", "epoch", False, of_user)
+    # What an event does follows from its few columns, so it is worked out anew after each shuffle.
+    checked, qty = F.col("reason").isNull(), F.col("qty")
+    boundary = checked & ((kind == "remove") | ((kind == "set") & (qty == 0)))
+    synced = F.coalesce((kind == "sync") & F.col("known") & (F.col("cap") > 0), F.lit(False))
+    creator = (kind == "stored") | ((kind == "add") & checked) | synced
     # The last event that made or removed the line tells whether it exists: odd if made.
-    change = F.when(F.col("boundary"), seq * 2).when(F.col("creator"), seq * 2 + 1)
+    change = F.when(boundary, seq * 2).when(creator, seq * 2 + 1)
     events = running(events, line, change, "max", "changed", False, of_line)
     exists = F.coalesce(F.pmod("changed", F.lit(2)) == 1, F.lit(False))
-    set_ok = (kind == "set") & F.col("checked") & (F.col("qty") > 0) & exists
-    events = events.withColumns({"exists_before": exists, "set_ok": F.coalesce(set_ok, F.lit(False))})
+    set_ok = F.coalesce((kind == "set") & checked & (qty > 0) & exists, F.lit(False))
     # Each event maps the quantity x to min(x + amount, cap); those that don't depend on x add more than any cap.
-    fixed = F.col("boundary") | F.col("set_ok")
-    events = events.withColumns({
-        "amount": F.when(fixed, F.lit(FILLED)).otherwise(F.coalesce("amount", F.lit(0)).cast("bigint")),
-        "cap": F.when(F.col("boundary"), 0).when(F.col("set_ok"), F.col("qty")).when(F.col("is_sync"), F.col("cap")),
-    })
-    return running(events, line, F.col("amount"), "sum", "upto", True, of_line).drop("changed", "is_sync")
+    amount = F.when(boundary | set_ok, F.lit(FILLED)).when(creator, F.coalesce(qty, F.lit(0)).cast("bigint")).otherwise(0)
+    events = running(events, line, amount, "sum", "upto", True, of_line)
+    return events.withColumns({
+        "boundary": boundary, "creator": creator, "exists_before": exists, "set_ok": set_ok, "amount": amount,
+        "cap": F.when(boundary, 0).when(set_ok, qty).when(synced, F.col("cap")),
+    }).drop("changed")
 
 
 def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: int = LINE_BLOCK) -> Replay:
@@ -240,14 +237,14 @@ def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: i
     states = known.groupBy(*line).agg(
         F.least(total, total + F.min(F.col("cap") - F.col("upto"))).cast("int").alias("quantity"),
         F.max_by("ts", F.when(F.col("creator") & ~F.col("exists_before"), seq)).alias("created_at"),
-        F.max_by("touched", F.when(touched, seq)).alias("updated_at"),
+        F.max_by(F.coalesce("touched", "ts"), F.when(touched, seq)).alias("updated_at"),
     )
     states = materialize(states.filter("quantity > 0"), "cart_states")
 
     # A checkout is accepted if it finds an existing product in the cart.
     filled = states.select("user_id", "epoch").distinct().withColumn("filled", F.lit(True))
     ends = events.filter("mark = 1").select("user_id", "seq", "ts", "kind", "epoch").join(filled, ["user_id", "epoch"], "left")
-    ends = ends.withColumn("accepted", (kind == "clear") | F.col("filled").isNotNull())
+    ends = materialize(ends.withColumn("accepted", (kind == "clear") | F.col("filled").isNotNull()), "cart_ends")
     order_lines = ends.filter((kind == "checkout") & F.col("accepted")).join(states, ["user_id", "epoch"]).select(
         "seq", "ts", "user_id", "product_id", "quantity"
     )
@@ -267,9 +264,9 @@ def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: i
     absent = kind.isin("set", "remove")
     single = F.col("op").isin(*LINE_OPS) & F.coalesce(F.col("product_id") >= 1, F.lit(False))
     verdicts = (
-        verdict(known.filter(kind.isin(*LINE_OPS)), "kind", F.when(~F.col("checked"), F.col("reason")).when(absent & ~F.col("exists_before"), "not_in_cart"))
+        verdict(known.filter(kind.isin(*LINE_OPS)), "kind", F.when(F.col("reason").isNotNull(), F.col("reason")).when(absent & ~F.col("exists_before"), "not_in_cart"))
         .union(verdict(removals.filter(kind.isin(*LINE_OPS)), "kind",
-                       F.when(~F.col("checked"), F.col("reason")).when(absent & ~F.coalesce(in_time, F.lit(False)), "not_in_cart")))
+                       F.when(F.col("reason").isNotNull(), F.col("reason")).when(absent & ~F.coalesce(in_time, F.lit(False)), "not_in_cart")))
         .union(verdict(ends.withColumn("product_id", F.lit(None).cast("bigint")), "kind", F.when(~F.col("accepted"), "empty_cart")))
         .union(verdict(cmds.filter(~single & ~F.col("op").isin(*USER_OPS)), "op", F.when(~F.col("valid"), F.col("reason"))))
     )
