@@ -80,3 +80,13 @@ def test_cart_events_hold_nothing_that_follows_from_other_columns(spark):
     assert carts.line_events(cmds, shop_rows.products(spark)).columns == [
         "user_id", "product_id", "seq", "ts", "kind", "qty", "cap", "known", "reason"
     ]
+
+
+def test_replayed_commands_are_kept_compressed(spark, monkeypatch):
+    kept = []
+    write = carts.materialize
+    monkeypatch.setattr(carts, "materialize", lambda *a: kept.append(write(*a)) or kept[-1])
+    events = shop_rows.table(spark, "cart_events", [shop_rows.cart_event(1, "add", product=1)])
+    carts.replay_cart_log(shop_rows.table(spark, "user_carts", []), shop_rows.products(spark), events)
+    files = [f for df in kept for f in df.inputFiles()]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)

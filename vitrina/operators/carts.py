@@ -93,6 +93,11 @@ def commands_of(events: DataFrame, ops: tuple[str, ...]) -> DataFrame:
     return cart_command_checks(events.filter(F.col("op").isin(*ops)))
 
 
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``materialize`` for rows as many as the log's: long numbers and times take a third less room this way."""
+    return materialize(df, label, "zstd")
+
+
 def _stock(products: DataFrame) -> DataFrame:
     return products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("stock"), F.lit(True).alias("p_exists"))
 
@@ -172,13 +177,13 @@ def _counted_events(carts: DataFrame, products: DataFrame, cmds: DataFrame, of_u
     events = _stored_lines(carts, products).unionByName(line_events(cmds, products), allowMissingColumns=True).withColumn("mark", F.lit(0))
     events = events.unionByName(marks, allowMissingColumns=True)
     if of_user > 1:
-        events = materialize(events, "busy_events")
+        events = _written(events, "busy_events")
 
     def running(df: DataFrame, by: list[str], value: Column, how: str, name: str, include: bool, blocks: int) -> DataFrame:
         if blocks == 1:
             return running_value(df, by, [seq, F.col("mark")], value, how, name, include)
         block = F.floor(seq / F.lit(block_width(cmds, "seq", blocks))).cast("bigint")
-        df = df if by == ["user_id"] else materialize(df, f"cart_{name}")
+        df = df if by == ["user_id"] else _written(df, f"cart_{name}")
         return block_running(df, by, [seq, F.col("mark")], block, value, how, name, include)
 
     of_line = 1
@@ -216,10 +221,10 @@ def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: i
     The commands and their line events feed several branches, so each is written once
     below the shared checkpoint folder and read back.
     """
-    cmds = materialize(cmds, "cart_commands")
+    cmds = _written(cmds, "cart_commands")
     kind, seq, line = F.col("kind"), F.col("seq"), ["user_id", "product_id", "epoch"]
     # A busy user's events are few beside those of all others, so only they pay for being counted in blocks.
-    busy = materialize(cmds.groupBy("user_id").count().filter(F.col("count") >= line_block), "busy_users")
+    busy = _written(cmds.groupBy("user_id").count().filter(F.col("count") >= line_block), "busy_users")
     most = busy.agg(F.max("count")).first()[0]
     if most is None:
         events = _counted_events(carts, products, cmds)
@@ -229,7 +234,7 @@ def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: i
         events = _counted_events(quiet[0], products, quiet[1]).unionByName(
             _counted_events(apart[0], products, apart[1], most // line_block + 1, line_block)
         )
-    events = materialize(events, "cart_line_events")
+    events = _written(events, "cart_line_events")
 
     known = events.filter((F.col("mark") == 0) & F.col("known"))
     touched = F.col("creator") | F.col("set_ok")
@@ -239,12 +244,12 @@ def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: i
         F.max_by("ts", F.when(F.col("creator") & ~F.col("exists_before"), seq)).alias("created_at"),
         F.max_by(F.coalesce("touched", "ts"), F.when(touched, seq)).alias("updated_at"),
     )
-    states = materialize(states.filter("quantity > 0"), "cart_states")
+    states = _written(states.filter("quantity > 0"), "cart_states")
 
     # A checkout is accepted if it finds an existing product in the cart.
     filled = states.select("user_id", "epoch").distinct().withColumn("filled", F.lit(True))
     ends = events.filter("mark = 1").select("user_id", "seq", "ts", "kind", "epoch").join(filled, ["user_id", "epoch"], "left")
-    ends = materialize(ends.withColumn("accepted", (kind == "clear") | F.col("filled").isNotNull()), "cart_ends")
+    ends = _written(ends.withColumn("accepted", (kind == "clear") | F.col("filled").isNotNull()), "cart_ends")
     order_lines = ends.filter((kind == "checkout") & F.col("accepted")).join(states, ["user_id", "epoch"]).select(
         "seq", "ts", "user_id", "product_id", "quantity"
     )
