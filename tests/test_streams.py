@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shop_rows
 from tests.helpers import data_dir
 from vitrina.plans import carts, customers, jobs
 from vitrina.sources.tables import Shop
@@ -181,3 +182,15 @@ def test_one_state_holds_many_phones():
     )
     out = pd.concat(login_stream.lockout_state_function()((1,), iter([attempts]), State()))
     assert out.groupby(["phone", "verdict"]).size().to_dict() == {("a", "failed"): 15, ("a", "locked"): 2, ("b", "failed"): 3}
+
+
+def test_new_commands_are_replayed_without_a_look_up_of_their_users(spark, tmp_path, monkeypatch):
+    plans = []
+    checked = cart_stream.ops.commands_of
+    monkeypatch.setattr(cart_stream.ops, "commands_of", lambda df, kinds: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checked(df, kinds))
+    replay = cart_stream._batch_replay(shop_rows.products(spark), shop_rows.table(spark, "user_carts", []), str(tmp_path))
+    replay(shop_rows.table(spark, "cart_events", [shop_rows.cart_event(2, "add", product=1, quantity="2")]), 0)
+    replay(shop_rows.table(spark, "cart_events", [shop_rows.cart_event(1, "add", product=1), shop_rows.cart_event(3, "checkout")]), 1)
+    assert all(-1 < plan.find("Union") < plan.find("Join") for plan in plans)
+    answers = cart_stream.latest_answers(spark.read.parquet(f"{tmp_path}/answers")).collect()
+    assert [(r.seq, r.accepted, r.total_quantity) for r in answers] == [(3, True, 3)]

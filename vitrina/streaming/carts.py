@@ -61,9 +61,10 @@ def _batch_replay(products: DataFrame, carts: DataFrame, out: str):
         spark = batch.sparkSession
         write("log", batch.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(PARTS))), batch_id, "part")
         log = spark.read.schema(_log_schema()).parquet(f"{out}/log").filter(F.col("batch") <= batch_id)
-        users = log.filter(F.col("batch") == batch_id).select("part", "user_id").distinct()
-        users = materialize(users, "stream_users")
-        history = log.join(users, ["part", "user_id"], "left_semi").drop("part", "batch")
+        arrived, earlier = log.filter(F.col("batch") == batch_id), log.filter(F.col("batch") < batch_id)
+        users = materialize(arrived.select("part", "user_id").distinct(), "stream_users")
+        # The new commands name these users themselves, so only earlier ones are looked up.
+        history = arrived.unionByName(earlier.join(users, ["part", "user_id"], "left_semi")).drop("part", "batch")
         stored = carts.join(users, "user_id", "left_semi")
         done = ops.replay(stored, products, ops.commands_of(history, ops.ALL_OPS))
 
