@@ -194,3 +194,9 @@ def test_new_commands_are_replayed_without_a_look_up_of_their_users(spark, tmp_p
     assert all(-1 < plan.find("Union") < plan.find("Join") for plan in plans)
     answers = cart_stream.latest_answers(spark.read.parquet(f"{tmp_path}/answers")).collect()
     assert [(r.seq, r.accepted, r.total_quantity) for r in answers] == [(3, True, 3)]
+
+
+def test_the_log_of_commands_is_kept_compressed(spark, tmp_path):
+    replay = cart_stream._batch_replay(shop_rows.products(spark), shop_rows.table(spark, "user_carts", []), str(tmp_path))
+    replay(shop_rows.table(spark, "cart_events", [shop_rows.cart_event(1, "add", product=1)]), 0)
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(f"{tmp_path}/log").inputFiles())

@@ -55,7 +55,7 @@ def _batch_replay(products: DataFrame, carts: DataFrame, out: str):
     def write(name: str, df: DataFrame, batch_id: int, *parts: str) -> None:
         path = f"{out}/{name}/batch={batch_id}"
         if not is_complete(df.sparkSession, path):
-            df.write.mode("append").partitionBy(*parts).parquet(path)
+            df.write.mode("append").partitionBy(*parts).parquet(path, compression="zstd")
 
     def replay(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
