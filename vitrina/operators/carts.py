@@ -94,7 +94,7 @@ def commands_of(events: DataFrame, ops: tuple[str, ...]) -> DataFrame:
 
 
 def _written(df: DataFrame, label: str) -> DataFrame:
-    """``materialize`` for rows as many as the log's: long numbers and times take a third less room this way."""
+    """``materialize`` for rows as many as the log's: long numbers and times take about a quarter less room this way."""
     return materialize(df, label, "zstd")
 
 
