@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus_rows import documents
@@ -12,6 +14,7 @@ from vitrina.llm import jaccard_join
 from vitrina.llm.components import connected_components
 from vitrina.llm.embedding_dedup import embedding_groups
 from vitrina.llm.jaccard_join import similarity_groups
+from vitrina.llm.shingles import shingle_sets
 
 
 def components(n, links):
@@ -69,6 +72,18 @@ def test_text_groups_of_an_empty_table(spark):
     assert similarity_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_hashing_a_batch_takes_less_memory_than_its_texts():
+    texts = pa.array([f"{i} " + "some words of a text " * 200 for i in range(2_000)])
+    tracemalloc.start()
+    try:
+        sizes = {len(found) for found in shingle_sets(texts, 5)}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == {6}
+    assert peak < texts.nbytes
+
+
 def test_tree_finds_every_pair_that_passes_the_bound():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 6, (40, 128))

@@ -69,7 +69,7 @@ def token_pieces(
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((i, k, a, b - a, ids[a:b].tobytes()))
                     size += 4 * (b - a)
-                if size > 16_000_000:
+                if size > 4_000_000:
                     yield _batch(batch, rows)
                     rows, size = [], 0
             if rows:

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
-_CHUNK = 1 << 20
+#: Bytes of text that are hashed at once; their arrays take some fifty times as much.
+_CHUNK = 1 << 17
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -45,7 +46,7 @@ _BLANK[[9, 10, 11, 12, 13, 32]] = True
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and document offsets of runs of documents, about a megabyte each; a null counts as empty."""
+    """Bytes and document offsets of runs of documents, about ``_CHUNK`` bytes each; a null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return

@@ -10,7 +10,7 @@ from __future__ import annotations
 from math import log
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -24,6 +24,8 @@ from vitrina.session import materialize
 SAMPLE = 20_000
 #: Most lexicon entries, those with the strongest evidence first.
 LEXICON = 5_000
+#: Most words whose weights a task remembers.
+WORDS = 100_000
 #: Second-person words of the languages at hand.
 SECOND_PERSON = frozenset("you your yours u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre tus ti tuyo usted ustedes".split())
 #: Insults known without any labels.
@@ -168,14 +170,14 @@ def features(lexicon: dict[str, float]):
             log(1 + len(words)),
         ]
 
-    @F.pandas_udf("array<double>")
-    def vectors(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def vectors(texts: pa.Array) -> pa.Array:
         known = Weights()
         out = []
-        for text in texts:
-            out.append(measure(text, known))
-            if len(known) > 500_000:
+        for text in texts:  # one string at a time, however many a batch holds
+            out.append(measure(text.as_py(), known))
+            if len(known) > WORDS:
                 known.clear()
-        return pd.Series(out)
+        return pa.array(out, pa.list_(pa.float64()))
 
     return lambda column: array_to_vector(vectors(column))
