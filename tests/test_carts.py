@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shop_rows
 from tests.cart_model import replay
 from vitrina.plans import carts as plans
 from vitrina.sources.tables import Shop
@@ -91,3 +92,14 @@ def test_orders_equal_one_command_at_a_time(spark, request, scale, tmp_path):
     items = written["order_items"].join(before.order_items, "id", "left_anti")
     assert items.count() == sum(len(t) for _, t in ordered.values()) == items.join(new.select(F.col("id").alias("order_id")), "order_id").count()
     assert {(r.user_id, r.product_id): r.quantity for r in written["user_carts"].collect()} == final
+
+
+def test_lines_without_a_user_count_up_to_the_first_clear(spark):
+    from vitrina.operators import carts as engine
+
+    log = [shop_rows.cart_event(1, "add", 0, 1), shop_rows.cart_event(2, "clear", 0), shop_rows.cart_event(3, "add", 0, 3)]
+    log += [shop_rows.cart_event(4, "checkout", 0), shop_rows.cart_event(5, "add", 2, 3)]
+    events = shop_rows.table(spark, "cart_events", log).withColumn("user_id", F.when(F.col("user_id") > 0, F.col("user_id")))
+    final, verdicts = engine.replay_cart_log(shop_rows.table(spark, "user_carts", []), shop_rows.products(spark), events)
+    assert {(r.user_id, r.product_id, r.quantity) for r in final.collect()} == {(None, 1, 1), (2, 3, 1)}
+    assert {r.seq: r.reason for r in verdicts.collect()} == {1: None, 2: None, 3: None, 4: "empty_cart", 5: None}

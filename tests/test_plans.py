@@ -90,3 +90,23 @@ def test_replayed_commands_are_kept_compressed(spark, monkeypatch):
     carts.replay_cart_log(shop_rows.table(spark, "user_carts", []), shop_rows.products(spark), events)
     files = [f for df in kept for f in df.inputFiles()]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_carts_and_orders_follow_from_kept_lines_without_another_join(spark):
+    events = [shop_rows.cart_event(1, "add", product=1), shop_rows.cart_event(2, "checkout"), shop_rows.cart_event(3, "add", product=3)]
+    cmds = carts.commands_of(shop_rows.table(spark, "cart_events", events), carts.ALL_OPS)
+    done = carts.replay(shop_rows.table(spark, "user_carts", []), shop_rows.products(spark), cmds)
+    assert [(r.seq, r.product_id) for r in done.order_lines.collect()] == [(2, 1)]
+    assert [(r.user_id, r.product_id) for r in done.carts.collect()] == [(1, 3)]
+    for df in (done.order_lines, done.carts):
+        assert "Join" not in _plan(df) and "Exchange" not in _plan(df)
+
+
+def test_busy_users_commands_are_picked_out_once(spark, monkeypatch):
+    read = []
+    events = carts.line_events
+    monkeypatch.setattr(carts, "line_events", lambda cmds, *a: read.append(_plan(cmds)) or events(cmds, *a))
+    log = [shop_rows.cart_event(seq, "clear", user=1) for seq in range(1, 7)] + [shop_rows.cart_event(9, "add", user=2, product=1)]
+    cmds = carts.commands_of(shop_rows.table(spark, "cart_events", log), carts.ALL_OPS)
+    carts.replay(shop_rows.table(spark, "user_carts", []), shop_rows.products(spark), cmds, line_block=3)
+    assert ["Join" in plan for plan in read] == [True, False]

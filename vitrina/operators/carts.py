Join kept cart lines to clears and checkouts once in a replay

Symptom: orders_from_cart_log reads the replayed events six times and joins the kept cart lines to clears and checkouts three times.
Evidence: at sf0.1 it read 3,649,478 rows for 220,000 commands, with 28 exchanges; with a busy user in the log, all commands were read three more times to pick out theirs.
Fix: one join tells which clear or checkout ends the epoch of a line, which settles orders and next carts; the few clears, checkouts and lines of missing products, and busy users' commands, are written once for the steps that need only them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 1169 s, shuffle 3.51 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 4.70 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4942 -> 4407 s, shuffle 27.49 -> 25.93 GB, spill 0.00 -> 0.00 GB, read 42.02 -> 29.36 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1306 -> 1130 s, shuffle 4.39 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 5.35 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -102,9 +102,11 @@ def _stock(products: DataFrame) -> DataFrame:
     return products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("stock"), F.lit(True).alias("p_exists"))
 
 
-def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
+def line_events(cmds: DataFrame, products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Per-line events of add, set, remove and sync commands, with their stateless checks.
 
+    ``stored`` are the events of ``_stored_lines``, which look up their products together with these.
+
     Columns: user_id, product_id, seq, ts, kind, qty, cap (the stock), known (the product
     exists), reason (stateless rejection).  These rows are shuffled, so they hold nothing
     that follows from other columns.
@@ -124,7 +126,10 @@ def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
     syncs = last_item.select(
         "user_id", "product_id", "seq", "ts", F.lit("sync").alias("kind"), "qty", F.lit(None).cast("string").alias("reason"),
     )
-    ev = single.unionByName(syncs).join(_stock(products), "product_id", "left")
+    ev, touched = single.unionByName(syncs), []
+    if stored is not None:
+        ev, touched = ev.unionByName(stored, allowMissingColumns=True), ["touched"]
+    ev = ev.join(_stock(products), "product_id", "left")
     exists = F.col("p_exists").isNotNull()
     kind, qty = F.col("kind"), F.col("qty")
     stateless = (
@@ -135,16 +140,15 @@ def line_events(cmds: DataFrame, products: DataFrame) -> DataFrame:
         .when((kind == "set") & (qty > 0) & (qty > F.col("stock")), "insufficient_stock")
     )
     return ev.select(
-        "user_id", "product_id", "seq", "ts", "kind", "qty", F.col("stock").alias("cap"), exists.alias("known"), stateless.alias("reason")
+        "user_id", "product_id", "seq", "ts", *touched, "kind", "qty", F.col("stock").alias("cap"), exists.alias("known"), stateless.alias("reason")
     )
 
 
-def _stored_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
+def _stored_lines(carts: DataFrame) -> DataFrame:
     """Stored lines as events before all commands; only they were touched at another time than ``ts``."""
-    return carts.join(_stock(products), "product_id", "left").select(
+    return carts.select(
         "user_id", "product_id", F.lit(-1).cast("bigint").alias("seq"), F.col("created_at").alias("ts"), F.col("updated_at").alias("touched"),
-        F.lit("stored").alias("kind"), F.col("quantity").alias("qty"), F.col("stock").alias("cap"), F.col("p_exists").isNotNull().alias("known"),
-        F.lit(None).cast("string").alias("reason"),
+        F.lit("stored").alias("kind"), F.col("quantity").alias("qty"), F.lit(None).cast("string").alias("reason"),
     )
 
 
@@ -174,7 +178,7 @@ def _counted_events(carts: DataFrame, products: DataFrame, cmds: DataFrame, of_u
     marks = cmds.filter(F.col("op").isin(*USER_OPS)).select(
         "user_id", F.lit(0).cast("bigint").alias("product_id"), "seq", "ts", F.col("op").alias("kind"), F.lit(1).alias("mark")
     )
-    events = _stored_lines(carts, products).unionByName(line_events(cmds, products), allowMissingColumns=True).withColumn("mark", F.lit(0))
+    events = line_events(cmds, products, _stored_lines(carts)).withColumn("mark", F.lit(0))
     events = events.unionByName(marks, allowMissingColumns=True)
     if of_user > 1:
         events = _written(events, "busy_events")
@@ -231,35 +235,42 @@ def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: i
     else:
         users = F.broadcast(busy.select("user_id"))
         quiet, apart = ([df.join(users, "user_id", how) for df in (carts, cmds)] for how in ("left_anti", "left_semi"))
+        busy_cmds = _written(apart[1], "busy_commands")
         events = _counted_events(quiet[0], products, quiet[1]).unionByName(
-            _counted_events(apart[0], products, apart[1], most // line_block + 1, line_block)
+            _counted_events(apart[0], products, busy_cmds, most // line_block + 1, line_block)
         )
     events = _written(events, "cart_line_events")
 
-    known = events.filter((F.col("mark") == 0) & F.col("known"))
+    of_known = (F.col("mark") == 0) & F.col("known")
+    known = events.filter(of_known)
+    # Clears, checkouts and lines of missing products are few, and several branches need them without the others.
+    few = _written(events.filter(~of_known), "cart_few_events")
+    marks, gone = few.filter("mark = 1"), few.filter("mark = 0")
+
     touched = F.col("creator") | F.col("set_ok")
     total = F.sum("amount")
     states = known.groupBy(*line).agg(
         F.least(total, total + F.min(F.col("cap") - F.col("upto"))).cast("int").alias("quantity"),
         F.max_by("ts", F.when(F.col("creator") & ~F.col("exists_before"), seq)).alias("created_at"),
         F.max_by(F.coalesce("touched", "ts"), F.when(touched, seq)).alias("updated_at"),
-    )
-    states = _written(states.filter("quantity > 0"), "cart_states")
+    ).filter("quantity > 0")
+    # A checkout takes the lines of the epoch that it ends, and a clear drops them; those of the last epoch stay.
+    ended = marks.select("user_id", "epoch", F.struct("seq", "ts", "kind").alias("ended_by"))
+    states = _written(states.join(ended, ["user_id", "epoch"], "left"), "cart_states")
+    taken = states.filter("ended_by.kind = 'checkout'")
+    order_lines = taken.select("ended_by.seq", "ended_by.ts", "user_id", "product_id", "quantity")
 
     # A checkout is accepted if it finds an existing product in the cart.
-    filled = states.select("user_id", "epoch").distinct().withColumn("filled", F.lit(True))
-    ends = events.filter("mark = 1").select("user_id", "seq", "ts", "kind", "epoch").join(filled, ["user_id", "epoch"], "left")
+    filled = taken.select("ended_by.seq").distinct().withColumn("filled", F.lit(True))
+    ends = marks.select("user_id", "seq", "kind").join(filled, "seq", "left")
     ends = _written(ends.withColumn("accepted", (kind == "clear") | F.col("filled").isNotNull()), "cart_ends")
-    order_lines = ends.filter((kind == "checkout") & F.col("accepted")).join(states, ["user_id", "epoch"]).select(
-        "seq", "ts", "user_id", "product_id", "quantity"
-    )
 
     # Stored lines of missing products stay until they are removed or the cart is emptied; a rejected checkout leaves them.
-    gone = events.filter((F.col("mark") == 0) & ~F.col("known"))
-    emptied = ends.groupBy("user_id").agg(F.min(F.when(F.col("accepted"), seq)).alias("emptied"), F.count(F.lit(1)).alias("last_epoch"))
+    emptied = ends.filter("accepted").groupBy("user_id").agg(F.min("seq").alias("emptied"))
     orphans = gone.groupBy("user_id", "product_id").agg(
         F.max(F.when(kind == "stored", F.struct("qty", "ts", "touched"))).alias("stored"), F.min(F.when(F.col("boundary"), seq)).alias("removed")
-    ).filter("stored is not null").join(emptied.select("user_id", "emptied"), "user_id", "left")
+    ).filter("stored is not null").join(emptied, "user_id", "left")
+    orphans = _written(orphans, "cart_orphans")
     removals = gone.filter("kind <> 'stored'").join(orphans, ["user_id", "product_id"], "left")
     in_time = (seq == F.col("removed")) & (F.col("emptied").isNull() | (seq < F.col("emptied")))
 
@@ -276,7 +287,8 @@ def replay(carts: DataFrame, products: DataFrame, cmds: DataFrame, line_block: i
         .union(verdict(cmds.filter(~single & ~F.col("op").isin(*USER_OPS)), "op", F.when(~F.col("valid"), F.col("reason"))))
     )
 
-    final = states.join(emptied.select("user_id", "last_epoch"), "user_id", "left").filter(F.col("epoch") == F.coalesce("last_epoch", F.lit(0)))
+    # No clear or checkout is found for a missing user, whose lines count up to the first of them.
+    final = states.filter("ended_by is null and (user_id is not null or epoch = 0)")
     left = orphans.filter("removed is null and emptied is null and stored.qty > 0")
     next_carts = final.select("user_id", "product_id", "quantity", "created_at", "updated_at").union(
         left.select("user_id", "product_id", "stored.qty", "stored.ts", "stored.touched")
