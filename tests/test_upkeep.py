@@ -1,8 +1,12 @@
 """Jobs over the whole shop: table states add up, saved answers equal fresh ones, merged accounts stay merged."""
 
+from functools import reduce
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shop_rows
 from vitrina import schemas
 from vitrina.functions.text import FACETS
 from vitrina.operators import catalog, customers, sales, spellings, visits
@@ -28,6 +32,27 @@ def test_next_state_adds_up_and_keeps_what_pointed_nowhere(spark, base, tmp_path
         assert after.table(name).join(new, "product_id").count() == 0
 
 
+def test_free_ids_take_one_look_at_each_table(spark, base, monkeypatch):
+    files = []
+    monkeypatch.setattr(upkeep, "reduce", lambda f, dfs: files.extend(x for df in dfs for x in df.inputFiles()) or reduce(f, dfs))
+    assert min(upkeep._last_mentioned(Shop(spark, base)).values()) > 0
+    assert files and len(files) == len(set(files))
+
+
+def test_free_ids_follow_every_mention_but_typing_errors(spark):
+    beyond = upkeep.LARGEST_ID
+    rows = {
+        "cart_events": [shop_rows.cart_event(1, "sync", 7, items=[(beyond, "1"), (40, "1"), (None, "1")]), shop_rows.cart_event(2, "add", 8, beyond)],
+        "api_requests": [
+            shop_rows.request(1, "PUT /orders/:id/status", 9, target_id="31"), shop_rows.request(2, "GET /orders/:id", target_id="99"),
+            shop_rows.request(3, "PUT /api/best-offers", slot_ids=[None, 12]), shop_rows.request(4, "PUT /orders/:id/status", target_id=str(beyond)),
+        ],
+    }
+    names = [*schemas.STATE_TABLES, "product_feed", "cart_events", "api_requests"]
+    shop = SimpleNamespace(**{name: shop_rows.table(spark, name, rows.get(name, [])) for name in names})
+    assert upkeep._last_mentioned(shop) == {"products": 40, "users": 9, "order_headers": 31}
+
+
 def test_changed_rows_by_key(spark):
     def frame(rows):
         return spark.createDataFrame([(i, u, "s", None, None) for i, u in rows], "id long, user_id long, status string, created_at timestamp, updated_at timestamp")

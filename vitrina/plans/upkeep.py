@@ -50,23 +50,26 @@ def next_shop_state(spark: SparkSession, base: str, out: str | None = None) -> D
 
 
 def _last_mentioned(s: Shop) -> dict[str, int]:
-    """The largest product, user and order id that any table or log mentions."""
-    items, slots = F.explode("items.product_id"), F.explode("slot_ids")
-    requests, status = s.api_requests, F.col("route") == STATUS_ROUTE
-    mentions = {
-        "products": [
-            s.products.select("id"), s.product_images.select("product_id"), s.best_offers.select("product_id"), s.user_carts.select("product_id"),
-            s.order_items.select("product_id"), s.cart_events.select("product_id"), s.cart_events.select(items), requests.select(slots),
-            s.product_feed.select(positive_id(F.col("target_id"))),
-        ],
-        "users": [s.users.select("id"), *[t.select("user_id") for t in (s.user_carts, s.order_headers, s.cart_events, requests)]],
-        "order_headers": [s.order_headers.select("id"), s.order_items.select("order_id"), requests.filter(status).select(positive_id(F.col("target_id")))],
-    }
+    """The largest product, user and order id that any table or log mentions; each is read once for all ids in it."""
+    product, user, target = F.col("product_id"), F.col("user_id"), positive_id(F.col("target_id"))
+    items, slots = (F.array_max(F.filter(ids, lambda i: i < LARGEST_ID)) for ids in ("items.product_id", "slot_ids"))
+    mentions = [
+        (s.products, [("products", F.col("id"))]),
+        (s.product_images, [("products", product)]),
+        (s.best_offers, [("products", product)]),
+        (s.product_feed, [("products", target)]),
+        (s.users, [("users", F.col("id"))]),
+        (s.user_carts, [("products", product), ("users", user)]),
+        (s.cart_events, [("products", product), ("products", items), ("users", user)]),
+        (s.order_headers, [("order_headers", F.col("id")), ("users", user)]),
+        (s.order_items, [("order_headers", F.col("order_id")), ("products", product)]),
+        (s.api_requests, [("products", slots), ("users", user), ("order_headers", F.when(F.col("route") == STATUS_ROUTE, target))]),
+    ]
     largest = [
-        ids.toDF("id").filter(F.col("id") < LARGEST_ID).agg(F.max("id").alias("id")).withColumn("name", F.lit(name))
-        for name, parts in mentions.items() for ids in parts
+        table.agg(F.array(*[F.struct(F.lit(name).alias("name"), F.max(F.when(i < LARGEST_ID, i)).cast("bigint").alias("id")) for name, i in ids]).alias("ids"))
+        for table, ids in mentions
     ]
-    found = reduce(DataFrame.union, largest).groupBy("name").agg(F.max("id").alias("id")).collect()
+    found = reduce(DataFrame.union, largest).select(F.inline("ids")).groupBy("name").agg(F.max("id").alias("id")).collect()
     return {r["name"]: r["id"] or 0 for r in found}
 
 
