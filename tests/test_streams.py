@@ -200,3 +200,14 @@ def test_the_log_of_commands_is_kept_compressed(spark, tmp_path):
     replay = cart_stream._batch_replay(shop_rows.products(spark), shop_rows.table(spark, "user_carts", []), str(tmp_path))
     replay(shop_rows.table(spark, "cart_events", [shop_rows.cart_event(1, "add", product=1)]), 0)
     assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(f"{tmp_path}/log").inputFiles())
+
+
+def test_checkouts_are_answered_without_the_verdicts_of_other_commands(spark, tmp_path, monkeypatch):
+    read = []
+    answers = cart_stream.ops.checkout_answers
+    monkeypatch.setattr(cart_stream.ops, "checkout_answers", lambda verdicts, orders: read.extend(verdicts.inputFiles()) or answers(verdicts, orders))
+    replay = cart_stream._batch_replay(shop_rows.products(spark), shop_rows.table(spark, "user_carts", []), str(tmp_path))
+    replay(shop_rows.table(spark, "cart_events", [shop_rows.cart_event(1, "add", product=1), shop_rows.cart_event(2, "checkout"), shop_rows.cart_event(3, "checkout")]), 0)
+    assert read and all("/cart_ends-" in file for file in read)
+    given = cart_stream.latest_answers(spark.read.parquet(f"{tmp_path}/answers")).collect()
+    assert {(r.seq, r.accepted, r.reason) for r in given} == {(2, True, None), (3, False, "empty_cart")}

@@ -75,7 +75,7 @@ def _batch_replay(products: DataFrame, carts: DataFrame, out: str):
         write("changes", both.filter(~F.col("quantity").eqNullSafe(F.col("was"))).drop("was"), batch_id)
 
         lines = materialize(ops.priced(done.order_lines, products), "stream_order_lines")
-        answers = ops.checkout_answers(done.verdicts, ops.order_totals(lines)).select(*_ANSWER)
+        answers = ops.checkout_answers(done.endings, ops.order_totals(lines)).select(*_ANSWER)
         given = latest_answers(_read(spark, out, "answers", ANSWERS, batch_id).join(users, "user_id", "left_semi"))
         known = given.select("seq", F.struct(*_ANSWER).alias("given"))
         news = answers.join(known, "seq", "left").filter(~F.struct(*_ANSWER).eqNullSafe(F.col("given"))).drop("given")
